@@ -149,12 +149,13 @@ def transaction_aggregates(clean: DataFrame) -> DataFrame:
                                             F.col("ts_max").alias("last")))).alias("days"),
         gather("month", F.coalesce(F.col("amt_sum"), F.lit(0.0))).alias("months"),
     )
-    # Reference time: the latest transaction date of the whole table plus one day. A one-row
-    # aggregate of the same facts, joined by broadcast (its size is one row by construction).
-    ref = facts.where(kind == "all").agg(F.max("ts_max").alias("latest")).select(
-        (F.col("latest") + F.expr("INTERVAL 1 DAY")).alias("ref_ts"))
-    valid = per_customer.where(F.col("Customer_ID").isNotNull() & (F.col("Customer_ID") != ""))
-    joined = valid.crossJoin(F.broadcast(ref))
+    # Reference time: the latest transaction date of the whole table (rows without a usable
+    # id included) plus one day; one scalar read from a single column.
+    latest = clean.agg(F.max("Transaction_Date").alias("latest")).first()["latest"]
+    ref_ts = (F.lit(str(latest)).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")) if latest is not None \
+        else F.lit(None).cast("timestamp_ntz")
+    joined = per_customer.where(F.col("Customer_ID").isNotNull() & (F.col("Customer_ID") != "")) \
+        .withColumn("ref_ts", ref_ts)
 
     days = F.col("days")
     gaps = F.aggregate(
