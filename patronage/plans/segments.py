@@ -89,6 +89,19 @@ class SegmentationRun:
             "Customer_ID", "cluster_id", "persona", F.round("distance", 4).alias("distance"))
 
 
+_RUNS: dict = {}
+
+
+def segmentation_run(spark: SparkSession, base: str, restarts: int = sg.RESTARTS,
+                     k_range=sg.K_RANGE, k: int | None = None) -> SegmentationRun:
+    """The segmentation of ``base`` for this session, fitted once and shared by every job that
+    reads segments, so all of them see the same clusters."""
+    key = (spark.sparkContext.applicationId, base, restarts, tuple(k_range), k)
+    if key not in _RUNS:
+        _RUNS[key] = SegmentationRun(spark, base, restarts, k_range, k)
+    return _RUNS[key]
+
+
 def standardized_segmentation_features(spark: SparkSession, base: str) -> DataFrame:
     """The ten segmentation features per customer, median-filled and standardized."""
     features = ct.customer_features(spark, base)
@@ -121,7 +134,7 @@ def feature_preprocessing_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def kmeans_k_evaluation(spark: SparkSession, base: str, restarts: int = sg.RESTARTS) -> DataFrame:
     """Inertia, Euclidean silhouette (sample), squared silhouette (all) and interpretability per K."""
-    run = SegmentationRun(spark, base, restarts)
+    run = segmentation_run(spark, base, restarts)
     rows = [(m["k"], m["inertia"], m["silhouette"], m["silhouette_squared"], m["interpretability"],
              [int(s) for s in m["sizes"]]) for m in run.metrics()]
     return spark.createDataFrame(rows, "k int, inertia double, silhouette double, silhouette_squared double, "
@@ -130,7 +143,7 @@ def kmeans_k_evaluation(spark: SparkSession, base: str, restarts: int = sg.RESTA
 
 def k_selection(spark: SparkSession, base: str, restarts: int = sg.RESTARTS) -> DataFrame:
     """The K evaluation with the candidate window and the selected K marked."""
-    run = SegmentationRun(spark, base, restarts)
+    run = segmentation_run(spark, base, restarts)
     metrics = run.metrics()
     chosen = sg.select_k(metrics)
     best = max((m["silhouette"] for m in metrics if m["silhouette"] is not None), default=None)
@@ -145,7 +158,7 @@ def segment_customers(spark: SparkSession, base: str, output: str | None = None,
                       restarts: int = sg.RESTARTS, k: int | None = None) -> DataFrame:
     """Whole segment job: choose K, fit, label, profile, name personas; with ``output`` write
     the model, labelled customers, profiles and a summary document."""
-    run = SegmentationRun(spark, base, restarts, k=k)
+    run = segmentation_run(spark, base, restarts, k=k)
     segments = run.segments()
     if output:
         c = run.chosen()
@@ -173,12 +186,12 @@ def cluster_profile_table(run: SegmentationRun) -> DataFrame:
 
 def cluster_profiles(spark: SparkSession, base: str, restarts: int = sg.RESTARTS) -> DataFrame:
     """Per cluster size, share, rounded means, modes and distribution texts, with its persona."""
-    return cluster_profile_table(SegmentationRun(spark, base, restarts))
+    return cluster_profile_table(segmentation_run(spark, base, restarts))
 
 
 def persona_assignment(spark: SparkSession, base: str, restarts: int = sg.RESTARTS) -> DataFrame:
     """Six persona scores per cluster and the greedily assigned persona."""
-    run = SegmentationRun(spark, base, restarts)
+    run = segmentation_run(spark, base, restarts)
     c = run.chosen()
     rows = []
     for p in c["profiles"]:
@@ -190,7 +203,7 @@ def persona_assignment(spark: SparkSession, base: str, restarts: int = sg.RESTAR
 
 def persona_descriptions(spark: SparkSession, base: str, restarts: int = sg.RESTARTS) -> DataFrame:
     """Summary and explanation sentences of each cluster's persona from its statistics."""
-    prof = cluster_profile_table(SegmentationRun(spark, base, restarts))
+    prof = cluster_profile_table(segmentation_run(spark, base, restarts))
     summary = F.concat(F.col("persona"), F.lit(": "), F.col("size").cast("string"), F.lit(" customers ("),
                        F.col("share_pct").cast("string"), F.lit("%) averaging "),
                        F.format_number("avg_spend", 0), F.lit(" in spend over "),
@@ -208,7 +221,7 @@ def persona_descriptions(spark: SparkSession, base: str, restarts: int = sg.REST
 
 def cluster_interpretability(spark: SparkSession, base: str, restarts: int = sg.RESTARTS) -> DataFrame:
     """Interpretability of the chosen clustering: separation, persona diversity and score."""
-    c = SegmentationRun(spark, base, restarts).chosen()
+    c = segmentation_run(spark, base, restarts).chosen()
     diversity = len(set(c["personas"].values())) / c["k"]
     separation = (c["interpretability"] - 0.3 * diversity) / 0.7
     return spark.createDataFrame([(c["k"], float(separation), float(diversity), float(c["interpretability"]))],
@@ -217,21 +230,21 @@ def cluster_interpretability(spark: SparkSession, base: str, restarts: int = sg.
 
 def silhouette_score(spark: SparkSession, base: str, restarts: int = sg.RESTARTS) -> DataFrame:
     """Euclidean silhouette (bounded sample) and squared-Euclidean silhouette (all customers)."""
-    c = SegmentationRun(spark, base, restarts).chosen()
+    c = segmentation_run(spark, base, restarts).chosen()
     return spark.createDataFrame([(c["k"], c["silhouette"], c["silhouette_squared"], sg.SILHOUETTE_SAMPLE)],
                                  "k int, silhouette double, silhouette_squared double, sample_cap int")
 
 
 def cluster_distance_stats(spark: SparkSession, base: str, restarts: int = sg.RESTARTS) -> DataFrame:
     """Minimum, maximum and mean distance of customers to their nearest centroid."""
-    c = SegmentationRun(spark, base, restarts).chosen()
+    c = segmentation_run(spark, base, restarts).chosen()
     return c["labels"].agg(F.min("distance").alias("min_distance"), F.max("distance").alias("max_distance"),
                            F.avg("distance").alias("mean_distance"))
 
 
 def cluster_boxplot_stats(spark: SparkSession, base: str, restarts: int = sg.RESTARTS) -> DataFrame:
     """Per cluster and feature: quartiles (sketch), 1.5 IQR whiskers clipped to data, mean."""
-    c = SegmentationRun(spark, base, restarts).chosen()
+    c = segmentation_run(spark, base, restarts).chosen()
     entries = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x"))
                         for f in BOXPLOT_FEATURES])
     long = c["labelled"].select("cluster_id", F.explode(entries).alias("e")).select(
@@ -289,7 +302,7 @@ def persona_distribution(spark: SparkSession, base: str, restarts: int = sg.REST
 
 def cluster_comparison_normalized(spark: SparkSession, base: str, restarts: int = sg.RESTARTS) -> DataFrame:
     """Each cluster's eight profile means as percent of the largest cluster mean (0 max -> 1)."""
-    prof = cluster_profile_table(SegmentationRun(spark, base, restarts))
+    prof = cluster_profile_table(segmentation_run(spark, base, restarts))
     names = [n for n in sg.PROFILE_MEANS if n != "avg_order_value"]
     maxima = prof.agg(*[F.max(n).alias(f"max_{n}") for n in names])
     out = prof.crossJoin(F.broadcast(maxima))
