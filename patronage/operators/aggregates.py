@@ -80,13 +80,14 @@ def _keyed_facts(clean: DataFrame) -> DataFrame:
         F.count("ts").alias("n_ts"),
         F.sum("amt").alias("amt_sum"),
         F.sum(whole(F.col("amt"))).alias("amt_sum_all"),
-        F.avg(whole(F.col("amt"))).alias("amt_avg"),
+        F.count(whole(F.col("amt"))).alias("amt_cnt"),
         F.sum(whole(F.col("Reward_Points_Earned"))).alias("rw_earned"),
         F.sum(whole(F.col("Reward_Points_Redeemed"))).alias("rw_redeemed"),
         F.max(whole(F.col("Reward_Points_Available"))).alias("rw_avail"),
         F.count_if(is_all & (F.col("Coupon_Used") == 1)).alias("coupons"),
         F.sum(whole(F.col("Website_Visits"))).alias("web"),
-        F.avg(whole(F.col("Session_Duration_Min"))).alias("sess"),
+        F.sum(whole(F.col("Session_Duration_Min"))).alias("sess_sum"),
+        F.count(whole(F.col("Session_Duration_Min"))).alias("sess_cnt"),
         F.sum(whole(F.col("Wishlist_Added"))).alias("wish"),
         F.sum(whole(F.col("Cart_Abandoned"))).alias("cart"),
         F.count_if(is_all & (F.col("Email_Clicked") == 1)).alias("email"),
@@ -111,9 +112,35 @@ def _entropy_score(counts) -> F.Column:
     return F.when(k >= 2, (-h) / F.log2(k.cast("double"))).otherwise(F.lit(0.0))
 
 
+MERGE_SUMS = ("n", "n_ts", "amt_sum", "amt_sum_all", "amt_cnt", "rw_earned", "rw_redeemed", "coupons", "web",
+              "sess_sum", "sess_cnt", "wish", "cart", "email", "push", "app", "online", "offline", "weekend")
+
+
+def keyed_facts(clean: DataFrame) -> DataFrame:
+    """Mergeable per-(customer, kind, key) facts: counts, sums, minima and maxima only."""
+    return _keyed_facts(clean)
+
+
+def merge_facts(facts: DataFrame) -> DataFrame:
+    """Combine fact rows of the same key (e.g. stored facts plus a new batch's facts)."""
+    return facts.groupBy("Customer_ID", "k", "v").agg(
+        *[F.sum(c).alias(c) for c in MERGE_SUMS],
+        F.min("ts_min").alias("ts_min"), F.max("ts_max").alias("ts_max"), F.max("rw_avail").alias("rw_avail"))
+
+
 def transaction_aggregates(clean: DataFrame) -> DataFrame:
     """All per-customer transaction aggregates (one row per non-empty Customer_ID)."""
-    facts = _keyed_facts(clean)
+    latest = clean.agg(F.max("Transaction_Date").alias("latest")).first()["latest"]
+    return aggregates_from_facts(_keyed_facts(clean), latest)
+
+
+def latest_date(facts: DataFrame):
+    return facts.where(F.col("k") == "all").agg(F.max("ts_max").alias("latest")).first()["latest"]
+
+
+def aggregates_from_facts(facts: DataFrame, latest) -> DataFrame:
+    """Derive the per-customer aggregates from keyed facts; ``latest`` is the latest
+    transaction date of the whole history (rows without a usable id included)."""
     kind = F.col("k")
 
     def gather(name, value):
@@ -127,13 +154,13 @@ def transaction_aggregates(clean: DataFrame) -> DataFrame:
         from_all("ts_max").alias("last_ts"),
         from_all("n_ts").alias("n_dates"),
         from_all("amt_sum_all").alias("spend"),
-        from_all("amt_avg").alias("tx_aov"),
+        (from_all("amt_sum_all") / from_all("amt_cnt")).alias("tx_aov"),
         from_all("rw_earned").alias("rw_earned"),
         from_all("rw_redeemed").alias("rw_redeemed"),
         from_all("rw_avail").alias("tx_rw_avail"),
         from_all("coupons").alias("tx_coupon_count"),
         from_all("web").alias("web"),
-        from_all("sess").alias("tx_sess_duration"),
+        (from_all("sess_sum") / from_all("sess_cnt")).alias("tx_sess_duration"),
         from_all("wish").alias("wish"),
         from_all("cart").alias("cart"),
         from_all("email").alias("tx_email_clicks"),
@@ -149,9 +176,7 @@ def transaction_aggregates(clean: DataFrame) -> DataFrame:
                                             F.col("ts_max").alias("last")))).alias("days"),
         gather("month", F.coalesce(F.col("amt_sum"), F.lit(0.0))).alias("months"),
     )
-    # Reference time: the latest transaction date of the whole table (rows without a usable
-    # id included) plus one day; one scalar read from a single column.
-    latest = clean.agg(F.max("Transaction_Date").alias("latest")).first()["latest"]
+    # Reference time: the latest transaction date of the whole history plus one day.
     ref_ts = (F.lit(str(latest)).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")) if latest is not None \
         else F.lit(None).cast("timestamp_ntz")
     joined = per_customer.where(F.col("Customer_ID").isNotNull() & (F.col("Customer_ID") != "")) \
