@@ -173,3 +173,18 @@ PARSED_TRANSACTIONS_SQL = clean_table_sql(TRANSACTIONS, _raw_kinds(TRANSACTIONS)
                                           TX_NUMERIC_COLUMNS, TX_FLAG_COLUMNS, fill=False)
 CLEAN_PROFILES_SQL = clean_table_sql(PROFILES, _raw_kinds(PROFILES), PROFILE_DATE_COLUMNS,
                                      PROFILE_NUMERIC_COLUMNS, ())
+
+
+# Reference SQL (DuckDB) of the current-profile table over a view ``clean_profiles``.
+CURRENT_PROFILES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY Customer_ID ORDER BY Updated_At DESC,
+    Membership_Tier ASC NULLS LAST, Churn_Risk ASC NULLS LAST, Customer_Health ASC NULLS LAST,
+    Customer_Since ASC NULLS LAST, Age ASC NULLS LAST, Gender ASC NULLS LAST, City ASC NULLS LAST,
+    Occupation ASC NULLS LAST, Income_Level ASC NULLS LAST, Total_Transactions_6M ASC NULLS LAST,
+    Total_Spend_6M ASC NULLS LAST, Average_Order_Value ASC NULLS LAST, Preferred_Brand ASC NULLS LAST,
+    Reward_Utilization ASC NULLS LAST, Reward_Expiry_Risk ASC NULLS LAST,
+    Purchase_Frequency ASC NULLS LAST, Loyalty_Engagement ASC NULLS LAST,
+    Days_Since_Last_Purchase ASC NULLS LAST, Upgrade_Readiness ASC NULLS LAST) AS rn
+  FROM clean_profiles) WHERE rn = 1
+"""

@@ -205,3 +205,91 @@ def customer_features(profiles: DataFrame, aggregates: DataFrame,
     threshold = exact_percentile(base, "total_spend", HIGH_VALUE_QUANTILE)
     out = add_high_value_flag(base, threshold)
     return out.select(*[feature_table_name(c) for c in profiles.columns], *ALL_FEATURES)
+
+
+def _case(column: str, scores: dict[str, float], other: float) -> str:
+    arms = " ".join(f"WHEN {column} = '{k}' THEN {v}" for k, v in scores.items())
+    return f"CASE {arms} ELSE {other} END"
+
+
+def _clip(x: str, lo: float, hi: float) -> str:
+    return f"CASE WHEN ({x}) IS NULL THEN NULL ELSE least(greatest({x}, {lo}), {hi}) END"
+
+
+# Reference SQL (DuckDB) of the customer feature table over views ``current_profiles`` and
+# ``aggregates`` (the transaction aggregates), written from the feature definitions.
+CUSTOMER_FEATURES_SQL = f"""
+WITH j AS (
+  SELECT p.* RENAME (Average_Order_Value AS profile_Average_Order_Value,
+                     Days_Since_Last_Purchase AS profile_Days_Since_Last_Purchase,
+                     Purchase_Frequency AS profile_Purchase_Frequency),
+         a.* EXCLUDE (Customer_ID)
+  FROM current_profiles p LEFT JOIN aggregates a USING (Customer_ID)),
+f1 AS (
+  SELECT *, coalesce(CAST(tx_recency AS DOUBLE), profile_Days_Since_Last_Purchase, 60) AS recency,
+         coalesce(CAST(tx_frequency AS DOUBLE), Total_Transactions_6M, 1) AS frequency,
+         coalesce(tx_total_spend, Total_Spend_6M, 0) AS monetary,
+         coalesce(Reward_Utilization, 0) AS u
+  FROM j),
+f2 AS (
+  SELECT *, monetary AS total_spend,
+    CASE WHEN frequency > 0 THEN monetary / frequency ELSE coalesce(profile_Average_Order_Value, 0) END AS average_order_value,
+    frequency / 6.0 AS purchase_frequency, recency AS days_since_last_purchase,
+    coalesce(tx_rw_earned, monetary * 0.01) AS reward_points_earned,
+    coalesce(tx_rw_redeemed, 0) AS reward_points_redeemed,
+    coalesce(tx_web_visits, 0) AS website_visits, coalesce(tx_sess_duration, 0) AS session_duration,
+    coalesce(tx_wishlist, 0) AS wishlist_added, coalesce(tx_cart_abandon, 0) AS cart_abandoned,
+    CASE WHEN frequency > 0 THEN coalesce(tx_email_clicks, 0) / frequency ELSE 0 END AS email_click_rate,
+    CASE WHEN frequency > 0 THEN coalesce(tx_push_clicks, 0) / frequency ELSE 0 END AS push_notification_response
+  FROM f1),
+f3 AS (
+  SELECT *,
+    {_clip("CASE WHEN reward_points_earned > 0 THEN reward_points_redeemed / (reward_points_earned + 1e-5) * 100 ELSE u * 100 END", 0, 100)} AS reward_utilization_pct,
+    CASE WHEN frequency > 0 THEN {_clip("coalesce(tx_coupon_count, 0) / frequency * 100", 0, 100)} ELSE 0 END AS coupon_usage_pct,
+    {_clip("CASE WHEN reward_points_earned + coalesce(tx_rw_avail, 0) > 0 THEN reward_points_redeemed / (reward_points_earned + coalesce(tx_rw_avail, 0) + 1e-5) ELSE u END", 0, 1)} AS reward_redemption_rate,
+    CASE WHEN frequency > 0 THEN reward_points_earned / frequency ELSE 0 END AS average_reward_per_transaction,
+    {_clip("coalesce(tx_app_opened, 0) * 10 + website_visits * 2 + session_duration", 0, 100)} AS app_usage_score
+  FROM f2),
+f4 AS (
+  SELECT *,
+    {_clip("0.6 * (0.4 * app_usage_score + 0.3 * " + _clip("website_visits * 5", 0, 100) + " + 15 * email_click_rate + 15 * push_notification_response) + 0.4 * " + _case("Loyalty_Engagement", ENGAGEMENT_RANK, ENGAGEMENT_RANK_OTHER), 0, 100)} AS customer_engagement_score,
+    coalesce(favorite_category, 'General') AS favorite_category_f,
+    coalesce(favorite_brand, Preferred_Brand, 'Unknown') AS favorite_brand_f,
+    coalesce(top_merchant, 'Online') AS top_merchant_f,
+    CASE WHEN frequency > 0 THEN coalesce(tx_online_cnt, 0) / frequency ELSE 0.5 END AS online_purchase_ratio,
+    CASE WHEN frequency > 0 THEN coalesce(tx_offline_cnt, 0) / frequency ELSE 0.5 END AS offline_purchase_ratio,
+    CASE WHEN frequency > 0 THEN coalesce(tx_weekend_cnt, 0) / frequency ELSE 0.25 END AS weekend_shopping_ratio,
+    total_spend / 6.0 AS average_monthly_spend,
+    coalesce(seasonality_score, 0) AS seasonality_score_f,
+    coalesce(spending_diversity_score, 0) AS spending_diversity_score_f,
+    CAST(coalesce(category_diversity, 1) AS INTEGER) AS category_diversity_f,
+    CAST(coalesce(brand_diversity, 1) AS INTEGER) AS brand_diversity_f,
+    coalesce(average_days_between_purchases, 30) AS average_days_between_purchases_f,
+    round(average_order_value * purchase_frequency * 12 * {_clip("coalesce(floor((epoch_us(TIMESTAMP '2026-07-01 00:00:00') - epoch_us(Customer_Since)) / 86400e6) / 365.25, 2)", 0.5, 20)}, 2) AS customer_lifetime_value,
+    {_case("Customer_Health", HEALTH_SCORE, HEALTH_SCORE_OTHER)} AS customer_health_score,
+    {_case("Upgrade_Readiness", UPGRADE_SCORE, UPGRADE_SCORE_OTHER)} AS upgrade_readiness_score,
+    {_case("Churn_Risk", CHURN_SCORE, CHURN_SCORE_OTHER)} AS churn_risk_score,
+    {_case("Membership_Tier", TIER_SCORE, TIER_SCORE_OTHER)} AS tier_score,
+    CAST(recency > 60 AS INTEGER) AS dormancy_flag,
+    CAST(coalesce(Membership_Tier IN ('Gold', 'Platinum'), false) AS INTEGER) AS premium_customer_flag
+  FROM f3),
+f5 AS (
+  SELECT *, round(average_monthly_spend * 12, 2) AS estimated_annual_spend,
+    {_clip("0.3 * tier_score + 0.3 * customer_engagement_score + 0.2 * (100 - churn_risk_score) + 0.2 * reward_utilization_pct", 0, 100)} AS loyalty_score
+  FROM f4),
+q AS (SELECT quantile_cont(total_spend, 0.75) AS q75 FROM f5)
+SELECT Customer_ID, recency, frequency, monetary, total_spend, average_order_value, purchase_frequency,
+  days_since_last_purchase, reward_points_earned, reward_points_redeemed, reward_utilization_pct,
+  coupon_usage_pct, reward_redemption_rate, average_reward_per_transaction, website_visits,
+  session_duration, wishlist_added, cart_abandoned, email_click_rate, push_notification_response,
+  app_usage_score, customer_engagement_score, favorite_category_f AS favorite_category,
+  favorite_brand_f AS favorite_brand, top_merchant_f AS top_merchant, online_purchase_ratio,
+  offline_purchase_ratio, weekend_shopping_ratio, average_monthly_spend,
+  seasonality_score_f AS seasonality_score, spending_diversity_score_f AS spending_diversity_score,
+  category_diversity_f AS category_diversity, brand_diversity_f AS brand_diversity,
+  average_days_between_purchases_f AS average_days_between_purchases, customer_lifetime_value,
+  estimated_annual_spend, round(estimated_annual_spend * 0.15 - reward_points_redeemed * 0.01, 2) AS profitability_score,
+  customer_health_score, upgrade_readiness_score, churn_risk_score, loyalty_score,
+  CAST(total_spend >= q.q75 AS INTEGER) AS high_value_customer_flag, dormancy_flag, premium_customer_flag
+FROM f5 CROSS JOIN q
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import cleaning as cl
 from ..operators import rewards as rw
 from ..operators.validation import TableValidation, union_all
-from ..session import scratch_path
+from ..session import output_folder, scratch_path
 from ..sources.sinks import write_table
 from ..sources.tables import BANK, INGEST_TABLES, PROFILES, TRANSACTIONS, load_tables
 from . import customer_tables as ct
@@ -23,10 +23,11 @@ CLEAN_NAMES = {TRANSACTIONS: "clean_transactions", PROFILES: "clean_profiles",
                BANK: "clean_recommendation_bank"}
 
 
-def ingest_tables(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+def ingest_tables(spark: SparkSession, base: str, output: str | None = None, save: bool = True) -> DataFrame:
     """Load the three raw tables (failing on missing tables or columns), validate, clean and,
     when ``output`` is given, write the cleaned tables, findings and column statistics.
-    One row per table: raw rows, cleaned rows, findings."""
+    One row per table: raw rows, cleaned rows, findings. Nothing is written with saving off."""
+    output = output_folder(spark, output, save, "ingest")
     raw = load_tables(spark, base, INGEST_TABLES)
     rows = []
     findings, stats = [], []
@@ -46,9 +47,11 @@ def ingest_tables(spark: SparkSession, base: str, output: str | None = None) ->
 
 
 def score_customers(spark: SparkSession, base: str, bundle: str | None = None,
-                    output: str | None = None) -> DataFrame:
+                    output: str | None = None, save: bool = True) -> DataFrame:
     """Whole score job: predicted states from the model bundle (trained in this run when none
-    is given), next action from the predictions, bank message, top rewards and insight."""
+    is given), next action from the predictions, bank message, top rewards and insight;
+    the scored table is written when saving is on."""
+    output = output_folder(spark, output, save, "scored-customers")
     features = ct.customer_features(spark, base)
     bundle = bundle or md.train_state_models(spark, base).select("bundle").first()["bundle"]
     states = md.predict_states(features, bundle)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import messages as ms
+from ..session import output_folder
 from ..sources.sinks import write_table
 from ..sources.tables import RESPONSES, read_raw
 from . import recommendations as rec
@@ -18,8 +19,10 @@ def message_response_parse(spark: SparkSession, base: str) -> DataFrame:
     return ms.parse_replies(ms.latest_replies(read_raw(spark, base, RESPONSES)))
 
 
-def personalized_messages(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
-    """Five message texts per customer: parsed reply fields, template fallbacks otherwise."""
+def personalized_messages(spark: SparkSession, base: str, output: str | None = None, save: bool = True) -> DataFrame:
+    """Five message texts per customer: parsed reply fields, template fallbacks otherwise;
+    written as the message table when saving is on."""
+    output = output_folder(spark, output, save, "personalized-messages")
     top = rec.top3_rewards(spark, base)
     out = ms.personalized(top, message_response_parse(spark, base))
     if output:
@@ -32,11 +35,13 @@ def pending_message_requests(spark: SparkSession, base: str) -> DataFrame:
     return ms.pending(rec.top3_rewards(spark, base), message_response_parse(spark, base))
 
 
-def message_generation_batch(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+def message_generation_batch(spark: SparkSession, base: str, output: str | None = None,
+                             save: bool = True) -> DataFrame:
     """Whole message job: build payloads, reuse usable cached replies keyed by payload hash,
     render the deterministic texts for the misses (the text generator itself is outside the
     library), and write the merged results when ``output`` is given. ``source`` tells which
     rows came from the cache."""
+    output = output_folder(spark, output, save, "message-batch")
     top = rec.top3_rewards(spark, base)
     payload = top.select("Customer_ID", "top_rewards", "scores")
     payload = payload.withColumn("payload_key", ms.payload_key(payload, ["Customer_ID", "top_rewards", "scores"]))

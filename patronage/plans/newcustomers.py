@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..operators import newcustomers as nc
 from ..operators import rewards as rw
 from ..operators import segmentation as sg
+from ..session import output_folder
 from ..sources.sinks import write_table
 from ..sources.tables import APPLICANTS, CATALOG, read_raw
 from . import customer_tables as ct
@@ -29,9 +30,10 @@ def new_applicant_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def predict_new_customers(spark: SparkSession, base: str, output: str | None = None,
-                          restarts: int = sg.RESTARTS) -> DataFrame:
+                          restarts: int = sg.RESTARTS, save: bool = True) -> DataFrame:
     """Whole new-customer job: nearest trained cluster, distance, similarity 0-100, confidence,
-    persona, top rewards and insight per applicant row; written under ``output`` when given."""
+    persona, top rewards and insight per applicant row; written under ``output`` when saving."""
+    output = output_folder(spark, output, save, "new-customer-predictions")
     run = segmentation_run(spark, base, restarts)
     chosen = run.chosen()
     stats = chosen["labels"].agg(F.min("distance").alias("lo"), F.max("distance").alias("hi")).first()
@@ -55,13 +57,13 @@ def predict_new_customers(spark: SparkSession, base: str, output: str | None = N
 
 def similarity_confidence(spark: SparkSession, base: str) -> DataFrame:
     """Distance, similarity and confidence label of every applicant."""
-    return predict_new_customers(spark, base).select("applicant_id", "Submitted_At", "cluster_id",
+    return predict_new_customers(spark, base, save=False).select("applicant_id", "Submitted_At", "cluster_id",
                                                      "distance", "similarity", "confidence")
 
 
 def predicted_cluster_counts(spark: SparkSession, base: str) -> DataFrame:
     """Applicants per predicted cluster, in cluster-id order."""
-    return (predict_new_customers(spark, base).groupBy("cluster_id", "persona")
+    return (predict_new_customers(spark, base, save=False).groupBy("cluster_id", "persona")
             .agg(F.count(F.lit(1)).alias("applicants")).orderBy("cluster_id"))
 
 
@@ -81,10 +83,12 @@ def recommend_for_cluster(spark: SparkSession, base: str) -> DataFrame:
             .orderBy("cluster_id"))
 
 
-def recommendation_export(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+def recommendation_export(spark: SparkSession, base: str, output: str | None = None,
+                          save: bool = True) -> DataFrame:
     """Whole recommendation job for all (segmented) customers: action, bank message, top three
     rewards with reasons and benefits, insight, impact and customer message; written to two
-    folders under ``output`` when given."""
+    folders under ``output`` when saving is on."""
+    output = output_folder(spark, output, save, "recommendation-export")
     top = rec._top3(spark, base, segmented_features(spark, base))
     messages = rw.bank_action_messages(ct.clean_recommendation_bank(spark, base)).drop("pos")
     ctx = F.col("ctx")
@@ -113,7 +117,7 @@ def kpi_summary(spark: SparkSession, base: str) -> DataFrame:
     mean best reward score, in one row."""
     summary = rec.recommendation_summary(spark, base)
     k = segmentation_run(spark, base).chosen()["k"]
-    sim = predict_new_customers(spark, base).agg(F.avg("similarity").alias("mean_similarity"))
+    sim = predict_new_customers(spark, base, save=False).agg(F.avg("similarity").alias("mean_similarity"))
     return summary.crossJoin(sim).select(
         "customers", F.lit(k).alias("clusters"), F.col("recommended").alias("recommendations"),
         "mean_similarity", "mean_top_score")

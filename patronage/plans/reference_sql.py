@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from ..functions.sqltext import with_views
 from ..operators import aggregates as agg
-from ..operators.cleaning import CLEAN_PROFILES_SQL, CLEAN_TRANSACTIONS_SQL
+from ..operators import features as fe
+from ..operators.cleaning import CLEAN_PROFILES_SQL, CLEAN_TRANSACTIONS_SQL, CURRENT_PROFILES_SQL
 
 
 def _aggregates(columns=None) -> str:
@@ -16,8 +17,28 @@ def _aggregates(columns=None) -> str:
                       {"aggregates": body})
 
 
+def _current_profiles() -> str:
+    return with_views(CURRENT_PROFILES_SQL, {"clean_profiles": CLEAN_PROFILES_SQL})
+
+
+def _features(columns=None) -> str:
+    body = with_views(fe.CUSTOMER_FEATURES_SQL, {"current_profiles": _current_profiles(),
+                                                 "aggregates": _aggregates()})
+    if columns is None:
+        return body
+    return with_views(f"SELECT Customer_ID, {', '.join(columns)} FROM features", {"features": body})
+
+
 def reference_sql() -> dict[str, str]:
     return {
+        "current_profiles_merge": _current_profiles(),
+        "rfm_features": _features(fe.RFM_FEATURES),
+        "reward_features": _features(fe.REWARD_FEATURES),
+        "engagement_features": _features(fe.ENGAGEMENT_FEATURES),
+        "shopping_features": _features(fe.SHOPPING_FEATURES),
+        "value_features": _features(fe.VALUE_FEATURES),
+        "status_scores": _features(fe.STATUS_FEATURES),
+        "derived_flags": _features(fe.FLAG_FEATURES),
         "clean_transactions": CLEAN_TRANSACTIONS_SQL,
         "clean_profiles": CLEAN_PROFILES_SQL,
         "customer_transaction_aggregates": _aggregates(),

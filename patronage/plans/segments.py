@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.stats import exact_medians
 from ..operators import segmentation as sg
+from ..session import output_folder
 from ..sources.sinks import write_table
 from . import customer_tables as ct
 
@@ -125,8 +126,6 @@ def feature_preprocessing_stats(spark: SparkSession, base: str) -> DataFrame:
         top = counts.orderBy(F.desc("n"), c).limit(1).collect()
         mode = top[0][c] if top else None
         cats = sorted(r[c] for r in counts.select(c).collect())
-        if features.where(F.col(c).isNull()).limit(1).count() and mode is None:
-            cats = cats
         rows.append((c, "categorical", None, None, None, mode, cats))
     return spark.createDataFrame(rows, "feature string, kind string, median double, mean double, "
                                        "std double, mode string, categories array<string>")
@@ -155,9 +154,10 @@ def k_selection(spark: SparkSession, base: str, restarts: int = sg.RESTARTS) ->
 
 
 def segment_customers(spark: SparkSession, base: str, output: str | None = None,
-                      restarts: int = sg.RESTARTS, k: int | None = None) -> DataFrame:
+                      restarts: int = sg.RESTARTS, k: int | None = None, save: bool = True) -> DataFrame:
     """Whole segment job: choose K, fit, label, profile, name personas; with ``output`` write
     the model, labelled customers, profiles and a summary document."""
+    output = output_folder(spark, output, save, "segments")
     run = segmentation_run(spark, base, restarts, k=k)
     segments = run.segments()
     if output:
@@ -296,7 +296,7 @@ def pca_customer_projection(spark: SparkSession, base: str) -> DataFrame:
 
 def persona_distribution(spark: SparkSession, base: str, restarts: int = sg.RESTARTS) -> DataFrame:
     """Customers per assigned persona, most common first."""
-    seg = segment_customers(spark, base, restarts=restarts)
+    seg = segment_customers(spark, base, restarts=restarts, save=False)
     return seg.groupBy("persona").agg(F.count(F.lit(1)).alias("customers")).orderBy(F.desc("customers"), "persona")
 
 

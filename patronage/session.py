@@ -77,3 +77,11 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint folder for job outputs and stream state."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, output: str | None, save: bool, name: str) -> str | None:
+    """Where a job writes: the given folder, a new folder under the checkpoint folder when none
+    is given, or nowhere when saving is off."""
+    if not save:
+        return None
+    return output or scratch_path(spark, name)
