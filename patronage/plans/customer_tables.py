@@ -4,6 +4,7 @@ from the raw tables under ``base``."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +12,48 @@ from pyspark.sql import functions as F
 from ..operators import aggregates as agg
 from ..operators import cleaning as cl
 from ..operators import features as fe
-from ..sources.tables import BANK, PROFILES, TRANSACTIONS, read_raw
+from ..sources.tables import BANK, PROFILES, TRANSACTIONS, read_raw, table_path
+
+# Materialized tables shared by the jobs of one session: (application, table, base, input
+# fingerprint) -> DataFrame over files in the checkpoint folder.
+_SHARED: dict = {}
+
+
+def _fingerprint(base: str, tables) -> tuple:
+    out = []
+    for t in tables:
+        path = table_path(base, t)
+        try:
+            st = os.stat(path)
+            out.append((t, st.st_size, st.st_mtime_ns))
+        except OSError:
+            out.append((t, None, None))
+    return tuple(out)
+
+
+def shared(spark: SparkSession, base: str, name: str, tables, build):
+    """Build a materialized table once per session and input state, then reuse it."""
+    key = (spark.sparkContext.applicationId, name, base, _fingerprint(base, tables))
+    if key not in _SHARED:
+        _SHARED[key] = build()
+    return _SHARED[key]
+
+
+def clear_shared() -> None:
+    """Forget the shared tables (the next job rebuilds them)."""
+    _SHARED.clear()
 
 
 def clean_transactions(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned card transactions (strip, de-duplicate, parse, median fill)."""
-    return cl.clean_transactions(read_raw(spark, base, TRANSACTIONS))
+    return shared(spark, base, "clean_transactions", [TRANSACTIONS],
+                  lambda: cl.clean_transactions(read_raw(spark, base, TRANSACTIONS)))
 
 
 def clean_profiles(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned profile versions (strip, de-duplicate, parse, median fill)."""
-    return cl.clean_profiles(read_raw(spark, base, PROFILES))
+    return shared(spark, base, "clean_profiles", [PROFILES],
+                  lambda: cl.clean_profiles(read_raw(spark, base, PROFILES)))
 
 
 def clean_recommendation_bank(spark: SparkSession, base: str) -> DataFrame:
@@ -80,8 +112,10 @@ def monthly_category_spend(spark: SparkSession, base: str) -> DataFrame:
 
 def customer_features(spark: SparkSession, base: str, as_of: dt.datetime = fe.DEFAULT_AS_OF) -> DataFrame:
     """Current profile + 43 features per customer."""
-    profiles = current_profiles_merge(spark, base)
-    return fe.customer_features(profiles, customer_transaction_aggregates(spark, base), as_of)
+    def build():
+        profiles = current_profiles_merge(spark, base)
+        return fe.customer_features(profiles, customer_transaction_aggregates(spark, base), as_of)
+    return shared(spark, base, f"customer_features@{as_of.isoformat()}", [TRANSACTIONS, PROFILES], build)
 
 
 def _feature_group(columns):

@@ -97,12 +97,17 @@ def segmentation_run(spark: SparkSession, base: str, restarts: int = sg.RESTARTS
                      k_range=sg.K_RANGE, k: int | None = None) -> SegmentationRun:
     """The segmentation of ``base`` for this session, fitted once and shared by every job that
     reads segments, so all of them see the same clusters."""
-    key = (spark.sparkContext.applicationId, base, restarts, tuple(k_range), k)
+    key = (spark.sparkContext.applicationId, base, restarts, tuple(k_range), k,
+           ct._fingerprint(base, ["card_transactions", "loyalty_profiles"]))
     if key not in _RUNS:
         _RUNS[key] = SegmentationRun(spark, base, restarts, k_range, k)
     return _RUNS[key]
 
 
+def clear_runs() -> None:
+    _RUNS.clear()
+
+
 def standardized_segmentation_features(spark: SparkSession, base: str) -> DataFrame:
     """The ten segmentation features per customer, median-filled and standardized."""
     features = ct.customer_features(spark, base)
