@@ -6,6 +6,8 @@ from __future__ import annotations
 from ..functions.sqltext import with_views
 from ..operators import aggregates as agg
 from ..operators import features as fe
+from ..operators import validation as va
+from ..sources.tables import BANK, INGEST_TABLES, PROFILES, RAW_SCHEMAS, TRANSACTIONS
 from ..operators.cleaning import CLEAN_PROFILES_SQL, CLEAN_TRANSACTIONS_SQL, CURRENT_PROFILES_SQL
 
 
@@ -29,8 +31,25 @@ def _features(columns=None) -> str:
     return with_views(f"SELECT Customer_ID, {', '.join(columns)} FROM features", {"features": body})
 
 
+def _union(parts) -> str:
+    return "\nUNION ALL\n".join(f"SELECT * FROM ({p})" for p in parts)
+
+
+def _types(table: str) -> dict[str, str]:
+    return {f.name: f.dataType.simpleString() for f in RAW_SCHEMAS[table].fields}
+
+
 def reference_sql() -> dict[str, str]:
     return {
+        "missing_values_check": _union([va.missing_values_sql(t) for t in INGEST_TABLES]),
+        "validation_column_stats": _union([va.column_stats_sql(t, _types(t)) for t in INGEST_TABLES]),
+        "empty_columns_check": _union([f'SELECT "table", "column" FROM ({va.column_stats_sql(t, _types(t))}) '
+                                       f'WHERE is_empty' for t in INGEST_TABLES]),
+        "invalid_categoricals_check": _union([
+            va.invalid_categoricals_sql(TRANSACTIONS, va.TRANSACTION_VOCABULARIES),
+            va.invalid_categoricals_sql(PROFILES, va.PROFILE_VOCABULARIES)]),
+        "duplicate_customer_ids_check": _union([va.duplicate_customer_ids_sql(TRANSACTIONS),
+                                                va.duplicate_customer_ids_sql(PROFILES)]),
         "current_profiles_merge": _current_profiles(),
         "rfm_features": _features(fe.RFM_FEATURES),
         "reward_features": _features(fe.REWARD_FEATURES),
