@@ -47,19 +47,20 @@ def to_double(c, dtype: T.DataType | None = None) -> Column:
 
 
 def to_timestamp_strict(c) -> Column:
-    """``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` naming a real calendar date and time, else null."""
+    """``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` naming a real calendar date and time, else null.
+
+    One regular-expression test checks the shape; the fields then sit at fixed positions."""
     column = col_of(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(column, STRICT_DATETIME, i)
+    def part(pos: int, length: int) -> Column:
+        return F.substring(column, pos, length).cast("int")
 
-    has_time = part(4) != F.lit("")
-    hour = F.when(has_time, part(5).cast("int")).otherwise(F.lit(0))
-    minute = F.when(has_time, part(6).cast("int")).otherwise(F.lit(0))
-    second = F.when(has_time, part(7).cast("decimal(8,6)")).otherwise(F.lit(0).cast("decimal(8,6)"))
+    has_time = F.length(column) == 19
     built = F.try_make_timestamp_ntz(
-        years=part(1).cast("int"), months=part(2).cast("int"), days=part(3).cast("int"),
-        hours=hour, mins=minute, secs=second)
+        years=part(1, 4), months=part(6, 2), days=part(9, 2),
+        hours=F.when(has_time, part(12, 2)).otherwise(F.lit(0)),
+        mins=F.when(has_time, part(15, 2)).otherwise(F.lit(0)),
+        secs=F.when(has_time, part(18, 2)).otherwise(F.lit(0)).cast("decimal(8,6)"))
     return F.when(column.rlike(STRICT_DATETIME), built)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from ..functions.sqltext import clean_table_sql
 from ..functions.stats import column_profiles, exact_medians
 from ..functions.text import strip, to_double, to_timestamp_strict, yes_no_flag
-from ..session import materialize
+from ..session import materialize, spread
 from ..sources.tables import PROFILES, RAW_SCHEMAS, TRANSACTION_FLAGS, TRANSACTIONS
 
 TX_DATE_COLUMNS = ("Transaction_Date", "Customer_Since")
@@ -60,13 +60,13 @@ def coerce(df: DataFrame, dates=(), numerics=(), flags=()) -> DataFrame:
 
 def parse_transactions(raw: DataFrame) -> DataFrame:
     """Steps 1-5 of transaction cleaning: strip, de-duplicate, parse dates, numbers, flags."""
-    return coerce(strip_text_columns(raw).dropDuplicates(), TX_DATE_COLUMNS, TX_NUMERIC_COLUMNS,
+    return coerce(strip_text_columns(spread(raw)).dropDuplicates(), TX_DATE_COLUMNS, TX_NUMERIC_COLUMNS,
                   TX_FLAG_COLUMNS)
 
 
 def parse_profiles(raw: DataFrame) -> DataFrame:
     """Steps 1-4 of profile cleaning: strip, de-duplicate, parse the date and the numbers."""
-    return coerce(strip_text_columns(raw).dropDuplicates(), PROFILE_DATE_COLUMNS,
+    return coerce(strip_text_columns(spread(raw)).dropDuplicates(), PROFILE_DATE_COLUMNS,
                   PROFILE_NUMERIC_COLUMNS)
 
 

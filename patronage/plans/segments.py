@@ -25,6 +25,7 @@ PREPROCESS_NUMERIC = ("recency", "frequency", "monetary", "average_order_value",
                       "category_diversity", "brand_diversity", "average_days_between_purchases")
 PREPROCESS_CATEGORICAL = ("Membership_Tier", "Gender", "Income_Level", "favorite_category")
 BOXPLOT_FEATURES = ("monetary", "frequency", "recency", "customer_engagement_score")
+ROWS_PER_PARTITION = 50_000
 
 
 class SegmentationRun:
@@ -37,7 +38,12 @@ class SegmentationRun:
         self.features = ct.customer_features(spark, base)
         self.scaling = sg.fit_scaling(self.features)
         self.z = sg.standardize(self.features, self.scaling)
-        self.vectors = sg.with_vector(self.z).persist(StorageLevel.MEMORY_AND_DISK)
+        vectors = sg.with_vector(self.z)
+        # Partitions sized to the data: every K-Means iteration is one job over them, so small
+        # tables should not pay per-task overhead on many tiny partitions.
+        rows = vectors.count()
+        parts = max(1, min(spark.sparkContext.defaultParallelism, rows // ROWS_PER_PARTITION))
+        self.vectors = vectors.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
         self.restarts, self.k_range, self.fixed_k = restarts, k_range, k
         self._evaluated: dict[int, dict] = {}
         self._models: dict = {}
