@@ -10,11 +10,9 @@ bounded, hash-chosen sample for the Euclidean silhouette reach the driver.
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -104,33 +102,10 @@ def with_vector(z: DataFrame, columns=SEGMENT_FEATURES) -> DataFrame:
     return VectorAssembler(inputCols=[f"z_{c}" for c in columns], outputCol="features").transform(z)
 
 
-def fit_best_kmeans(vectors: DataFrame, ks, restarts: int = RESTARTS, seed: int = SEED,
-                    max_iter: int = 100, parallelism: int = 16) -> dict:
-    """For every K, the best of ``restarts`` K-Means fits (k-means|| init, seeds seed..seed+n-1)
-    by training cost. All (K, restart) fits are independent Spark jobs submitted concurrently,
-    so the cluster's scheduler interleaves them instead of running them one by one."""
-    ks = list(ks)
-
-    def fit(task):
-        k, i = task
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, initMode="k-means||",
-                       featuresCol="features", predictionCol="raw_cluster").fit(vectors)
-        return k, i, model.summary.trainingCost, model
-
-    tasks = [(k, i) for k in ks for i in range(restarts)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        fitted = list(pool.map(fit, tasks))
-    best = {}
-    for k, i, cost, model in fitted:
-        if k not in best or (cost, i) < best[k][0]:
-            best[k] = ((cost, i), model)
-    return {k: v[1] for k, v in best.items()}
-
-
-def renumbered(model, scaling: Scaling, columns=SEGMENT_FEATURES):
+def renumbered(centers, scaling: Scaling, columns=SEGMENT_FEATURES):
     """Cluster ids ordered by ascending raw centroid spend, so ids do not depend on seeds.
     Returns (centers in new order, old->new id map)."""
-    centers = np.array(model.clusterCenters())
+    centers = np.array(centers)
     spend_idx = list(columns).index("monetary")
     raw_spend = centers[:, spend_idx] * scaling.stds["monetary"] + scaling.means["monetary"]
     order = sorted(range(len(centers)), key=lambda i: (raw_spend[i], i))

@@ -121,3 +121,11 @@ def kpi_summary(spark: SparkSession, base: str) -> DataFrame:
     return summary.crossJoin(sim).select(
         "customers", F.lit(k).alias("clusters"), F.col("recommended").alias("recommendations"),
         "mean_similarity", "mean_top_score")
+
+
+def prediction_flat_view(spark: SparkSession, base: str) -> DataFrame:
+    """Applicant predictions for display: top reward names as one text and the best score."""
+    pred = predict_new_customers(spark, base, save=False)
+    return pred.select("applicant_id", "Submitted_At", "cluster_id", "persona", "similarity", "confidence",
+                       F.array_join("top_rewards", ", ").alias("top_3"),
+                       F.try_element_at("scores", F.lit(1)).alias("top_score"))

@@ -12,7 +12,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.ml.functions import vector_to_array
+
 from ..functions.stats import exact_medians
+from ..operators.kmeans import fit_many
 from ..operators import segmentation as sg
 from ..session import output_folder
 from ..sources.sinks import write_table
@@ -51,14 +54,15 @@ class SegmentationRun:
     def _fit(self, ks) -> None:
         todo = [k for k in ks if k not in self._models]
         if todo:
-            self._models.update(sg.fit_best_kmeans(self.vectors, todo, self.restarts))
+            points = self.vectors.select("Customer_ID", vector_to_array("features").alias("x"))
+            self._models.update(fit_many(points, "Customer_ID", "x", todo, self.restarts, sg.SEED))
 
     def evaluate(self, k: int) -> dict:
         if k in self._evaluated:
             return self._evaluated[k]
         self._fit([k])
         model = self._models[k]
-        centers, _ = sg.renumbered(model, self.scaling)
+        centers, _ = sg.renumbered(model.centers, self.scaling)
         labelled_vec = sg.assign(self.vectors, centers)
         labels = labelled_vec.select("Customer_ID", "cluster_id", "distance")
         labelled = self.features.join(labels, "Customer_ID")
@@ -68,7 +72,7 @@ class SegmentationRun:
         result = {
             "k": k, "model": model, "centers": centers, "labels": labels, "labelled": labelled,
             "labelled_vectors": labelled_vec, "profiles": profiles, "baseline": baseline,
-            "personas": personas, "inertia": float(model.summary.trainingCost),
+            "personas": personas, "inertia": float(model.cost),
             "silhouette": sg.euclidean_silhouette_sample(labelled_vec),
             "silhouette_squared": float(sg.squared_silhouette(labelled_vec)),
             "interpretability": sg.interpretability(profiles, personas),
@@ -173,7 +177,9 @@ def segment_customers(spark: SparkSession, base: str, output: str | None = None,
     segments = run.segments()
     if output:
         c = run.chosen()
-        c["model"].write().overwrite().save(os.path.join(output, "kmeans_model"))
+        centers = [(i, [float(v) for v in row]) for i, row in enumerate(c["centers"])]
+        write_table(spark.createDataFrame(centers, "cluster_id int, center array<double>"),
+                    os.path.join(output, "kmeans_centers"))
         write_table(segments, os.path.join(output, "customer_segments"))
         write_table(cluster_profile_table(run), os.path.join(output, "cluster_profiles"))
         summary = {"k": c["k"], "inertia": c["inertia"], "silhouette": c["silhouette"],
@@ -320,3 +326,53 @@ def cluster_comparison_normalized(spark: SparkSession, base: str, restarts: int
     return out.select("cluster_id", "persona", *[
         F.round(100.0 * F.col(n) / F.when(F.col(f"max_{n}") == 0, F.lit(1.0)).otherwise(F.col(f"max_{n}")), 2)
         .alias(f"{n}_pct") for n in names])
+
+
+FEATURE_GROUPS = {
+    "rfm": "RFM_FEATURES", "rewards": "REWARD_FEATURES", "engagement": "ENGAGEMENT_FEATURES",
+    "shopping": "SHOPPING_FEATURES", "value": "VALUE_FEATURES", "status": "STATUS_FEATURES",
+    "flags": "FLAG_FEATURES",
+}
+
+
+def feature_metadata(spark: SparkSession, base: str) -> DataFrame:
+    """The feature table's columns with their group, Spark type and the table's row count."""
+    from ..operators import features as fe
+    features = ct.customer_features(spark, base)
+    group_of = {c: g for g, attr in FEATURE_GROUPS.items() for c in getattr(fe, attr)}
+    rows = [(f.name, group_of.get(f.name, "profile"), f.dataType.simpleString(), i)
+            for i, f in enumerate(features.schema.fields)]
+    meta = spark.createDataFrame(rows, "column string, feature_group string, data_type string, position int")
+    return meta.crossJoin(features.agg(F.count(F.lit(1)).alias("rows"))).orderBy("position")
+
+
+def preprocessed_features(spark: SparkSession, base: str) -> DataFrame:
+    """The fitted preprocessing applied to every customer: numeric features median-filled and
+    standardized (population std), categorical features mode-filled and one-hot encoded over
+    their sorted categories (unseen values encode as all zeros), concatenated in that order."""
+    features = ct.customer_features(spark, base)
+    stats = feature_preprocessing_stats(spark, base).collect()
+    parts = []
+    for r in stats:
+        c = r["feature"]
+        if r["kind"] == "numeric":
+            x = F.coalesce(F.col(c).cast("double"), F.lit(r["median"]))
+            parts.append(F.array(((x - F.lit(r["mean"])) / F.lit(r["std"])).alias(c)))
+        else:
+            value = F.coalesce(F.col(c), F.lit(r["mode"]))
+            parts.append(F.array(*[(value == F.lit(cat)).cast("double") for cat in (r["categories"] or [])]))
+    return features.select("Customer_ID", F.concat(*parts).alias("features"))
+
+
+def cluster_statistics(spark: SparkSession, base: str, restarts: int = sg.RESTARTS) -> DataFrame:
+    """Per cluster: size, persona, raw-unit centroid of the ten segmentation features and the
+    profile means, in one table (profile and statistics joined on the cluster id)."""
+    run = segmentation_run(spark, base, restarts)
+    c = run.chosen()
+    cols = list(sg.SEGMENT_FEATURES)
+    rows = []
+    for i, center in enumerate(c["centers"]):
+        raw = [float(center[j] * run.scaling.stds[f] + run.scaling.means[f]) for j, f in enumerate(cols)]
+        rows.append((i, *raw))
+    centroids = spark.createDataFrame(rows, "cluster_id int, " + ", ".join(f"centroid_{f} double" for f in cols))
+    return cluster_profile_table(run).join(centroids, "cluster_id", "full_outer").orderBy("cluster_id")
