@@ -216,6 +216,16 @@ def _clip(x: str, lo: float, hi: float) -> str:
     return f"CASE WHEN ({x}) IS NULL THEN NULL ELSE least(greatest({x}, {lo}), {hi}) END"
 
 
+def _round2(x: str) -> str:
+    """Half-up rounding to cents of the value's shortest decimal form, as Spark's ``round``.
+
+    DuckDB rounds a double by scaling its binary value, so 39504.075 (held as 39504.07499...)
+    would go down while Spark, rounding the printed form, goes up; and 19965.194999999996 must
+    stay below the tie. Rounding the shortest printed form as an exact decimal does both.
+    """
+    return f"CAST(round(CAST(CAST(({x}) AS VARCHAR) AS DECIMAL(38, 17)), 2) AS DOUBLE)"
+
+
 # Reference SQL (DuckDB) of the customer feature table over views ``current_profiles`` and
 # ``aggregates`` (the transaction aggregates), written from the feature definitions.
 CUSTOMER_FEATURES_SQL = f"""
@@ -265,7 +275,7 @@ f4 AS (
     CAST(coalesce(category_diversity, 1) AS INTEGER) AS category_diversity_f,
     CAST(coalesce(brand_diversity, 1) AS INTEGER) AS brand_diversity_f,
     coalesce(average_days_between_purchases, 30) AS average_days_between_purchases_f,
-    round(average_order_value * purchase_frequency * 12 * {_clip("coalesce(floor((epoch_us(TIMESTAMP '2026-07-01 00:00:00') - epoch_us(Customer_Since)) / 86400e6) / 365.25, 2)", 0.5, 20)}, 2) AS customer_lifetime_value,
+    {_round2("average_order_value * purchase_frequency * 12 * " + _clip("coalesce(floor((epoch_us(TIMESTAMP '2026-07-01 00:00:00') - epoch_us(Customer_Since)) / 86400e6) / 365.25, 2)", 0.5, 20))} AS customer_lifetime_value,
     {_case("Customer_Health", HEALTH_SCORE, HEALTH_SCORE_OTHER)} AS customer_health_score,
     {_case("Upgrade_Readiness", UPGRADE_SCORE, UPGRADE_SCORE_OTHER)} AS upgrade_readiness_score,
     {_case("Churn_Risk", CHURN_SCORE, CHURN_SCORE_OTHER)} AS churn_risk_score,
@@ -274,7 +284,7 @@ f4 AS (
     CAST(coalesce(Membership_Tier IN ('Gold', 'Platinum'), false) AS INTEGER) AS premium_customer_flag
   FROM f3),
 f5 AS (
-  SELECT *, round(average_monthly_spend * 12, 2) AS estimated_annual_spend,
+  SELECT *, {_round2("average_monthly_spend * 12")} AS estimated_annual_spend,
     {_clip("0.3 * tier_score + 0.3 * customer_engagement_score + 0.2 * (100 - churn_risk_score) + 0.2 * reward_utilization_pct", 0, 100)} AS loyalty_score
   FROM f4),
 q AS (SELECT quantile_cont(total_spend, 0.75) AS q75 FROM f5)
@@ -288,7 +298,7 @@ SELECT Customer_ID, recency, frequency, monetary, total_spend, average_order_val
   seasonality_score_f AS seasonality_score, spending_diversity_score_f AS spending_diversity_score,
   category_diversity_f AS category_diversity, brand_diversity_f AS brand_diversity,
   average_days_between_purchases_f AS average_days_between_purchases, customer_lifetime_value,
-  estimated_annual_spend, round(estimated_annual_spend * 0.15 - reward_points_redeemed * 0.01, 2) AS profitability_score,
+  estimated_annual_spend, {_round2("estimated_annual_spend * 0.15 - reward_points_redeemed * 0.01")} AS profitability_score,
   customer_health_score, upgrade_readiness_score, churn_risk_score, loyalty_score,
   CAST(total_spend >= q.q75 AS INTEGER) AS high_value_customer_flag, dormancy_flag, premium_customer_flag
 FROM f5 CROSS JOIN q
