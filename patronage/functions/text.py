@@ -86,6 +86,16 @@ def days_between(start, end) -> Column:
     return (whole - F.when(_seconds_of_day(e) < _seconds_of_day(s), 1).otherwise(0)).cast("int")
 
 
+def ntz_micros(c) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a timestamp_ntz value, with no time zone applied,
+    so the order of the values is kept exactly (for sort keys that must be negated)."""
+    v = col_of(c)
+    micros_of_day = ((F.hour(v) * 3600 + F.minute(v) * 60 + F.second(v)).cast("long") * 1_000_000
+                     + F.date_format(v, "SSSSSS").cast("long"))
+    return F.datediff(F.to_date(v), F.lit("1970-01-01").cast("date")).cast("long") * 86_400_000_000 \
+        + micros_of_day
+
+
 def clip(c, lo: float, hi: float) -> Column:
     """Bound a value to [lo, hi]; null stays null."""
     column = col_of(c)

@@ -7,13 +7,13 @@ aggregation passes over the materialized, de-duplicated table).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.sqltext import clean_table_sql
 from ..functions.stats import column_profiles, exact_medians
-from ..functions.text import strip, to_double, to_timestamp_strict, yes_no_flag
+from ..functions.text import ntz_micros, strip, to_double, to_timestamp_strict, yes_no_flag
 from ..session import materialize, spread
 from ..sources.tables import PROFILES, RAW_SCHEMAS, TRANSACTION_FLAGS, TRANSACTIONS
 
@@ -120,12 +120,25 @@ def latest_versions(df: DataFrame, key: str = "Customer_ID", version: str = "Upd
                     tie_breakers=("Membership_Tier", "Churn_Risk", "Customer_Health")) -> DataFrame:
     """One row per key: the greatest version; ties go to the smallest tie-breaker values
     (nulls last), then to the smallest remaining columns, so any input order gives the same
-    row. Versions per key are few, so the per-key sort is small."""
+    row.
+
+    Written as the minimum of one sort-key struct per row rather than a per-key window: the
+    minimum is combined map-side before the shuffle, so a key with very many versions is
+    reduced in parallel instead of being sorted in one task.
+    """
     rest = [c for c in df.columns if c not in (key, version, *tie_breakers)]
-    order = ([F.col(version).desc()] + [F.col(c).asc_nulls_last() for c in tie_breakers]
-             + [F.col(c).asc_nulls_last() for c in rest])
-    w = Window.partitionBy(key).orderBy(*order)
-    return (df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn"))
+
+    def asc_nulls_last(c):
+        return [F.col(c).isNull(), F.col(c)]
+
+    newest_first = [F.col(version).isNull(), -ntz_micros(version)]
+    order = newest_first + [x for c in (*tie_breakers, *rest) for x in asc_nulls_last(c)]
+    payload = [c for c in df.columns if c != key]
+    ranked = F.struct(*[x.alias(f"__o{i}") for i, x in enumerate(order)],
+                      F.struct(*payload).alias("__row"))
+    return (df.groupBy(key).agg(F.min(ranked).alias("__best"))
+            .select(key, *[F.col("__best.__row")[c].alias(c) for c in payload])
+            .select(*df.columns))
 
 
 def merge_current_profiles(current: DataFrame | None, updates: DataFrame) -> DataFrame:
