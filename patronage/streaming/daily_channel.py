@@ -3,10 +3,12 @@ dropped against a three-day watermark.
 
 The watermark of a row arriving at time a is the latest event time among rows that arrived
 strictly before a, minus three days. Within a micro-batch it is computed exactly and without
-a global sort: rows are bucketed by arrival minute; the maximum event time of every earlier
-minute comes from a prefix over the minute maxima (one row per minute, accumulated per day
-and across days, so its size is bounded by the time span, not by the data), and rows of the
-same minute are handled by a range window inside that minute. The running maximum is carried
+a global sort: rows are first reduced to one row per distinct arrival instant (combined
+map-side, so a bulk load sharing one arrival stamp is a single row); the maximum event time
+of every earlier second comes from a prefix over the per-second maxima (one row per second,
+accumulated per day and across days, so its size is bounded by the time span, not by the
+data), and instants of the same second are handled by a window over that second's instants.
+The per-instant watermark is joined back to the rows on the instant. The running maximum is carried
 from one micro-batch to the next, and so are the transaction ids already counted (only the
 earliest arrival of an id counts). Each micro-batch appends its partial (day, channel) sums,
 its late-row count and its carry state as one committed partition, so a replayed batch is
@@ -46,23 +48,28 @@ def with_watermark(rows: DataFrame, carried_max: dt.datetime | None) -> DataFram
     """Add ``prior_max``: the latest event time among rows (of this batch or, through
     ``carried_max``, of earlier batches) that arrived strictly before the row."""
     spark = rows.sparkSession
-    rows = rows.withColumn("minute", F.date_trunc("minute", "arrival")).withColumn("a_us", ntz_micros("arrival"))
-    minute_max = rows.groupBy("minute").agg(F.max("e").alias("mx")).withColumn("day", F.to_date("minute"))
+    rows = rows.withColumn("second", F.date_trunc("second", "arrival")).withColumn("a_us", ntz_micros("arrival"))
+    # One row per distinct arrival instant, combined map-side: rows loaded together with one
+    # arrival stamp collapse to a single row before any shuffle or window.
+    arrivals = rows.groupBy("second", "a_us").agg(F.max("e").alias("amx"))
+    second_max = arrivals.groupBy("second").agg(F.max("amx").alias("mx")).withColumn("day", F.to_date("second"))
     # Prefix over days on the driver: one value per active day of this batch.
-    day_max = sorted((r["day"], r["mx"]) for r in minute_max.groupBy("day").agg(F.max("mx").alias("mx")).collect())
+    day_max = sorted((r["day"], r["mx"]) for r in second_max.groupBy("day").agg(F.max("mx").alias("mx")).collect())
     carry, prefix = carried_max, []
     for day, mx in day_max:
         prefix.append((day, carry))
         carry = mx if carry is None or (mx is not None and mx > carry) else carry
     before_day = spark.createDataFrame(prefix, "day date, before_day timestamp_ntz")
-    w_minutes = Window.partitionBy("day").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    minutes = (minute_max.join(F.broadcast(before_day), "day")
-               .withColumn("before_minute", F.greatest(F.col("before_day"), F.max("mx").over(w_minutes)))
-               .select("minute", "before_minute"))
-    w_rows = Window.partitionBy("minute").orderBy("a_us").rangeBetween(Window.unboundedPreceding, -1)
-    return (rows.join(minutes, "minute")
-            .withColumn("prior_max", F.greatest(F.col("before_minute"), F.max("e").over(w_rows)))
-            .drop("before_minute", "a_us"))
+    # At most 86,400 seconds per day and 1,000,000 arrival instants per second.
+    w_seconds = Window.partitionBy("day").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    seconds = (second_max.join(F.broadcast(before_day), "day")
+               .withColumn("before_second", F.greatest(F.col("before_day"), F.max("mx").over(w_seconds)))
+               .select("second", "before_second"))
+    w_instants = Window.partitionBy("second").orderBy("a_us").rowsBetween(Window.unboundedPreceding, -1)
+    per_arrival = (arrivals.join(seconds, "second")
+                   .withColumn("prior_max", F.greatest(F.col("before_second"), F.max("amx").over(w_instants)))
+                   .select("a_us", "prior_max"))
+    return rows.join(per_arrival, "a_us").drop("second", "a_us")
 
 
 def daily_channel_batch(rows: DataFrame, carried_max, counted_ids: DataFrame | None):
