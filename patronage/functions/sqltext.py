@@ -22,6 +22,16 @@ def strict_timestamp_sql(c: str) -> str:
             f"try_strptime({c}, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) END")
 
 
+def round_half_up_sql(x: str, digits: int = 2) -> str:
+    """Half-up rounding of the value's shortest decimal form, as Spark's ``round``.
+
+    DuckDB rounds a double by scaling its binary value, so 39504.075 (held as 39504.07499...)
+    would go down while Spark, rounding the printed form, goes up; and 19965.194999999996 must
+    stay below the tie. Rounding the shortest printed form as an exact decimal does both.
+    """
+    return f"CAST(round(CAST(CAST(({x}) AS VARCHAR) AS DECIMAL(38, 17)), {digits}) AS DOUBLE)"
+
+
 def plain_decimal_sql(c: str) -> str:
     return f"CASE WHEN regexp_matches({c}, {PLAIN_DECIMAL_SQL}) THEN CAST({c} AS DOUBLE) END"
 

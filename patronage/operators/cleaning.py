@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.sqltext import clean_table_sql
+from ..functions.sqltext import WS, PLAIN_DECIMAL_SQL, clean_table_sql, strict_timestamp_sql, with_views
 from ..functions.stats import column_profiles, exact_medians
 from ..functions.text import ntz_micros, strip, to_double, to_timestamp_strict, yes_no_flag
 from ..session import materialize, spread
@@ -186,6 +186,41 @@ PARSED_TRANSACTIONS_SQL = clean_table_sql(TRANSACTIONS, _raw_kinds(TRANSACTIONS)
                                           TX_NUMERIC_COLUMNS, TX_FLAG_COLUMNS, fill=False)
 CLEAN_PROFILES_SQL = clean_table_sql(PROFILES, _raw_kinds(PROFILES), PROFILE_DATE_COLUMNS,
                                      PROFILE_NUMERIC_COLUMNS, ())
+PARSED_PROFILES_SQL = clean_table_sql(PROFILES, _raw_kinds(PROFILES), PROFILE_DATE_COLUMNS,
+                                      PROFILE_NUMERIC_COLUMNS, (), fill=False)
+
+
+def _median_fill_sql(table: str, view: str, columns) -> str:
+    return "\nUNION ALL".join(f"""
+SELECT '{table}' AS "table", '{c}' AS "column", count(*) - count({c}) AS null_count,
+  CASE WHEN count(*) > 0 THEN count({c}) / count(*) ELSE 0 END AS non_null_share,
+  count(*) > 0 AND count({c}) >= {MIN_FILL_COVERAGE} * count(*) AS filled, median({c}) AS median
+FROM {view}""" for c in columns)
+
+
+# Reference SQL (DuckDB) of the fill value of every numeric column of both cleaned tables.
+MEDIAN_FILL_VALUES_SQL = with_views(
+    _median_fill_sql(TRANSACTIONS, "parsed_transactions", TX_NUMERIC_COLUMNS) + "\nUNION ALL"
+    + _median_fill_sql(PROFILES, "parsed_profiles", PROFILE_NUMERIC_COLUMNS),
+    {"parsed_transactions": PARSED_TRANSACTIONS_SQL, "parsed_profiles": PARSED_PROFILES_SQL})
+
+# Reference SQL (DuckDB) of the quarantined raw transactions with their first failed check.
+QUARANTINE_SQL = f"""
+WITH t AS (
+  SELECT Transaction_ID, Ingested_At, trim(Customer_ID, {WS}) AS cid,
+    trim(Transaction_Date, {WS}) AS d, trim(Purchase_Amount, {WS}) AS a
+  FROM {TRANSACTIONS}
+),
+r AS (
+  SELECT Transaction_ID, Ingested_At,
+    CASE WHEN cid IS NULL OR cid = '' THEN 'missing_customer'
+         WHEN {strict_timestamp_sql("d")} IS NULL THEN 'bad_date'
+         WHEN a IS NULL OR NOT regexp_matches(a, {PLAIN_DECIMAL_SQL}) THEN 'bad_amount'
+         WHEN TRY_CAST(a AS DOUBLE) < 0 THEN 'negative_amount' END AS reason
+  FROM t
+)
+SELECT Transaction_ID, Ingested_At, reason FROM r WHERE reason IS NOT NULL
+"""
 
 
 # Reference SQL (DuckDB) of the current-profile table over a view ``clean_profiles``.

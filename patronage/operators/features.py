@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.sqltext import round_half_up_sql
 from ..functions.stats import exact_percentile
 from ..functions.text import clip, days_between
 from ..session import materialize
@@ -217,13 +218,7 @@ def _clip(x: str, lo: float, hi: float) -> str:
 
 
 def _round2(x: str) -> str:
-    """Half-up rounding to cents of the value's shortest decimal form, as Spark's ``round``.
-
-    DuckDB rounds a double by scaling its binary value, so 39504.075 (held as 39504.07499...)
-    would go down while Spark, rounding the printed form, goes up; and 19965.194999999996 must
-    stay below the tie. Rounding the shortest printed form as an exact decimal does both.
-    """
-    return f"CAST(round(CAST(CAST(({x}) AS VARCHAR) AS DECIMAL(38, 17)), 2) AS DOUBLE)"
+    return round_half_up_sql(x, 2)
 
 
 # Reference SQL (DuckDB) of the customer feature table over views ``current_profiles`` and

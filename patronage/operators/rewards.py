@@ -271,3 +271,9 @@ def business_insight(persona: Column, cluster: Column, names: Column, churn: Col
         F.lit("Moderate uplift in engagement and repeat purchase intent with a clear ROI path.")
         .alias("expected_impact"),
     ]
+
+
+# Reference SQL (DuckDB) of the number of catalog rewards per category.
+REWARDS_PER_CATEGORY_SQL = """
+SELECT category, count(*) AS rewards FROM reward_catalog GROUP BY category ORDER BY rewards DESC, category
+"""

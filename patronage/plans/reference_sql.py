@@ -8,7 +8,11 @@ from ..operators import aggregates as agg
 from ..operators import features as fe
 from ..operators import validation as va
 from ..sources.tables import BANK, INGEST_TABLES, PROFILES, RAW_SCHEMAS, TRANSACTIONS
-from ..operators.cleaning import CLEAN_PROFILES_SQL, CLEAN_TRANSACTIONS_SQL, CURRENT_PROFILES_SQL
+from ..operators import reports as rp
+from ..operators.cleaning import (CLEAN_PROFILES_SQL, CLEAN_TRANSACTIONS_SQL, CURRENT_PROFILES_SQL,
+                                  MEDIAN_FILL_VALUES_SQL, QUARANTINE_SQL)
+from ..operators.rewards import REWARDS_PER_CATEGORY_SQL
+from .reports import STATUS_COLUMNS
 
 
 def _aggregates(columns=None) -> str:
@@ -31,6 +35,14 @@ def _features(columns=None) -> str:
     return with_views(f"SELECT Customer_ID, {', '.join(columns)} FROM features", {"features": body})
 
 
+def _on_current_profiles(sql: str) -> str:
+    return with_views(sql, {"current_profiles": _current_profiles()})
+
+
+def _text_columns(table: str) -> set[str]:
+    return {c for c, t in _types(table).items() if t == "string"}
+
+
 def _union(parts) -> str:
     return "\nUNION ALL\n".join(f"SELECT * FROM ({p})" for p in parts)
 
@@ -48,9 +60,19 @@ def reference_sql() -> dict[str, str]:
         "invalid_categoricals_check": _union([
             va.invalid_categoricals_sql(TRANSACTIONS, va.TRANSACTION_VOCABULARIES),
             va.invalid_categoricals_sql(PROFILES, va.PROFILE_VOCABULARIES)]),
+        "invalid_dates_check": _union([va.invalid_dates_sql(t, va.TABLE_RULES[t].date_columns)
+                                       for t in (TRANSACTIONS, PROFILES)]),
+        "invalid_monetary_check": _union([va.invalid_monetary_sql(t, va.TABLE_RULES[t].money_columns,
+                                                                  _text_columns(t))
+                                          for t in (TRANSACTIONS, PROFILES)]),
         "duplicate_customer_ids_check": _union([va.duplicate_customer_ids_sql(TRANSACTIONS),
                                                 va.duplicate_customer_ids_sql(PROFILES)]),
         "current_profiles_merge": _current_profiles(),
+        "quarantine_bad_transactions": QUARANTINE_SQL,
+        "median_fill_values": MEDIAN_FILL_VALUES_SQL,
+        "tier_counts": _on_current_profiles(rp.TIER_COUNTS_SQL),
+        "profile_status_counts": _on_current_profiles(rp.label_shares_sql(STATUS_COLUMNS)),
+        "rewards_per_category": REWARDS_PER_CATEGORY_SQL,
         "rfm_features": _features(fe.RFM_FEATURES),
         "reward_features": _features(fe.REWARD_FEATURES),
         "engagement_features": _features(fe.ENGAGEMENT_FEATURES),
