@@ -15,7 +15,7 @@ from ..functions.sqltext import WS, PLAIN_DECIMAL_SQL, clean_table_sql, strict_t
 from ..functions.stats import column_profiles, exact_medians
 from ..functions.text import ntz_micros, strip, to_double, to_timestamp_strict, yes_no_flag
 from ..session import materialize, spread
-from ..sources.tables import PROFILES, RAW_SCHEMAS, TRANSACTION_FLAGS, TRANSACTIONS
+from ..sources.tables import BANK, PROFILES, RAW_SCHEMAS, TRANSACTION_FLAGS, TRANSACTIONS
 
 TX_DATE_COLUMNS = ("Transaction_Date", "Customer_Since")
 TX_NUMERIC_COLUMNS = ("Age", "Quantity", "Purchase_Amount", "Reward_Points_Earned",
@@ -236,3 +236,17 @@ SELECT * EXCLUDE (rn) FROM (
     Days_Since_Last_Purchase ASC NULLS LAST, Upgrade_Readiness ASC NULLS LAST) AS rn
   FROM clean_profiles) WHERE rn = 1
 """
+
+
+def _bank_sql() -> str:
+    stripped = ", ".join(f"trim({c}, {WS}) AS {c}" for c in BANK_TEXT_COLUMNS)
+    text = ", ".join(BANK_TEXT_COLUMNS)
+    emptied = ", ".join(f"coalesce({c}, '') AS {c}" for c in BANK_TEXT_COLUMNS)
+    return f"""
+WITH s AS (SELECT Sheet_Row, {stripped} FROM {BANK}),
+k AS (SELECT min(Sheet_Row) AS Sheet_Row, {text} FROM s GROUP BY {text})
+SELECT Sheet_Row, {emptied} FROM k"""
+
+
+# Reference SQL (DuckDB) of the cleaned message bank.
+CLEAN_BANK_SQL = _bank_sql()

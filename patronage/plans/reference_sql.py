@@ -10,9 +10,10 @@ from ..operators import validation as va
 from ..sources.tables import BANK, INGEST_TABLES, PROFILES, RAW_SCHEMAS, TRANSACTIONS
 from ..operators import reports as rp
 from ..operators.cleaning import (CLEAN_PROFILES_SQL, CLEAN_TRANSACTIONS_SQL, CURRENT_PROFILES_SQL,
-                                  MEDIAN_FILL_VALUES_SQL, QUARANTINE_SQL)
+                                  CLEAN_BANK_SQL, MEDIAN_FILL_VALUES_SQL, PARSED_PROFILES_SQL,
+                                  QUARANTINE_SQL)
 from ..operators.rewards import REWARDS_PER_CATEGORY_SQL
-from .reports import STATUS_COLUMNS
+from .reports import SPEND_BINS, STATUS_COLUMNS
 
 
 def _aggregates(columns=None) -> str:
@@ -73,6 +74,10 @@ def reference_sql() -> dict[str, str]:
         "tier_counts": _on_current_profiles(rp.TIER_COUNTS_SQL),
         "profile_status_counts": _on_current_profiles(rp.label_shares_sql(STATUS_COLUMNS)),
         "rewards_per_category": REWARDS_PER_CATEGORY_SQL,
+        "clean_recommendation_bank": CLEAN_BANK_SQL,
+        "spend_histogram": with_views(
+            rp.equal_width_histogram_sql("current_profiles", "Total_Spend_6M", SPEND_BINS),
+            {"current_profiles": with_views(CURRENT_PROFILES_SQL, {"clean_profiles": PARSED_PROFILES_SQL})}),
         "rfm_features": _features(fe.RFM_FEATURES),
         "reward_features": _features(fe.REWARD_FEATURES),
         "engagement_features": _features(fe.ENGAGEMENT_FEATURES),
