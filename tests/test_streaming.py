@@ -6,7 +6,7 @@ from patronage.operators import aggregates as agg
 from patronage.operators import cleaning as cl
 from patronage.sources.tables import RAW_SCHEMAS, TRANSACTIONS
 from patronage.streaming.customer_stream import run_customer_stream
-from patronage.streaming.daily_channel import daily_channel_batch
+from patronage.streaming.daily_channel import daily_channel_batch, with_watermark
 from patronage.streaming.incremental import AggregateStore
 
 
@@ -73,3 +73,25 @@ def test_watermark_drops_only_rows_behind_earlier_arrivals(spark):
     got = {(r["day"].isoformat(), r["channel"]): (r["spend"], r["purchases"]) for r in sums.collect()}
     assert late == 2 and new_max == dt.datetime(2026, 3, 20)
     assert got == {("2026-03-10", "Online"): (1.0, 1), ("2026-03-20", "Online"): (2.0, 1)}
+
+
+def test_watermark_matches_brute_force_with_bulk_arrivals(spark):
+    # Made-up arrivals: half the rows share one bulk-load stamp, the rest fall on a few seconds
+    # (some in the same microsecond), spanning a day boundary; event times jump back and forth.
+    rng = np.random.default_rng(7)
+    bulk = dt.datetime(2026, 3, 10, 23, 59, 59, 500000)
+    stamps = [bulk, bulk + dt.timedelta(microseconds=1), dt.datetime(2026, 3, 10, 23, 59, 59),
+              dt.datetime(2026, 3, 11, 0, 0, 0), dt.datetime(2026, 3, 11, 0, 0, 0, 999999),
+              dt.datetime(2026, 3, 11, 0, 1, 0), dt.datetime(2026, 3, 9, 12)]
+    rows = []
+    for i in range(300):
+        arrival = bulk if i % 2 else stamps[int(rng.integers(len(stamps)))]
+        event = dt.datetime(2026, 3, 1) + dt.timedelta(hours=int(rng.integers(0, 24 * 20)))
+        rows.append((f"t{i}", arrival, event, "Online", 1.0))
+    schema = "tid string, arrival timestamp_ntz, e timestamp_ntz, channel string, amt double"
+    carried = dt.datetime(2026, 3, 5)
+    got = {r["tid"]: r["prior_max"] for r in with_watermark(spark.createDataFrame(rows, schema), carried).collect()}
+    for tid, arrival, _, _, _ in rows:
+        earlier = [e for _, a, e, _, _ in rows if a < arrival] + [carried]
+        assert got[tid] == max(earlier), tid
+    assert len(got) == len(rows)
