@@ -52,8 +52,30 @@ def _types(table: str) -> dict[str, str]:
     return {f.name: f.dataType.simpleString() for f in RAW_SCHEMAS[table].fields}
 
 
+def _validation_parts() -> dict[str, str]:
+    checks = (TRANSACTIONS, PROFILES)
+    return {
+        "missing": _union([va.missing_values_sql(t) for t in INGEST_TABLES]),
+        "duplicates": _union([va.duplicate_count_sql(t, va.TABLE_RULES[t].compare_exclude)
+                              for t in INGEST_TABLES]),
+        "empty": _union([f'SELECT "table", "column" FROM ({va.column_stats_sql(t, _types(t))}) '
+                         f'WHERE is_empty' for t in INGEST_TABLES]),
+        "dates": _union([va.invalid_dates_sql(t, va.TABLE_RULES[t].date_columns) for t in checks]),
+        "money": _union([va.invalid_monetary_sql(t, va.TABLE_RULES[t].money_columns, _text_columns(t))
+                         for t in checks]),
+        "ids": _union([va.duplicate_customer_ids_sql(TRANSACTIONS), va.duplicate_customer_ids_sql(PROFILES)]),
+        "categoricals": _union([va.invalid_categoricals_sql(TRANSACTIONS, va.TRANSACTION_VOCABULARIES),
+                                va.invalid_categoricals_sql(PROFILES, va.PROFILE_VOCABULARIES)]),
+    }
+
+
 def reference_sql() -> dict[str, str]:
+    parts = _validation_parts()
+    findings = va.findings_sql(**parts)
     return {
+        "validation_findings": findings,
+        "validation_table_summary": va.table_summary_sql(INGEST_TABLES, parts["missing"], parts["duplicates"],
+                                                         findings),
         "missing_values_check": _union([va.missing_values_sql(t) for t in INGEST_TABLES]),
         "validation_column_stats": _union([va.column_stats_sql(t, _types(t)) for t in INGEST_TABLES]),
         "empty_columns_check": _union([f'SELECT "table", "column" FROM ({va.column_stats_sql(t, _types(t))}) '
