@@ -60,6 +60,25 @@ def test_incremental_store_is_idempotent_and_complete(spark, tmp_path):
     _same(store.aggregates(), agg.transaction_aggregates(cl.parse_transactions(raw)))
 
 
+def test_compacted_store_equals_full_recompute(spark, tmp_path):
+    raw = _raw(spark, 80)
+    store = AggregateStore(spark, str(tmp_path / "store"))
+    days = sorted({r[0] for r in raw.selectExpr("to_date(Ingested_At)").collect()})
+    assert len(days) >= 3
+    half = len(days) // 2
+    for d in days[:half]:
+        store.merge(str(d), raw.where(f"to_date(Ingested_At) = date'{d}'"))
+    assert store.compact() == 0
+    assert store.compact() == 0
+    for d in days[half:]:
+        store.merge(str(d), raw.where(f"to_date(Ingested_At) = date'{d}'"))
+    whole = agg.transaction_aggregates(cl.parse_transactions(raw))
+    _same(store.aggregates(), whole)
+    assert store.compact() == 1
+    assert not store.merge(str(days[0]), raw.where(f"to_date(Ingested_At) = date'{days[0]}'"))
+    _same(store.aggregates(), whole)
+
+
 def test_watermark_drops_only_rows_behind_earlier_arrivals(spark):
     # Made-up arrivals: the third row's event is more than three days behind the latest event
     # that arrived before it; the fourth arrives together with the second's event time only.
