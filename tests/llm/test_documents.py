@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import regex
 
-from patronage.llm import decontamination, lines, linelabels, neardup, packing, quality
+from patronage.llm import decontamination, linelabels, lines, neardup, packing, quality, repeats
 
 BLANKS = " \t\n\v\f\r"
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -203,3 +203,29 @@ def test_quality_without_labels_or_text(spark):
     assert [x[0] for x in docs.select(quality.quality_score(model)).collect()] == [0.5] * 3
 
 
+
+
+def test_repeats(docs):
+    rows = [(i, text.encode()) for i, text in rows_of(docs)]
+    earliest = {}
+    for i, text in rows:
+        for k in range(len(text) - 49) if i is not None else ():
+            own = text[k:k + 50]
+            earliest[own] = min(i, earliest.get(own, i))
+    expected = Counter()
+    for i, text in rows:
+        gone = np.zeros(len(text) + 1, bool)
+        for k in range(len(text) - 49) if i is not None else ():
+            if earliest[text[k:k + 50]] < i:
+                gone[k:k + 50] = True
+        kept = bytes(x for x, out in zip(text, gone) if not out)
+        expected[i, len(text), int(gone.sum()), int((gone & ~np.append(False, gone[:-1])).sum()), kept] += 1
+    found = repeats.drop_repeats(docs).collect()
+    assert Counter((x.doc_id, x.n_bytes, x.n_removed, x.n_spans, bytes(x.text)) for x in found) == expected
+
+
+def test_repeats_with_periodic_texts_and_edges(spark):
+    whole = "".join(chr(97 + (k * k * 7 + k // 9) % 26) for k in range(400))
+    texts = ["ab" * 100, "x" * 49, "x" * 50, "x" * 200, "ab" * 30 + "c", whole, whole[40:120] + "#" + whole[300:349],
+             "é" * 40 + whole[200:250], whole, whole[:49] + "-" + whole[49:99], "a" + "b" * 60]
+    test_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
