@@ -33,6 +33,9 @@ COLUMNS = LEAD - 1 + LENGTH
 BITS = 1 << 28
 #: A task compares about so many strings at once; those of one anchor stay together.
 STRINGS = 100_000
+#: Whole copies of earlier texts need no search. A list of up to so many goes to every task; more are
+#: searched like all other texts, with the same outcome.
+LISTED_COPIES = 2_000_000
 
 
 class Anchors:
@@ -181,48 +184,77 @@ def earliest_sources(anchor: np.ndarray, lead: np.ndarray, strings: list[bytes],
     return out
 
 
+def _combined(tables: list[pa.Table]) -> pa.Table:
+    """Equal strings as one row, with the least and the largest document that has them."""
+    return pa.concat_tables(tables).group_by(["anchor", "lead", "string"]).aggregate(
+        [("source", "min"), ("last", "max")]).rename_columns(["anchor", "lead", "string", "source", "last"])
+
+
+def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Equal strings of a partition as one row, so that a string of very many documents is few rows."""
+    held: list[pa.Table] = []
+    for batch in batches:
+        held.append(pa.Table.from_batches([batch]))
+        if sum(x.num_rows for x in held) >= 5 * STRINGS:
+            yield from _combined(held).to_batches()
+            held = []
+    if held:
+        yield from _combined(held).to_batches()
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The least sources of all stretches of a partition's strings, in runs: string, first, last, source."""
-    if not (parts := [x for x in batches if x.num_rows]):
+    """The least sources of all stretches of a partition's strings, in runs (string, first, last, source),
+    where some document has the string that is not the source."""
+    if not (parts := [pa.Table.from_batches([x]) for x in batches if x.num_rows]):
         return
-    rows = pa.Table.from_batches(parts).combine_chunks().sort_by("anchor")
+    rows = _combined(parts).combine_chunks().sort_by("anchor")
     anchors = rows["anchor"].to_numpy()
     start = 0
     while start < len(anchors):
         stop = int(np.searchsorted(anchors, anchors[min(start + STRINGS, len(anchors)) - 1], "right"))
         own, start = rows.slice(start, stop - start), stop
-        lead = own["lead"].to_numpy()
-        strings = own["string"].to_pylist()
-        found = earliest_sources(own["anchor"].to_numpy(), lead, strings, own["source"].to_numpy())
+        lead, last = own["lead"].to_numpy(), own["last"].to_numpy()
+        found = earliest_sources(own["anchor"].to_numpy(), lead, own["string"].to_pylist(), own["source"].to_numpy())
         begins = np.column_stack([np.ones(len(found), bool), found[:, 1:] != found[:, :-1]])
         row, column = np.nonzero(begins)
         end = np.append(column[1:], LEAD)
         end[np.append(row[1:] != row[:-1], True)] = LEAD
         source = found[row, column]
-        real = source < np.iinfo(np.int64).max
+        real = source < last[row]
         row, shift = row[real], LEAD - 1 - lead[row[real]]
         yield pa.record_batch({
-            "key": own["key"].take(pa.array(row)).combine_chunks(), "key2": own["key2"].take(pa.array(row)).combine_chunks(),
-            "first": (column[real] - shift).astype(np.int32), "last": (end[real] - 1 - shift).astype(np.int32),
-            "source": source[real]})
+            "string": own["string"].take(pa.array(row)).combine_chunks(), "first": (column[real] - shift).astype(np.int32),
+            "last": (end[real] - 1 - shift).astype(np.int32), "source": source[real]})
+
+
+def _keys() -> tuple[Column, Column]:
+    return F.xxhash64("string").alias("key"), F.xxhash64(F.lit(1), "string").alias("key2")
 
 
-def _keys(string: str = "string") -> tuple[Column, Column]:
-    return F.xxhash64(string).alias("key"), F.xxhash64(F.lit(1), string).alias("key2")
+def whole_copies(docs: DataFrame) -> DataFrame:
+    """Documents (doc_id, version, size in bytes) whose whole text a smaller doc_id has too."""
+    texts = docs.select("doc_id", "version", F.xxhash64(F.lit(1), "text").alias("version2"), F.octet_length("text").alias("size")).filter(
+        F.col("size") >= LENGTH)
+    first = texts.groupBy("version", "version2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    return texts.join(first, ["version", "version2"]).filter("first < doc_id").select("doc_id", "version", "size").distinct()
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """What each document (doc_id, version, text) shares with one of smaller doc_id: doc_id, version,
     spans (array of start and end in bytes, which may overlap)."""
+    copies = stored(whole_copies(docs), "whole-copies")
+    copies = copies.limit(0) if copies.count() > LISTED_COPIES else copies
+    docs = docs.join(F.broadcast(copies), ["doc_id", "version"], "left_anti")
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = stored(repeated_strings(docs, repeated_anchors(docs, shards)), "repeated-strings")
-    strings = found.groupBy("anchor", "lead", "string").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
-    sources = strings.select("anchor", "lead", "string", "source", *_keys()).repartition("anchor").mapInArrow(
-        _compared, "key long, key2 long, first int, last int, source long")
+    strings = "anchor long, lead int, string binary, source long, last long"
+    sources = found.select("anchor", "lead", "string", F.col("doc_id").alias("source"), F.col("doc_id").alias("last")).mapInArrow(
+        _combine, strings).repartition("anchor").mapInArrow(_compared, "string binary, first int, last int, source long")
     places = found.select(*_keys(), "doc_id", "version", "at")
-    hit = places.join(sources, ["key", "key2"]).filter("source < doc_id").select(
+    hit = places.join(sources.select(*_keys(), "first", "last", "source"), ["key", "key2"]).filter("source < doc_id").select(
         "doc_id", "version", (F.col("at") + F.col("first")).alias("start"), (F.col("at") + F.col("last") + LENGTH).alias("end"))
-    return hit.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return hit.unionByName(copies.select("doc_id", "version", F.lit(0).alias("start"), F.col("size").alias("end"))).groupBy(
+        "doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

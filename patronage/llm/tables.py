@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.session import materialize
+from patronage.session import scratch_path
 
 
 def read_table(spark: SparkSession, base: str, name: str, *columns: str) -> DataFrame:
@@ -15,5 +15,7 @@ def read_table(spark: SparkSession, base: str, name: str, *columns: str) -> Data
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the cluster's shared checkpoint folder and read back, so that a lost
     executor costs one read and not the work before it."""
-    return materialize(df, name)
+    path = scratch_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
