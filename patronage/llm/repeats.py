@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm.spans import Buffer, buffers, mix, ranges
-from patronage.llm.tables import read_table, stored
+from patronage.llm.tables import read_table, stored, stored_for_now
 
 LENGTH = 50
 ANCHOR = 16
@@ -246,15 +246,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     copies = copies.limit(0) if copies.count() > LISTED_COPIES else copies
     docs = docs.join(F.broadcast(copies), ["doc_id", "version"], "left_anti")
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = stored(repeated_strings(docs, repeated_anchors(docs, shards)), "repeated-strings")
+    with stored_for_now(repeated_strings(docs, repeated_anchors(docs, shards)), "repeated-strings") as found:
+        hit = stored(_hit_stretches(found), "repeated-stretches")
+    return hit.unionByName(copies.select("doc_id", "version", F.lit(0).alias("start"), F.col("size").alias("end"))).groupBy(
+        "doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+
+
+def _hit_stretches(found: DataFrame) -> DataFrame:
+    """Where documents have stretches of smaller ones (doc_id, version, start, end), given all strings."""
     strings = "anchor long, lead int, string binary, source long, last long"
     sources = found.select("anchor", "lead", "string", F.col("doc_id").alias("source"), F.col("doc_id").alias("last")).mapInArrow(
         _combine, strings).repartition("anchor").mapInArrow(_compared, "string binary, first int, last int, source long")
-    places = found.select(*_keys(), "doc_id", "version", "at")
-    hit = places.join(sources.select(*_keys(), "first", "last", "source"), ["key", "key2"]).filter("source < doc_id").select(
+    return found.select(*_keys(), "doc_id", "version", "at").join(
+        sources.select(*_keys(), "first", "last", "source"), ["key", "key2"]).filter("source < doc_id").select(
         "doc_id", "version", (F.col("at") + F.col("first")).alias("start"), (F.col("at") + F.col("last") + LENGTH).alias("end"))
-    return hit.unionByName(copies.select("doc_id", "version", F.lit(0).alias("start"), F.col("size").alias("end"))).groupBy(
-        "doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
