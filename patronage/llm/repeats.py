@@ -7,8 +7,9 @@ by column: each round puts one more symbol before every string, updates the colu
 order and the common prefixes of neighbours, and so finds all equal stretches that begin there. Rounds
 are bounded by the strings' length and not by the documents', and pass over the strings in order.
 
-Anchors of one document alone are left out beforehand by a bitmap of fixed size. It lets some through
-that do not repeat, never the other way, so the outcome is exact.
+A stretch also holds the 32 bytes that begin or end with its anchor. Where those are in one document
+alone the stretch is left out beforehand, by a bitmap of fixed size. It lets some through that do not
+repeat, never the other way, so the outcome is exact.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ ANCHOR = 16
 #: Stretches that can share an anchor: it lies within all of them.
 LEAD = LENGTH - ANCHOR + 1
 COLUMNS = LEAD - 1 + LENGTH
-#: The bitmap of repeated anchors has so many bits at any size of the input: 32 MB.
+#: The bitmap of repeated surroundings has so many bits at any size of the input: 32 MB.
 BITS = 1 << 28
 #: A task compares about so many strings at once; those of one anchor stay together.
 STRINGS = 100_000
@@ -54,15 +55,31 @@ class Anchors:
             width += step
         self.least = least
 
-    def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First and last plus one stretch of each run with one hash, and the number of its text."""
+    def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """First stretch, and last plus one, of each run with one anchor; the anchor; the text's number."""
         sizes = np.maximum(self.texts.ends - self.texts.starts - LENGTH + 1, 0)
         at = ranges(self.texts.starts, sizes)
         text = np.repeat(np.arange(self.texts.n), sizes)
         value = self.least[at]
         first = np.flatnonzero(np.append(True, (value[1:] != value[:-1]) | (text[1:] != text[:-1]))[:len(at)])
         last = np.append(first[1:], len(at))[:len(first)] - 1
-        return at[first], at[last] + 1, text[first]
+        first, end, text = at[first], at[last] + 1, text[first]
+        found = []
+        while len(first):
+            # The anchor is the first place of least hash; beyond it the next such place follows.
+            anchor = first + (self.hashes[first[:, None] + np.arange(LEAD)] == self.least[first][:, None]).argmax(1)
+            stop = np.minimum(end, anchor + 1)
+            found.append((first, stop, anchor, text))
+            more = stop < end
+            first, end, text = stop[more], end[more], text[more]
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+    def surroundings(self, first: np.ndarray, end: np.ndarray, anchor: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Of stretches that begin ``ANCHOR`` bytes or more before the anchor, and then of the others:
+        which runs have such, and the hashes of the bytes about the anchor that they all hold."""
+        for has, place in ((first <= anchor - ANCHOR, anchor - ANCHOR), (end - 1 > anchor - ANCHOR, anchor)):
+            place = place[has]
+            yield has, mix(self.hashes[place] * np.uint64(0x9E3779B97F4A7C15) ^ self.hashes[place + ANCHOR])
 
 
 def _slot(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,8 +91,8 @@ def _has_anchors(texts: Buffer) -> bool:
     return bool((texts.ends - texts.starts >= LENGTH).any())
 
 
-def repeated_anchors(docs: DataFrame, shards: int) -> np.ndarray:
-    """The bitmap of the anchors that more than one row has, a stretch of it for each shard."""
+def repeated_surroundings(docs: DataFrame, shards: int) -> np.ndarray:
+    """The bitmap of the anchors' surroundings that more than one row has, a part of it for each shard."""
     bits = BITS // shards
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,8 +101,9 @@ def repeated_anchors(docs: DataFrame, shards: int) -> np.ndarray:
             for _, texts in buffers(batch):
                 if _has_anchors(texts):
                     own = Anchors(texts)
-                    first, _, text = own.runs()
-                    value = own.least[first]
+                    *runs, text = own.runs()
+                    parts = list(own.surroundings(*runs))
+                    value, text = (np.concatenate(x) for x in ([x for _, x in parts], [text[has] for has, _ in parts]))
                     order = np.lexsort((text, value))
                     value, text = value[order], text[order]
                     found.append(value[np.append(True, (value[1:] != value[:-1]) | (text[1:] != text[:-1]))])
@@ -115,7 +133,7 @@ def repeated_anchors(docs: DataFrame, shards: int) -> np.ndarray:
 
 
 def repeated_strings(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
-    """The strings around anchors in the bitmap: anchor, lead (the anchor's place in the string), string,
+    """The strings of stretches in the bitmap: anchor, lead (the anchor's place in the string), string,
     and where it stands: doc_id, version, at (in bytes)."""
     shards, bits = len(bitmap), BITS // len(bitmap)
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
@@ -126,26 +144,25 @@ def repeated_strings(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
                 if not _has_anchors(texts):
                     continue
                 own = Anchors(texts)
-                first, end, text = own.runs()
-                shard, rest = _slot(own.least[first], shards)
-                slot = (rest.astype(np.uint64) * np.uint64(bits)) >> np.uint64(32)
-                hit = (shared.value[shard, slot >> np.uint64(3)] >> (7 - (slot & np.uint64(7)).astype(np.uint8))) & 1 == 1
-                first, end, text = first[hit], end[hit], text[hit]
-                while len(first):
-                    # The anchor is the first place of least hash; beyond it the next such place follows.
-                    value = own.least[first]
-                    lead = (own.hashes[first[:, None] + np.arange(LEAD)] == value[:, None]).argmax(1)
-                    stop = np.minimum(end, first + lead + 1)
-                    sizes = stop - first + LENGTH - 1
-                    offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
-                    strings = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(
-                        texts.bytes[ranges(first, sizes)])])
-                    yield pa.record_batch({
-                        "anchor": value.view(np.int64), "lead": lead.astype(np.int32), "string": strings,
-                        "doc_id": rows["doc_id"].take(pa.array(text)), "version": rows["version"].take(pa.array(text)),
-                        "at": (first - texts.starts[text]).astype(np.int32)})
-                    more = stop < end
-                    first, end, text = stop[more], end[more], text[more]
+                first, end, anchor, text = own.runs()
+                hit = np.zeros((2, len(first)), bool)
+                for i, (has, value) in enumerate(own.surroundings(first, end, anchor)):
+                    shard, rest = _slot(value, shards)
+                    slot = (rest.astype(np.uint64) * np.uint64(bits)) >> np.uint64(32)
+                    hit[i, has] = (shared.value[shard, slot >> np.uint64(3)] >> (7 - (slot & np.uint64(7)).astype(np.uint8))) & 1
+                between = anchor - ANCHOR + 1
+                first = np.where(hit[0], first, np.maximum(first, between))
+                end = np.where(hit[1], end, np.minimum(end, between))
+                some = hit.any(0) & (first < end)
+                first, end, anchor, text = first[some], end[some], anchor[some], text[some]
+                sizes = end - first + LENGTH - 1
+                offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+                strings = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(
+                    texts.bytes[ranges(first, sizes)])])
+                yield pa.record_batch({
+                    "anchor": own.hashes[anchor].view(np.int64), "lead": (anchor - first).astype(np.int32), "string": strings,
+                    "doc_id": rows["doc_id"].take(pa.array(text)), "version": rows["version"].take(pa.array(text)),
+                    "at": (first - texts.starts[text]).astype(np.int32)})
 
     return docs.select("doc_id", "version", "text").mapInArrow(
         run, "anchor long, lead int, string binary, doc_id long, version long, at int")
@@ -246,7 +263,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     copies = copies.limit(0) if copies.count() > LISTED_COPIES else copies
     docs = docs.join(F.broadcast(copies), ["doc_id", "version"], "left_anti")
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    with stored_for_now(repeated_strings(docs, repeated_anchors(docs, shards)), "repeated-strings") as found:
+    with stored_for_now(repeated_strings(docs, repeated_surroundings(docs, shards)), "repeated-strings") as found:
         hit = stored(_hit_stretches(found), "repeated-stretches")
     return hit.unionByName(copies.select("doc_id", "version", F.lit(0).alias("start"), F.col("size").alias("end"))).groupBy(
         "doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
