@@ -16,7 +16,7 @@ WHITESPACE = " \t\r\n"
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 # Accepted date-time layouts: yyyy-MM-dd, or yyyy-MM-dd HH:mm:ss.
-STRICT_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+STRICT_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-5][0-9]))?$"
 
 
 def col_of(c) -> Column:

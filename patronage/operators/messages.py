@@ -1,13 +1,16 @@
 """Message texts: parsing generated replies into five fields with per-field template
 fallbacks, and finding the customers whose messages still have to be generated.
 
-Replies are parsed with Spark's variant JSON parser; a reply counts only when its whole text
+A reply counts only when its whole text
 is one JSON object. The latest reply per customer is chosen with ``max_by``, a partially
 aggregated reduction, so a customer with very many replies stays cheap.
 """
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,10 +38,38 @@ def _field(v: Column, key: str) -> Column:
             .otherwise(as_json))
 
 
+def _one_object(text: str | None) -> str | None:
+    def refuse(constant: str) -> None:
+        raise ValueError(constant)
+
+    repeated: list[bool] = []
+
+    def once(pairs: list[tuple[str, object]]) -> dict[str, object]:
+        found = dict(pairs)
+        repeated.append(len(found) < len(pairs))
+        return found
+
+    try:
+        value = json.loads(text or "", object_pairs_hook=once, parse_constant=refuse)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(value, dict):
+        return None
+    return json.dumps(value, ensure_ascii=False) if any(repeated) else text
+
+
+def _json_object(text: Column) -> Column:
+    """The text if it is, as a whole, one valid JSON object, else null. Of a repeated key the last
+    value stays. Spark's own parsers stop after the first value and would accept text behind it."""
+    return F.arrow_udf(lambda column: pa.array([_one_object(x) for x in column.to_pylist()], pa.string()),
+                       "string", F.ArrowUDFType.SCALAR)(text)
+
+
 def parse_replies(replies: DataFrame) -> DataFrame:
     """parsed_ok and the five fields of each reply (null where unusable)."""
-    v = F.try_parse_json(F.col("Response_Text"))
-    ok = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
+    whole = _json_object(F.col("Response_Text"))
+    ok = whole.isNotNull()
+    v = F.try_parse_json(whole)
     df = replies.select("Customer_ID", "Response_ID", F.coalesce(ok, F.lit(False)).alias("parsed_ok"),
                         F.when(ok, v).alias("v"))
     return df.select("Customer_ID", "Response_ID", "parsed_ok", *[_field(F.col("v"), k).alias(k) for k in FIELDS])

@@ -26,7 +26,7 @@ CHURNED = ("high", "critical")
 LOW_PRIORITY = 4
 CASHBACK_PERSONAS = ("Value Shopper", "Loyal Cashback User")
 DORMANT_CATEGORIES = ("audio", "electronics", "travel", "dining", "shopping")
-DORMANT_TEXT_TERMS = ("favorite", "shopping", "dining", "travel", "electronics")
+DORMANT_TEXT_TERMS = ("shopping", "dining", "travel", "electronics")
 PREMIUM_CLUSTER_MIN_PRIORITY = 8
 VALUE_CLUSTER_CATEGORIES = ("Cashback", "Reward Points", "Fuel Cashback", "Dining Offers")
 
@@ -50,9 +50,10 @@ WEIGHTS = {"persona": 0.22, "category": 0.15, "utilization": 0.12, "engagement":
 
 DEFAULT_PERSONA = "Unknown"
 DEFAULT_CLUSTER = -1
-# Cluster ids the cluster rules refer to: the premium segment and the value segment.
-PREMIUM_CLUSTER = 1
-VALUE_CLUSTER = 2
+# Personas of the premium and of the value segment, which the cluster rules are for: cluster
+# numbers change from one segmentation to the next, personas do not.
+PREMIUM_PERSONAS = ("Luxury Lifestyle", "Premium Traveler")
+VALUE_PERSONAS = ("Value Shopper", "Loyal Cashback User")
 
 ACTION_DEFAULT_MESSAGES = {
     "retention_offer": "We are prioritizing a tailored retention offer to protect engagement.",
@@ -126,10 +127,10 @@ def _eligible(c: Column, r: Column) -> Column:
                        & ~persona.isin(*CASHBACK_PERSONAS))
     denies_points = (F.array_contains(r["tags"], "points") & (c["util"] < POINTS_MIN_UTILIZATION)
                      & ~persona.isin(*CASHBACK_PERSONAS))
-    allows_dormant = (c["fav"].isin(*DORMANT_CATEGORIES) & ~_has_any(r["text"], DORMANT_TEXT_TERMS)
+    allows_dormant = (c["fav"].isin(*DORMANT_CATEGORIES) & ~r["text"].contains(c["fav"]) & ~_has_any(r["text"], DORMANT_TEXT_TERMS)
                       & (persona == "Dormant Customer"))
-    allows_premium_cluster = (c["cluster"] == PREMIUM_CLUSTER) & (r["priority"] >= PREMIUM_CLUSTER_MIN_PRIORITY)
-    allows_value_cluster = (c["cluster"] == VALUE_CLUSTER) & r["category"].isin(*VALUE_CLUSTER_CATEGORIES)
+    allows_premium_cluster = (c["persona"].isin(*PREMIUM_PERSONAS)) & (r["priority"] >= PREMIUM_CLUSTER_MIN_PRIORITY)
+    allows_value_cluster = (c["persona"].isin(*VALUE_PERSONAS)) & r["category"].isin(*VALUE_CLUSTER_CATEGORIES)
     denies_churned = c["churn"].isin(*CHURNED) & (r["priority"] < LOW_PRIORITY)
     rules = [(denies_premium, False), (denies_digital, False), (denies_cashback, False),
              (denies_points, False), (allows_dormant, True), (allows_premium_cluster, True),
@@ -153,8 +154,8 @@ def _score(c: Column, r: Column) -> Column:
     category = F.when(r["text"].contains(c["fav"]), F.lit(1.0)).otherwise(F.lit(0.6))
     member = F.when(c["tier"].isin(*PREMIUM_TIERS) & _has_any(r["text"], MEMBER_TERMS),
                     F.lit(1.0)).otherwise(F.lit(0.7))
-    cluster = (F.when((c["cluster"] == PREMIUM_CLUSTER) & _has_any(r["text"], PREMIUM_CLUSTER_TERMS), F.lit(1.0))
-               .when((c["cluster"] == VALUE_CLUSTER) & _has_any(r["text"], VALUE_CLUSTER_TERMS), F.lit(0.8))
+    cluster = (F.when((c["persona"].isin(*PREMIUM_PERSONAS)) & _has_any(r["text"], PREMIUM_CLUSTER_TERMS), F.lit(1.0))
+               .when((c["persona"].isin(*VALUE_PERSONAS)) & _has_any(r["text"], VALUE_CLUSTER_TERMS), F.lit(0.8))
                .otherwise(F.lit(0.75)))
     w = WEIGHTS
     total = (w["persona"] * _persona_fit(c, r) + w["category"] * category

@@ -35,7 +35,7 @@ PROFILE_MEANS = {"avg_spend": "monetary", "avg_frequency": "frequency",
                  "avg_order_value": "average_order_value", "avg_recency": "recency",
                  "avg_reward_utilization": "reward_utilization_pct",
                  "avg_engagement": "customer_engagement_score", "avg_online_ratio": "online_purchase_ratio",
-                 "avg_diversity": "spending_diversity_score", "avg_lifetime_value": "customer_lifetime_value"}
+                 "avg_diversity": "category_diversity", "avg_lifetime_value": "customer_lifetime_value"}
 INTERPRETABILITY_MEANS = ("avg_spend", "avg_frequency", "avg_recency", "avg_reward_utilization",
                           "avg_engagement", "avg_online_ratio", "avg_diversity")
 PROFILE_MODES = {"top_category": "favorite_category", "top_brand": "favorite_brand",

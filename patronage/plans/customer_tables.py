@@ -4,7 +4,6 @@ from the raw tables under ``base``."""
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from ..operators import aggregates as agg
 from ..operators import cleaning as cl
 from ..operators import features as fe
+from ..session import hadoop_path
 from ..sources.tables import BANK, PROFILES, TRANSACTIONS, read_raw, table_path
 
 # Materialized tables shared by the jobs of one session: (application, table, base, input
@@ -19,21 +19,19 @@ from ..sources.tables import BANK, PROFILES, TRANSACTIONS, read_raw, table_path
 _SHARED: dict = {}
 
 
-def _fingerprint(base: str, tables) -> tuple:
+def _fingerprint(spark: SparkSession, base: str, tables) -> tuple:
+    """Size and last change of the tables' files, on any file system that Spark reads."""
     out = []
     for t in tables:
-        path = table_path(base, t)
-        try:
-            st = os.stat(path)
-            out.append((t, st.st_size, st.st_mtime_ns))
-        except OSError:
-            out.append((t, None, None))
+        path, files = hadoop_path(spark, table_path(spark, base, t))
+        found = files.listStatus(path) if files.exists(path) else []
+        out.append((t, *sorted((x.getPath().getName(), x.getLen(), x.getModificationTime()) for x in found)))
     return tuple(out)
 
 
 def shared(spark: SparkSession, base: str, name: str, tables, build):
     """Build a materialized table once per session and input state, then reuse it."""
-    key = (spark.sparkContext.applicationId, name, base, _fingerprint(base, tables))
+    key = (spark.sparkContext.applicationId, name, base, _fingerprint(spark, base, tables))
     if key not in _SHARED:
         _SHARED[key] = build()
     return _SHARED[key]

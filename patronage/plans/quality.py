@@ -21,7 +21,7 @@ def _over(names, method, columns):
 
 missing_values_check = _over(INGEST_TABLES, "missing_values",
                              ["table", "column", "missing_count", "missing_pct"])
-duplicate_rows_check = _over(INGEST_TABLES, "duplicate_rows", ["table", "duplicate_count", "samples"])
+duplicate_rows_check = _over(INGEST_TABLES, "duplicate_rows", ["table", "duplicate_count", "sample"])
 empty_columns_check = _over(INGEST_TABLES, "empty_columns", ["table", "column"])
 invalid_dates_check = _over((TRANSACTIONS, PROFILES), "invalid_dates",
                             ["table", "column", "invalid_count", "samples"])

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import path_exists
+
 
 def _flatten_for_text(df: DataFrame) -> DataFrame:
     """CSV cannot hold arrays or structs: encode such columns as JSON text at the edge."""
@@ -32,9 +34,6 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
 
 def read_csv(spark: SparkSession, path: str, default: DataFrame | None = None) -> DataFrame | None:
     """Read a header CSV; ``default`` when nothing is stored at ``path``."""
-    try:
-        return spark.read.option("header", True).csv(path)
-    except Exception:
-        if default is not None:
-            return default
-        raise
+    if default is not None and not path_exists(spark, path):
+        return default
+    return spark.read.option("header", True).csv(path)

@@ -7,11 +7,11 @@ required table or column is missing and passes extra columns through unchanged.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..session import hadoop_path, path_exists
+
 TRANSACTIONS = "card_transactions"
 PROFILES = "loyalty_profiles"
 BANK = "recommendation_bank"
@@ -80,26 +80,21 @@ class MissingInputError(ValueError):
     """A required table or column is absent."""
 
 
-def table_path(base: str, name: str) -> str:
+def table_path(spark: SparkSession, base: str, name: str) -> str:
     """Path of table ``name`` under ``base``: ``name.parquet`` when present, else ``name``."""
     candidate = f"{base.rstrip('/')}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    return f"{base.rstrip('/')}/{name}"
+    return candidate if path_exists(spark, candidate) else candidate.removesuffix(".parquet")
 
 
-def table_exists(base: str, name: str) -> bool:
-    if "://" in base:
-        return True
-    return os.path.exists(f"{base.rstrip('/')}/{name}.parquet") or os.path.exists(
-        f"{base.rstrip('/')}/{name}")
+def table_exists(spark: SparkSession, base: str, name: str) -> bool:
+    return path_exists(spark, table_path(spark, base, name))
 
 
 def read_raw(spark: SparkSession, base: str, name: str, check: bool = True) -> DataFrame:
     """Load one raw table as stored (no coercion); optionally fail on missing columns."""
-    if not table_exists(base, name):
+    if not table_exists(spark, base, name):
         raise MissingInputError(f"missing required table(s): {name}")
-    df = spark.read.parquet(table_path(base, name))
+    df = spark.read.parquet(table_path(spark, base, name))
     if check:
         require_columns(name, df)
     return df
@@ -113,15 +108,13 @@ def require_columns(name: str, df: DataFrame) -> None:
 
 def load_tables(spark: SparkSession, base: str, names=INGEST_TABLES) -> dict[str, DataFrame]:
     """Load a named set of raw tables; fails naming every absent table, then every absent column."""
-    absent = [n for n in names if not table_exists(base, n)]
+    absent = [n for n in names if not table_exists(spark, base, n)]
     if absent:
         raise MissingInputError(f"missing required table(s): {', '.join(absent)}")
     return {n: read_raw(spark, base, n) for n in names}
 
 
-def discover_tables(base: str) -> list[str]:
-    """Names of all tables stored under a local base folder."""
-    out = []
-    for entry in sorted(os.listdir(base)):
-        out.append(entry[:-8] if entry.endswith(".parquet") else entry)
-    return out
+def discover_tables(spark: SparkSession, base: str) -> list[str]:
+    """Names of all tables stored under a base folder."""
+    path, files = hadoop_path(spark, base)
+    return sorted(x.getPath().getName().removesuffix(".parquet") for x in files.listStatus(path))

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from ..functions.text import days_between
 from ..operators import aggregates as agg
 from ..operators import cleaning as cl
+from .source import table_stream
 
 
 def _fs(spark: SparkSession, root: str):
@@ -30,7 +31,8 @@ def _fs(spark: SparkSession, root: str):
 def running_totals(stream: DataFrame) -> DataFrame:
     """Streaming plan: strip, drop rows seen before, parse, fold into per-customer totals."""
     stripped = cl.strip_text_columns(stream)
-    keyed = stripped.withColumn("__h", F.sha2(F.to_json(F.struct(*[F.col(c) for c in stripped.columns])), 256))
+    keyed = stripped.withColumn("__h", F.sha2(F.to_json(
+        F.struct(*[F.col(c) for c in stripped.columns]), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256))
     fresh = keyed.dropDuplicates(["__h"]).drop("__h")
     rows = cl.coerce(fresh, cl.TX_DATE_COLUMNS, cl.TX_NUMERIC_COLUMNS, cl.TX_FLAG_COLUMNS)
     return rows.groupBy("Customer_ID").agg(
@@ -95,13 +97,7 @@ def run_customer_stream(spark: SparkSession, source: str, schema: T.StructType,
     """Process everything available at ``source`` (then stop) and return the table. Running it
     again with the same checkpoint continues where the previous run stopped."""
     table = CustomerTotalsTable(spark, table_root)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if source.endswith(".parquet"):
-        # A table stored as a single file: watch its folder for files of that name.
-        folder, name = source.rsplit("/", 1)
-        stream = reader.option("pathGlobFilter", name).parquet(folder)
-    else:
-        stream = reader.parquet(source)
+    stream = table_stream(spark, source, schema, max_files_per_trigger)
     query = (running_totals(stream).writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(lambda df, batch_id: table.upsert(df, batch_id))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import strip, to_double, to_timestamp_strict
+from .source import table_stream
 
 LATENESS = dt.timedelta(days=3)
 
@@ -144,12 +145,7 @@ class DailyChannelTable:
 def run_daily_channel_stream(spark: SparkSession, source: str, schema: T.StructType, root: str,
                              checkpoint: str, max_files_per_trigger: int = 1) -> DailyChannelTable:
     table = DailyChannelTable(spark, root)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if source.endswith(".parquet"):
-        folder, name = source.rsplit("/", 1)
-        stream = reader.option("pathGlobFilter", name).parquet(folder)
-    else:
-        stream = reader.parquet(source)
+    stream = table_stream(spark, source, schema, max_files_per_trigger)
     query = (stream.writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(lambda df, batch_id: table.process(df, batch_id))
              .trigger(availableNow=True).start())
