@@ -174,7 +174,7 @@ def fit_line_field(docs: DataFrame, labels: DataFrame) -> LineField:
 
     found = docs.select("doc_id", "text").join(F.broadcast(halves[0].unionByName(halves[1])), "doc_id").mapInArrow(
         look, "quality int, features array<int>").filter(F.size("features") <= TRAINING_LINES * len(LEVELS))
-    rows = found.toPandas()
+    rows = found.toArrow().to_pandas()
     # The order of rows from Spark may change, and sums with it.
     rows = rows.iloc[np.argsort([x.tobytes() for x in rows["features"]], kind="stable")] if len(rows) else rows
     field = LineField()
