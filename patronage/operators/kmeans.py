@@ -6,8 +6,12 @@ iteration is one job for all models still running: inside each partition numpy a
 partition's points to the nearest centre of every model and emits per-(model, cluster) point
 counts, coordinate sums and squared distances (at most sum(K) x restarts rows per partition);
 a small group-by combines the partitions and the driver updates the centres. Models stop
-individually when no centre moves more than ``tol``. Seeds come from k-means++ on a bounded
-sample chosen by hashing the key, so results are deterministic for a given seed.
+individually when no centre moves more than ``tol``.
+
+Start centres depend on every point (k-means||): in a few passes each point becomes a candidate
+with a chance in proportion to its squared distance from the candidates so far, candidates are
+weighted by the points nearest to them, and k-means++ picks each model's centres from those few
+hundred. Chances come from a hash of the key, so results are deterministic for a given seed.
 """
 
 from __future__ import annotations
@@ -15,11 +19,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_FOR_SEEDING = 20_000
+# Passes that look for start centres, and the candidates that each pass finds on average.
+SEEDING_PASSES = 4
+CANDIDATES_PER_PASS = 100
 
 
 @dataclass
@@ -31,46 +37,85 @@ class FittedModel:
     iterations: int
 
 
-def _kmeans_pp(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    n = len(points)
-    centers = [points[rng.integers(n)]]
+def _squared_distances(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    d2 = (x ** 2).sum(1)[:, None] - 2 * x @ centers.T + (centers ** 2).sum(1)[None, :]
+    return np.maximum(d2, 0.0)
+
+
+def _coordinates(batch: pa.RecordBatch, dim: int) -> np.ndarray:
+    return batch["x"].flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
+
+
+def _kmeans_pp(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++ over weighted points."""
+    centers = [points[rng.choice(len(points), p=weights / weights.sum())]]
     d2 = ((points - centers[0]) ** 2).sum(1)
     for _ in range(1, k):
-        total = d2.sum()
-        idx = rng.integers(n) if total <= 0 else rng.choice(n, p=d2 / total)
-        centers.append(points[idx])
-        d2 = np.minimum(d2, ((points - points[idx]) ** 2).sum(1))
+        chance = weights * d2
+        if chance.sum() <= 0:
+            chance = weights
+        centers.append(points[rng.choice(len(points), p=chance / chance.sum())])
+        d2 = np.minimum(d2, ((points - centers[-1]) ** 2).sum(1))
     return np.array(centers, dtype=float)
 
 
+def seeding_candidates(points: DataFrame, key: str, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Candidates for start centres, found among all ``points`` (key, x), and how many points are
+    nearest to each."""
+    first = points.orderBy(F.xxhash64(key, F.lit(seed)), key).select("x").first()
+    if first is None:
+        raise ValueError("there are no points to cluster")
+    found = np.array([first["x"]], dtype=float)
+    dim = found.shape[1]
+
+    def total_distance(batches):
+        for batch in batches:
+            yield pa.record_batch({"d2": [float(_squared_distances(_coordinates(batch, dim), found).min(1).sum())]})
+
+    def chosen(batches):
+        for batch in batches:
+            x = _coordinates(batch, dim)
+            chance = CANDIDATES_PER_PASS * _squared_distances(x, found).min(1) / total
+            yield batch.select(["x"]).filter(pa.array(batch["u"].to_numpy() < chance))
+
+    def nearest(batches):
+        for batch in batches:
+            counts = np.bincount(_squared_distances(_coordinates(batch, dim), found).argmin(1), minlength=len(found))
+            yield pa.record_batch({"i": pa.array(np.arange(len(found)), pa.int32()), "n": pa.array(counts, pa.int64())})
+
+    for turn in range(SEEDING_PASSES):
+        total = points.select("x").mapInArrow(total_distance, "d2 double").agg(F.sum("d2")).first()[0]
+        if not total or total < 1e-12:
+            break
+        draw = F.pmod(F.xxhash64(key, F.lit(seed + turn + 1)), F.lit(1 << 52)) / F.lit(float(1 << 52))
+        rows = points.select("x", draw.alias("u")).mapInArrow(chosen, "x array<double>").collect()
+        if rows:
+            found = np.unique(np.concatenate([found, np.array([r["x"] for r in rows], dtype=float)]), axis=0)
+    counts = points.select("x").mapInArrow(nearest, "i int, n long").groupBy("i").agg(F.sum("n").alias("n")).collect()
+    weights = np.zeros(len(found))
+    for r in counts:
+        weights[r["i"]] = r["n"]
+    return found, weights
+
+
 def _partial_sums(models: dict, dim: int):
-    """mapInPandas function: per-(model, cluster) count, coordinate sums and squared cost."""
+    """mapInArrow function: per-(model, cluster) count, coordinate sums and squared cost."""
     def run(batches):
-        acc = {}
-        for pdf in batches:
-            x = np.stack(pdf["x"].to_numpy()).astype(float) if len(pdf) else np.zeros((0, dim))
-            if not len(x):
-                continue
-            xx = (x ** 2).sum(1)
+        sums = {m: np.zeros((len(c), dim + 2)) for m, c in models.items()}
+        for batch in batches:
+            x = _coordinates(batch, dim)
             for m, c in models.items():
-                d2 = xx[:, None] - 2 * x @ c.T + (c ** 2).sum(1)[None, :]
-                lab = d2.argmin(1)
-                best = np.maximum(d2[np.arange(len(x)), lab], 0.0)
-                k = len(c)
-                n = np.bincount(lab, minlength=k)
-                s = np.zeros((k, dim))
-                np.add.at(s, lab, x)
-                cost = np.bincount(lab, weights=best, minlength=k)
-                if m in acc:
-                    acc[m] = (acc[m][0] + n, acc[m][1] + s, acc[m][2] + cost)
-                else:
-                    acc[m] = (n, s, cost)
-        rows = []
-        for m, (n, s, cost) in acc.items():
-            for j in range(len(n)):
-                rows.append((m, j, int(n[j]), float(cost[j]), *[float(v) for v in s[j]]))
-        cols = ["model", "cluster", "n", "cost"] + [f"s{i}" for i in range(dim)]
-        yield pd.DataFrame(rows, columns=cols)
+                d2 = _squared_distances(x, c)
+                label = d2.argmin(1)
+                member = (label[:, None] == np.arange(len(c))).astype(float)
+                sums[m] += member.T @ np.column_stack([np.ones(len(x)), d2[np.arange(len(x)), label], x])
+        rows = np.concatenate(list(sums.values()))
+        names = ["cost", *[f"s{i}" for i in range(dim)]]
+        yield pa.record_batch({
+            "model": pa.array(np.repeat(list(sums), [len(v) for v in sums.values()]), pa.int32()),
+            "cluster": pa.array(np.concatenate([np.arange(len(v)) for v in sums.values()]), pa.int32()),
+            "n": pa.array(rows[:, 0], pa.int64()),
+            **{name: pa.array(rows[:, i + 1]) for i, name in enumerate(names)}})
     return run
 
 
@@ -78,17 +123,15 @@ def fit_many(points: DataFrame, key: str, column: str, ks, restarts: int, seed:
              max_iter: int = 100, tol: float = 1e-4) -> dict[int, FittedModel]:
     """Best model per K (lowest within-cluster sum of squares) over ``restarts`` seedings.
     ``points`` has a key column and an array<double> column of coordinates."""
-    spark = points.sparkSession
     data = points.select(key, F.col(column).alias("x"))
-    sample = [r["x"] for r in data.orderBy(F.xxhash64(key, F.lit(seed)), key)
-              .limit(SAMPLE_FOR_SEEDING).collect()]
-    sample = np.array(sample, dtype=float)
-    dim = sample.shape[1]
+    candidates, weights = seeding_candidates(data, key, seed)
+    dim = candidates.shape[1]
     models, meta = {}, {}
     for k in ks:
         for r in range(restarts):
             mid = len(models)
-            models[mid] = _kmeans_pp(sample, min(k, len(sample)), np.random.default_rng(seed + r + 1000 * k))
+            models[mid] = _kmeans_pp(candidates, weights, min(k, len(candidates)),
+                                     np.random.default_rng(seed + r + 1000 * k))
             meta[mid] = (k, r)
     active = dict(models)
     cost, iters = {m: float("inf") for m in models}, {m: 0 for m in models}
@@ -97,7 +140,7 @@ def fit_many(points: DataFrame, key: str, column: str, ks, restarts: int, seed:
     for it in range(max_iter + 1):
         if not active:
             break
-        sums = (data.mapInPandas(_partial_sums(active, dim), schema)
+        sums = (data.mapInArrow(_partial_sums(active, dim), schema)
                 .groupBy("model", "cluster")
                 .agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"),
                      *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dim)])
@@ -124,7 +167,7 @@ def fit_many(points: DataFrame, key: str, column: str, ks, restarts: int, seed:
             active.pop(m, None)
         active = {m: models[m] for m in active}
     # The costs above belong to the centres before their last update; score final centres.
-    final = (data.mapInPandas(_partial_sums(models, dim), schema).groupBy("model")
+    final = (data.mapInArrow(_partial_sums(models, dim), schema).groupBy("model")
              .agg(F.sum("cost").alias("cost")).collect())
     for row in final:
         cost[row["model"]] = float(row["cost"])

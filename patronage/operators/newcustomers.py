@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from ..functions.text import strip, to_double, to_timestamp_strict
 from . import features as fe
 from .cleaning import PROFILE_NUMERIC_COLUMNS, strip_text_columns
@@ -71,7 +72,8 @@ def single_purchase_aggregates(profiles: DataFrame) -> DataFrame:
 
 def applicant_features(applicants: DataFrame, as_of=fe.DEFAULT_AS_OF) -> DataFrame:
     """Feature table of applicants: applicant_id, Submitted_At and every customer feature."""
-    profiles = applicant_profiles(applicants)
+    # Stored once: both sides of the join below must see the same row ids.
+    profiles = materialize(applicant_profiles(applicants), "applicants")
     keyed = profiles.withColumn("Customer_ID", F.col("__row").cast("string"))
     base = fe.base_features(keyed.drop("Transaction_Date", "Purchase_Amount"),
                             single_purchase_aggregates(profiles), as_of)

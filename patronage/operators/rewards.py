@@ -1,10 +1,9 @@
 """Reward recommendation: eligibility rules, scoring, top-3 ranking and the texts around it.
 
-The reward catalog is a small dimension. After checking its size it is inlined into the plan
-as a literal array, and every customer row evaluates all rewards with array expressions
-(``transform``/``filter``/``array_sort``). Eligibility, scores and the top three are thus a
-projection of the customer table: no join, no shuffle and no window, whatever the number of
-customers, and a customer's rewards never leave its row.
+The reward catalog becomes one row that holds all rewards as an array. Spark joins that row to every
+customer (broadcast where its size allows), and each customer row evaluates all rewards with array
+expressions (``transform``/``filter``/``array_sort``). Eligibility, scores and the top three thus need
+no shuffle and no window of the customers, and a customer's rewards never leave its row.
 """
 
 from __future__ import annotations
@@ -12,9 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest catalog inlined into the plan; beyond it the catalog is not a small dimension.
-MAX_INLINE_CATALOG = 10_000
-
 PREMIUM_TIERS = ("Gold", "Platinum")
 # Tags that need a premium tier or high spend; and the spend that unlocks them.
 PREMIUM_TAGS = ("premium", "travel", "hotel", "electronics", "lounge")
@@ -64,22 +60,14 @@ ACTIONS = tuple(ACTION_DEFAULT_MESSAGES)
 BANK_SEARCH_COLUMNS = ("Business_Issue", "Recommended_Action", "Customer_Insight")
 
 
-def inline_catalog(catalog: DataFrame) -> Column:
-    """The catalog as a literal array of structs (size-checked), with its lower-cased text."""
-    rows = catalog.limit(MAX_INLINE_CATALOG + 1).collect()
-    if len(rows) > MAX_INLINE_CATALOG:
-        raise ValueError(f"reward catalog exceeds {MAX_INLINE_CATALOG} rows; not a small dimension")
-    items = []
-    for r in sorted(rows, key=lambda r: r["reward_id"]):
-        tags = [t.lower() for t in (r["eligibility_tags"] or [])]
-        text = " ".join([r["reward_name"] or "", r["category"] or "", r["description"] or ""]).lower()
-        items.append(F.struct(
-            F.lit(r["reward_id"]).alias("reward_id"), F.lit(r["reward_name"]).alias("reward_name"),
-            F.lit(r["category"]).alias("category"),
-            F.array(*[F.lit(t) for t in tags]).cast("array<string>").alias("tags"),
-            F.lit(int(r["business_priority"])).alias("priority"),
-            F.lit(float(r["expected_roi"])).alias("roi"), F.lit(text).alias("text")))
-    return F.array(*items)
+def catalog_row(catalog: DataFrame) -> DataFrame:
+    """The whole catalog as one row: ``rewards``, ordered by reward_id, with their lower-cased text."""
+    text = F.lower(F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in ("reward_name", "category", "description")]))
+    tags = F.coalesce(F.transform("eligibility_tags", F.lower), F.array().cast("array<string>"))
+    reward = F.struct("reward_id", "reward_name", "category", tags.alias("tags"),
+                      F.col("business_priority").alias("priority"), F.col("expected_roi").cast("double").alias("roi"),
+                      text.alias("text"))
+    return catalog.agg(F.sort_array(F.collect_list(reward)).alias("rewards"))
 
 
 def _has_any(text: Column, terms) -> Column:
@@ -171,12 +159,11 @@ def _score(c: Column, r: Column) -> Column:
 
 def with_candidates(features: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``candidates``: every catalog reward with its eligibility and score, per customer."""
-    cat = inline_catalog(catalog)
-    ctx = customer_context(features)
-    return ctx.withColumn("candidates", F.transform(cat, lambda r: F.struct(
+    ctx = customer_context(features).crossJoin(catalog_row(catalog))
+    return ctx.withColumn("candidates", F.transform("rewards", lambda r: F.struct(
         r["reward_id"].alias("reward_id"), r["reward_name"].alias("reward_name"),
         r["category"].alias("category"), _eligible(F.col("ctx"), r).alias("eligible"),
-        _score(F.col("ctx"), r).alias("score"))))
+        _score(F.col("ctx"), r).alias("score")))).drop("rewards")
 
 
 def eligibility(candidates: DataFrame) -> DataFrame:

@@ -3,20 +3,22 @@
 principal-component views used by the segment charts.
 
 Heavy work (scaling, every K-Means fit, labelling, profiling, distance statistics) runs on
-Spark over all customers. Only K-row tables (centroids, profiles, persona scores) and a
-bounded, hash-chosen sample for the Euclidean silhouette reach the driver.
+Spark over all customers, and so does the silhouette that chooses K. Only K-row tables (centroids,
+profiles, persona scores) reach the driver, and a bounded, hash-chosen sample where the Euclidean
+silhouette is asked for.
 """
 
 from __future__ import annotations
 
+import json
 import math
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.stats import exact_medians
@@ -29,6 +31,8 @@ RESTARTS = 20
 SEED = 42
 SILHOUETTE_WINDOW = 0.05
 SILHOUETTE_SAMPLE = 2000
+# A clustering with a smaller cluster than this share of the customers sets a few outliers apart.
+MIN_CLUSTER_SHARE = 0.01
 
 # Profile means reported per cluster and the seven used for interpretability.
 PROFILE_MEANS = {"avg_spend": "monetary", "avg_frequency": "frequency",
@@ -64,15 +68,31 @@ class Scaling:
 
 
 @dataclass
-class Clustering:
-    k: int
-    centers: np.ndarray            # scaled space, rows ordered by final cluster id
-    inertia: float
-    silhouette: float | None = None
-    silhouette_squared: float | None = None
-    interpretability: float | None = None
-    profiles: list = field(default_factory=list)
-    personas: dict = field(default_factory=dict)
+class SegmentModel:
+    """All that is needed to place customers in fitted segments, without fitting again."""
+
+    scaling: Scaling
+    centers: list[list[float]]     # scaled space, row i is cluster i
+    personas: dict[int, str]
+    min_distance: float
+    max_distance: float
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON document, replacing an earlier one."""
+        spark.createDataFrame([(json.dumps(asdict(self)),)], "model string").coalesce(1).write.mode("overwrite").text(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SegmentModel:
+        found = json.loads(spark.read.text(path).first()[0])
+        return cls(**{**found, "scaling": Scaling(**found["scaling"]),
+                      "personas": {int(k): v for k, v in found["personas"].items()}})
+
+    def place(self, features: DataFrame) -> DataFrame:
+        """``features`` with the nearest cluster's cluster_id and persona, and the distance to its centre."""
+        z = with_vector(standardize(features, self.scaling, keep=features.columns))
+        names = F.create_map(*[F.lit(x) for pair in self.personas.items() for x in pair])
+        return assign(z, self.centers).select(*features.columns, "cluster_id", "distance").withColumn(
+            "persona", names[F.col("cluster_id")])
 
 
 def fit_scaling(features: DataFrame, columns=SEGMENT_FEATURES) -> Scaling:
@@ -250,17 +270,21 @@ def interpretability(profiles: list[dict], personas: dict) -> float:
     return 0.7 * separation + 0.3 * (len(set(personas.values())) / k)
 
 
-def select_k(metrics: list[dict]) -> int:
-    """Candidates within 0.05 of the best silhouette; with several, the highest
-    interpretability, then silhouette, then lowest inertia; else the best silhouette."""
+def k_candidates(metrics: list[dict]) -> list[dict]:
+    """The evaluations within 0.05 of the best silhouette. Those whose smallest cluster holds under one
+    customer in a hundred are left out, unless all are so."""
     scored = [m for m in metrics if m.get("silhouette") is not None]
-    if not scored:
+    whole = [m for m in scored if min(m["sizes"]) >= MIN_CLUSTER_SHARE * sum(m["sizes"])] or scored
+    best = max((m["silhouette"] for m in whole), default=None)
+    return [m for m in whole if best - m["silhouette"] < SILHOUETTE_WINDOW]
+
+
+def select_k(metrics: list[dict]) -> int:
+    """The candidate with the highest interpretability, then silhouette, then lowest inertia."""
+    found = k_candidates(metrics)
+    if not found:
         return min(metrics, key=lambda m: m["inertia"])["k"]
-    best = max(m["silhouette"] for m in scored)
-    cands = [m for m in scored if best - m["silhouette"] < SILHOUETTE_WINDOW]
-    if len(cands) > 1:
-        return max(cands, key=lambda m: (m["interpretability"], m["silhouette"], -m["inertia"]))["k"]
-    return max(scored, key=lambda m: m["silhouette"])["k"]
+    return max(found, key=lambda m: (m["interpretability"], m["silhouette"], -m["inertia"]))["k"]
 
 
 def covariance(z: DataFrame, columns) -> tuple[np.ndarray, np.ndarray, int]:

@@ -30,20 +30,15 @@ def new_applicant_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def predict_new_customers(spark: SparkSession, base: str, output: str | None = None,
-                          restarts: int = sg.RESTARTS, save: bool = True) -> DataFrame:
+                          restarts: int = sg.RESTARTS, save: bool = True, model: str | None = None) -> DataFrame:
     """Whole new-customer job: nearest trained cluster, distance, similarity 0-100, confidence,
-    persona, top rewards and insight per applicant row; written under ``output`` when saving."""
+    persona, top rewards and insight per applicant row; written under ``output`` when saving.
+    ``model`` is the folder of a saved segment model; without one the session's segmentation is used."""
     output = output_folder(spark, output, save, "new-customer-predictions")
-    run = segmentation_run(spark, base, restarts)
-    chosen = run.chosen()
-    stats = chosen["labels"].agg(F.min("distance").alias("lo"), F.max("distance").alias("hi")).first()
-    feats = nc.applicant_features(read_raw(spark, base, APPLICANTS))
-    z = sg.standardize(feats, run.scaling, keep=feats.columns)
-    placed = sg.assign(sg.with_vector(z), chosen["centers"]).drop("features")
-    personas = spark.createDataFrame(list(chosen["personas"].items()), "cluster_id int, persona string")
-    sim = nc.similarity(F.col("distance"), stats["lo"] or 0.0, stats["hi"] or 1.0)
-    placed = (placed.join(F.broadcast(personas), "cluster_id", "left")
-              .withColumn("similarity", sim).withColumn("confidence", nc.confidence(F.col("similarity"))))
+    segments = sg.SegmentModel.load(spark, model) if model else segmentation_run(spark, base, restarts).model()
+    sim = nc.similarity(F.col("distance"), segments.min_distance, segments.max_distance)
+    placed = segments.place(nc.applicant_features(read_raw(spark, base, APPLICANTS))).withColumn(
+        "similarity", sim).withColumn("confidence", nc.confidence(F.col("similarity")))
     top = rw.top_rewards(rw.with_candidates(placed, read_raw(spark, base, CATALOG)))
     insight = rw.business_insight(F.col("ctx.persona"), F.col("ctx.cluster"), F.col("top_rewards"),
                                   F.col("ctx.churn"), F.col("monetary"))

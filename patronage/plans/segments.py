@@ -28,7 +28,9 @@ PREPROCESS_NUMERIC = ("recency", "frequency", "monetary", "average_order_value",
                       "category_diversity", "brand_diversity", "average_days_between_purchases")
 PREPROCESS_CATEGORICAL = ("Membership_Tier", "Gender", "Income_Level", "favorite_category")
 BOXPLOT_FEATURES = ("monetary", "frequency", "recency", "customer_engagement_score")
-ROWS_PER_PARTITION = 50_000
+ROWS_PER_PARTITION = 200_000
+# Feature columns that describe a cluster; they travel beside the vectors, so no join brings them back.
+PROFILE_COLUMNS = tuple(dict.fromkeys([*sg.PROFILE_MEANS.values(), *sg.PROFILE_MODES.values()]))
 
 
 class SegmentationRun:
@@ -40,12 +42,10 @@ class SegmentationRun:
         self.spark, self.base = spark, base
         self.features = ct.customer_features(spark, base)
         self.scaling = sg.fit_scaling(self.features)
-        self.z = sg.standardize(self.features, self.scaling)
-        vectors = sg.with_vector(self.z)
-        # Partitions sized to the data: every K-Means iteration is one job over them, so small
-        # tables should not pay per-task overhead on many tiny partitions.
-        rows = vectors.count()
-        parts = max(1, min(spark.sparkContext.defaultParallelism, rows // ROWS_PER_PARTITION))
+        vectors = sg.with_vector(sg.standardize(self.features, self.scaling, keep=("Customer_ID", *PROFILE_COLUMNS))).select(
+            "Customer_ID", *PROFILE_COLUMNS, "features")
+        # Every K-Means iteration is one job over these partitions: at least one for each core.
+        parts = max(spark.sparkContext.defaultParallelism, self.features.count() // ROWS_PER_PARTITION)
         self.vectors = vectors.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
         self.restarts, self.k_range, self.fixed_k = restarts, k_range, k
         self._evaluated: dict[int, dict] = {}
@@ -63,18 +63,16 @@ class SegmentationRun:
         self._fit([k])
         model = self._models[k]
         centers, _ = sg.renumbered(model.centers, self.scaling)
-        labelled_vec = sg.assign(self.vectors, centers)
-        labels = labelled_vec.select("Customer_ID", "cluster_id", "distance")
-        labelled = self.features.join(labels, "Customer_ID")
+        labelled = sg.assign(self.vectors, centers)
+        labels = labelled.select("Customer_ID", "cluster_id", "distance")
         profiles = [r.asDict() for r in sg.cluster_profiles(labelled).collect()]
         baseline = sg.population_baseline(labelled)
         personas = sg.assign_personas(profiles, baseline)
         result = {
             "k": k, "model": model, "centers": centers, "labels": labels, "labelled": labelled,
-            "labelled_vectors": labelled_vec, "profiles": profiles, "baseline": baseline,
+            "profiles": profiles, "baseline": baseline,
             "personas": personas, "inertia": float(model.cost),
-            "silhouette": sg.euclidean_silhouette_sample(labelled_vec),
-            "silhouette_squared": float(sg.squared_silhouette(labelled_vec)),
+            "silhouette": float(sg.squared_silhouette(labelled)) if len(profiles) > 1 else None,
             "interpretability": sg.interpretability(profiles, personas),
             "sizes": [p["size"] for p in profiles],
         }
@@ -93,6 +91,12 @@ class SegmentationRun:
             return self.evaluate(self.fixed_k)
         return self.evaluate(sg.select_k(self.metrics()))
 
+    def model(self) -> sg.SegmentModel:
+        """The chosen segments in a form that can be saved and placed customers with."""
+        c = self.chosen()
+        span = c["labels"].agg(F.min("distance").alias("lo"), F.max("distance").alias("hi")).first()
+        return sg.SegmentModel(self.scaling, c["centers"].tolist(), c["personas"], span["lo"], span["hi"])
+
     def segments(self) -> DataFrame:
         c = self.chosen()
         personas = self.spark.createDataFrame(list(c["personas"].items()), "cluster_id int, persona string")
@@ -108,7 +112,7 @@ def segmentation_run(spark: SparkSession, base: str, restarts: int = sg.RESTARTS
     """The segmentation of ``base`` for this session, fitted once and shared by every job that
     reads segments, so all of them see the same clusters."""
     key = (spark.sparkContext.applicationId, base, restarts, tuple(k_range), k,
-           ct._fingerprint(base, ["card_transactions", "loyalty_profiles"]))
+           ct._fingerprint(spark, base, ["card_transactions", "loyalty_profiles"]))
     if key not in _RUNS:
         _RUNS[key] = SegmentationRun(spark, base, restarts, k_range, k)
     return _RUNS[key]
@@ -147,11 +151,11 @@ def feature_preprocessing_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def kmeans_k_evaluation(spark: SparkSession, base: str, restarts: int = sg.RESTARTS) -> DataFrame:
-    """Inertia, Euclidean silhouette (sample), squared silhouette (all) and interpretability per K."""
+    """Inertia, silhouette (squared Euclidean, over all customers), interpretability and cluster sizes per K."""
     run = segmentation_run(spark, base, restarts)
-    rows = [(m["k"], m["inertia"], m["silhouette"], m["silhouette_squared"], m["interpretability"],
+    rows = [(m["k"], m["inertia"], m["silhouette"], m["interpretability"],
              [int(s) for s in m["sizes"]]) for m in run.metrics()]
-    return spark.createDataFrame(rows, "k int, inertia double, silhouette double, silhouette_squared double, "
+    return spark.createDataFrame(rows, "k int, inertia double, silhouette double, "
                                        "interpretability double, cluster_sizes array<bigint>")
 
 
@@ -159,11 +163,9 @@ def k_selection(spark: SparkSession, base: str, restarts: int = sg.RESTARTS) ->
     """The K evaluation with the candidate window and the selected K marked."""
     run = segmentation_run(spark, base, restarts)
     metrics = run.metrics()
-    chosen = sg.select_k(metrics)
-    best = max((m["silhouette"] for m in metrics if m["silhouette"] is not None), default=None)
-    rows = [(m["k"], m["inertia"], m["silhouette"], m["interpretability"],
-             best is not None and m["silhouette"] is not None and best - m["silhouette"] < sg.SILHOUETTE_WINDOW,
-             m["k"] == chosen) for m in metrics]
+    chosen, candidates = sg.select_k(metrics), [m["k"] for m in sg.k_candidates(metrics)]
+    rows = [(m["k"], m["inertia"], m["silhouette"], m["interpretability"], m["k"] in candidates, m["k"] == chosen)
+            for m in metrics]
     return spark.createDataFrame(rows, "k int, inertia double, silhouette double, interpretability double, "
                                        "candidate boolean, selected boolean")
 
@@ -177,19 +179,14 @@ def segment_customers(spark: SparkSession, base: str, output: str | None = None,
     segments = run.segments()
     if output:
         c = run.chosen()
-        centers = [(i, [float(v) for v in row]) for i, row in enumerate(c["centers"])]
-        write_table(spark.createDataFrame(centers, "cluster_id int, center array<double>"),
-                    os.path.join(output, "kmeans_centers"))
+        run.model().save(spark, os.path.join(output, "segment_model"))
         write_table(segments, os.path.join(output, "customer_segments"))
         write_table(cluster_profile_table(run), os.path.join(output, "cluster_profiles"))
         summary = {"k": c["k"], "inertia": c["inertia"], "silhouette": c["silhouette"],
                    "interpretability": c["interpretability"], "sizes": c["sizes"],
                    "personas": {str(k2): v for k2, v in c["personas"].items()},
                    "metrics": [{"k": m["k"], "inertia": m["inertia"], "silhouette": m["silhouette"],
-                                "interpretability": m["interpretability"]} for m in run._evaluated.values()],
-                   "scaling": {"means": run.scaling.means, "stds": run.scaling.stds,
-                               "medians": run.scaling.medians},
-                   "centers": c["centers"].tolist()}
+                                "interpretability": m["interpretability"]} for m in run._evaluated.values()]}
         spark.createDataFrame([(json.dumps(summary),)], "summary string").coalesce(1).write.mode(
             "overwrite").text(os.path.join(output, "cluster_summary"))
     return segments
@@ -246,9 +243,9 @@ def cluster_interpretability(spark: SparkSession, base: str, restarts: int = sg.
 
 
 def silhouette_score(spark: SparkSession, base: str, restarts: int = sg.RESTARTS) -> DataFrame:
-    """Euclidean silhouette (bounded sample) and squared-Euclidean silhouette (all customers)."""
+    """Euclidean silhouette (all pairs of a bounded sample) and squared-Euclidean silhouette (all customers)."""
     c = segmentation_run(spark, base, restarts).chosen()
-    return spark.createDataFrame([(c["k"], c["silhouette"], c["silhouette_squared"], sg.SILHOUETTE_SAMPLE)],
+    return spark.createDataFrame([(c["k"], sg.euclidean_silhouette_sample(c["labelled"]), c["silhouette"], sg.SILHOUETTE_SAMPLE)],
                                  "k int, silhouette double, silhouette_squared double, sample_cap int")
 
 
