@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from ..operators import aggregates as agg
 from ..operators import cleaning as cl
 from ..operators import features as fe
-from ..session import hadoop_path
+from ..session import hadoop_path, scratch_path
+from ..sources.sinks import read_version, write_table, write_version
 from ..sources.tables import BANK, PROFILES, TRANSACTIONS, read_raw, table_path
 
 # Materialized tables shared by the jobs of one session: (application, table, base, input
@@ -59,14 +60,26 @@ def clean_recommendation_bank(spark: SparkSession, base: str) -> DataFrame:
     return cl.clean_recommendation_bank(read_raw(spark, base, BANK))
 
 
-def current_profiles_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Latest profile version per customer (the current-profile table)."""
+def current_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """The latest profile version of each customer."""
     return cl.merge_current_profiles(None, clean_profiles(spark, base))
 
 
-def quarantine_bad_transactions(spark: SparkSession, base: str) -> DataFrame:
-    """Raw transactions failing the usability checks, with the first failed reason."""
-    return cl.split_quarantine(read_raw(spark, base, TRANSACTIONS))[1]
+def current_profiles_merge(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Upsert the profile versions into the current-profile table stored at ``table`` (a new one if not
+    given) and return it. Merging the same or older versions again changes nothing."""
+    table = table or scratch_path(spark, "current-profiles")
+    return write_version(cl.merge_current_profiles(read_version(spark, table), clean_profiles(spark, base)), table)
+
+
+def quarantine_bad_transactions(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Split the raw transactions into two tables under ``output`` (a new folder if not given):
+    ``usable_transactions``, unchanged, and ``quarantined_transactions`` with the first failed check,
+    which is returned."""
+    output = output or scratch_path(spark, "quarantine")
+    usable, bad = cl.split_quarantine(read_raw(spark, base, TRANSACTIONS))
+    write_table(usable, f"{output}/usable_transactions")
+    return spark.read.parquet(write_table(bad, f"{output}/quarantined_transactions"))
 
 
 def median_fill_values(spark: SparkSession, base: str) -> DataFrame:
@@ -111,7 +124,7 @@ def monthly_category_spend(spark: SparkSession, base: str) -> DataFrame:
 def customer_features(spark: SparkSession, base: str, as_of: dt.datetime = fe.DEFAULT_AS_OF) -> DataFrame:
     """Current profile + 43 features per customer."""
     def build():
-        profiles = current_profiles_merge(spark, base)
+        profiles = current_profiles(spark, base)
         return fe.customer_features(profiles, customer_transaction_aggregates(spark, base), as_of)
     return shared(spark, base, f"customer_features@{as_of.isoformat()}", [TRANSACTIONS, PROFILES], build)
 

@@ -97,7 +97,7 @@ def recommendation_export(spark: SparkSession, base: str, output: str | None = N
     names = F.array_join(F.col("top_3_rewards.reward_name"), ", ")
     message = F.regexp_replace(F.concat(
         F.coalesce("persona", F.lit("Unknown")), F.lit(" in cluster "), F.coalesce(F.col("cluster_id"), F.lit(-1)).cast("string"),
-        F.lit(": prioritize "), names, F.lit(". "), F.regexp_replace("customer_insight", r"\.+$", ""),
+        F.lit(": prioritize "), F.when(names == "", F.lit("the recommended rewards")).otherwise(names), F.lit(". "), F.regexp_replace("customer_insight", r"\.+$", ""),
         F.lit(" Expected impact: "), F.regexp_replace("expected_impact", r"\.+$", "")), r"\.+$", "")
     out = (board.join(F.broadcast(messages.withColumnRenamed("message", "action_message")), "action", "left")
            .withColumn("customer_message", F.concat(message, F.lit("."))))
@@ -124,3 +124,27 @@ def prediction_flat_view(spark: SparkSession, base: str) -> DataFrame:
     return pred.select("applicant_id", "Submitted_At", "cluster_id", "persona", "similarity", "confidence",
                        F.array_join("top_rewards", ", ").alias("top_3"),
                        F.try_element_at("scores", F.lit(1)).alias("top_score"))
+
+
+def applicant_fit_summary(spark: SparkSession, base: str, similarity_floor: float = 0.0) -> DataFrame:
+    """How well applicants of at least the given similarity fit their segments: per cluster, and over all
+    (predicted_cluster null)."""
+    kept = predict_new_customers(spark, base, save=False).where(F.coalesce("similarity", F.lit(0.0)) >= similarity_floor)
+    measures = [F.count(F.lit(1)).alias("applicants"), F.countDistinct("persona").alias("personas"),
+                F.avg("similarity").alias("mean_similarity"), F.max("similarity").alias("best_similarity"),
+                F.avg("distance").alias("mean_distance"), F.mode("confidence", True).alias("main_confidence")]
+    return kept.groupBy(F.col("cluster_id").alias("predicted_cluster")).agg(*measures).unionByName(
+        kept.agg(*measures).withColumn("predicted_cluster", F.lit(None).cast("int")))
+
+
+def campaign_audience(spark: SparkSession, base: str, personas=None, clusters=None, score_floor: float = 0.0,
+                      output: str | None = None) -> DataFrame:
+    """Customers of the chosen personas and clusters (all if not given) whose best reward scores at least
+    ``score_floor``, with their action and that reward; written as the campaign's audience."""
+    best = F.try_element_at("top_3_rewards", F.lit(1))
+    out = recommendation_export(spark, base, save=False).select(
+        "Customer_ID", "persona", "cluster_id", "action", best["reward_name"].alias("top_reward"), best["score"].alias("top_score"))
+    out = out.where(F.coalesce("top_score", F.lit(0.0)) >= score_floor)
+    for column, chosen in (("persona", personas), ("cluster_id", clusters)):
+        out = out if chosen is None else out.where(F.col(column).isin(*chosen))
+    return spark.read.parquet(write_table(out, output_folder(spark, output, True, "campaign-audience")))

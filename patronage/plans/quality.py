@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.validation import TableValidation, union_all
+from ..operators.validation import TableValidation, type_mismatches, union_all
 from ..sources.tables import BANK, INGEST_TABLES, PROFILES, TRANSACTIONS, read_raw
 
 
@@ -41,7 +41,14 @@ validation_table_summary = _over(INGEST_TABLES, "summary",
                                  ["table", "rows", "columns", "total_missing", "duplicate_rows",
                                   "issues", "is_clean"])
 
+
+def column_type_mismatches(spark: SparkSession, base: str) -> DataFrame:
+    """Raw columns stored in another type than expected, with the conversion that each needs."""
+    rows = [(name, *row) for name in INGEST_TABLES for row in type_mismatches(read_raw(spark, base, name).schema)]
+    return spark.createDataFrame(rows, "table string, column string, expected_kind string, actual_type string, fix string")
+
+
 __all__ = ["missing_values_check", "duplicate_rows_check", "empty_columns_check",
            "invalid_dates_check", "invalid_monetary_check", "duplicate_customer_ids_check",
            "invalid_categoricals_check", "validation_findings", "validation_fix_suggestions",
-           "validation_column_stats", "validation_table_summary", "BANK"]
+           "validation_column_stats", "validation_table_summary", "column_type_mismatches", "BANK"]

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from ..operators import reports as rp
 from ..operators import rewards as rw
+from ..session import scratch_path
+from ..sources.sinks import read_csv, write_table
 from ..sources.tables import CATALOG, read_raw
 from . import customer_tables as ct
 
@@ -122,7 +124,7 @@ def recommendation_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def next_best_action(spark: SparkSession, base: str) -> DataFrame:
     """Rule-based next action per customer from churn risk and health."""
-    profiles = ct.current_profiles_merge(spark, base)
+    profiles = ct.current_profiles(spark, base)
     return profiles.select("Customer_ID", rw.next_best_action(profiles).alias("action"))
 
 
@@ -140,3 +142,11 @@ def customer_action_board(spark: SparkSession, base: str) -> DataFrame:
     return (board.join(F.broadcast(messages), "action", "left")
             .select("Customer_ID", "Membership_Tier", "total_spend", "Churn_Risk", "Customer_Health",
                     "action", F.col("message").alias("action_message"), "top_rewards", "scores"))
+
+
+def exported_rewards_reload(spark: SparkSession, base: str, export: str | None = None) -> DataFrame:
+    """The reward names and scores of a recommendation export kept as CSV text (Customer_ID, top_rewards,
+    scores); without ``export`` the top rewards are exported first."""
+    export = export or write_table(top3_rewards(spark, base), scratch_path(spark, "rewards-export"), "csv")
+    return read_csv(spark, export).select("Customer_ID", rw.reward_names("top_rewards").alias("top_rewards"),
+                                          rw.reward_score_list("scores").alias("scores"))

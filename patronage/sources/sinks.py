@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import path_exists
+from ..session import hadoop_path, path_exists
 
 
 def _flatten_for_text(df: DataFrame) -> DataFrame:
@@ -26,7 +26,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     if fmt == "csv":
         writer.option("header", True).csv(path)
     elif fmt == "json":
-        writer.json(path)
+        # Nulls are written, so that a column without any value is still read back.
+        writer.option("ignoreNullFields", False).json(path)
     else:
         writer.parquet(path)
     return path
@@ -37,3 +38,34 @@ def read_csv(spark: SparkSession, path: str, default: DataFrame | None = None) -
     if default is not None and not path_exists(spark, path):
         return default
     return spark.read.option("header", True).csv(path)
+
+
+def _versions(spark: SparkSession, table: str) -> list[int]:
+    path, files = hadoop_path(spark, table)
+    found = [x.getPath() for x in files.listStatus(path)] if files.exists(path) else []
+    return sorted(int(x.getName()[1:]) for x in found if x.getName()[1:].isdigit() and path_exists(spark, f"{x}/_SUCCESS"))
+
+
+def read_version(spark: SparkSession, table: str) -> DataFrame | None:
+    """The latest complete version of a table kept by ``write_version``; None when there is none."""
+    done = _versions(spark, table)
+    return spark.read.parquet(f"{table}/v{done[-1]}") if done else None
+
+
+def write_version(df: DataFrame, table: str) -> DataFrame:
+    """Store ``df`` as the next version of a table and read it back. ``df`` may read the version before,
+    and a write that fails leaves that one in place."""
+    done = _versions(df.sparkSession, table)
+    return df.sparkSession.read.parquet(write_table(df, f"{table}/v{done[-1] + 1 if done else 1}"))
+
+
+def stored_tables(spark: SparkSession, folder: str) -> list[tuple[str, DataFrame]]:
+    """Name and rows of every Parquet or JSON table under ``folder``, at any depth. Saved models aren't tables."""
+    path, files = hadoop_path(spark, folder)
+    names = {x.getPath().getName(): x for x in files.listStatus(path)}
+    for end, read in ((".parquet", spark.read.parquet), (".json", spark.read.json)):
+        if any(x.startswith("part-") and x.endswith(end) for x in names):
+            return [(path.getName(), read(folder))]
+    if "metadata" in names:
+        return []
+    return [table for _, x in sorted(names.items()) if x.isDirectory() for table in stored_tables(spark, x.getPath().toString())]
