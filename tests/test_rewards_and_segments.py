@@ -74,13 +74,56 @@ def test_personas_exhaust_to_balanced_segment():
 
 
 def test_k_selection_rule():
-    metrics = [{"k": 2, "silhouette": 0.20, "interpretability": 0.7, "inertia": 10},
-               {"k": 3, "silhouette": 0.19, "interpretability": 0.8, "inertia": 9},
-               {"k": 4, "silhouette": 0.10, "interpretability": 0.9, "inertia": 8}]
+    metrics = [{"k": 2, "silhouette": 0.20, "interpretability": 0.7, "inertia": 10, "sizes": [50, 50]},
+               {"k": 3, "silhouette": 0.19, "interpretability": 0.8, "inertia": 9, "sizes": [50, 30, 20]},
+               {"k": 4, "silhouette": 0.10, "interpretability": 0.9, "inertia": 8, "sizes": [50, 20, 20, 10]}]
     assert sg.select_k(metrics) == 3
     assert sg.select_k(metrics[:1] + metrics[2:]) == 2
 
 
+def test_single_outliers_do_not_choose_k():
+    metrics = [{"k": 2, "silhouette": 0.9, "interpretability": 0.9, "inertia": 10, "sizes": [999, 1]},
+               {"k": 3, "silhouette": 0.2, "interpretability": 0.5, "inertia": 9, "sizes": [400, 300, 300]}]
+    assert sg.select_k(metrics) == 3 and sg.select_k(metrics[:1]) == 2
+
+
+def test_saved_segments_place_customers_alone_as_together(spark, tmp_path):
+    columns = sg.SEGMENT_FEATURES
+    model = sg.SegmentModel(sg.Scaling(dict.fromkeys(columns, 1.0), dict.fromkeys(columns, 2.0), dict.fromkeys(columns, 2.0)),
+                            [[-1.0] * 10, [3.0] * 10], {0: "Dormant Customer", 1: "Value Shopper"}, 0.0, 9.0)
+    model.save(spark, str(tmp_path / "model"))
+    loaded = sg.SegmentModel.load(spark, str(tmp_path / "model"))
+    assert loaded == model
+    rows = spark.createDataFrame([("low", *[0.0] * 10), ("high", *[8.0] * 10), ("gaps", *[None] * 10)],
+                                 "Customer_ID string, " + ", ".join(f"{c} double" for c in columns))
+    placed = {r.Customer_ID: (r.cluster_id, r.persona, r.distance) for r in loaded.place(rows).collect()}
+    assert placed["low"] == (0, "Dormant Customer", 0.0) and placed["high"] == (1, "Value Shopper", 0.0)
+    assert placed["gaps"][0] == 0
+    alone = loaded.place(rows.where("Customer_ID = 'gaps'")).first()
+    assert (alone.cluster_id, alone.persona, alone.distance) == placed["gaps"]
+
+
+def test_large_catalog_and_cluster_rules_by_persona(spark):
+    one = "Silver", 1.0, 0.0, 0.0, 50.0, 50.0, "Low", "shopping", 1.0
+    feats = spark.createDataFrame([("lux", *one, "Luxury Lifestyle"), ("value", *one, "Value Shopper")], FEATURE_SCHEMA + ", persona string")
+    catalog = spark.range(20_000).selectExpr(
+        "format_string('R%05d', id) AS reward_id", "format_string('Fuel %05d', id) AS reward_name", "'Fuel Cashback' AS category",
+        "'' AS description", "array('cashback') AS eligibility_tags", "5 AS business_priority", "1 AS cost_score", "0.1D AS expected_roi")
+    top = {r.Customer_ID: r.top_rewards for r in rw.top_rewards(rw.with_candidates(feats, catalog)).collect()}
+    # The value rule is for value personas only; equal scores go by name.
+    assert top == {"lux": [], "value": ["Fuel 00000", "Fuel 00001", "Fuel 00002"]}
+
+
+def test_reward_texts_in_every_form(spark):
+    # Made-up export cells.
+    cells = [(None, None, [], []), ("  ", "x", [], []), ("Two for One", "7", ["Two for One"], [7.0]),
+             ('{"reward_name": "", "name": "B"}', "[1, \"2\", null, 3.5]", ["B"], [1.0, 3.5]), ('{"other": 1}', "[]", [], []),
+             ('["A", {"reward": "C"}, null, " ", "A"]', "{}", ["A", "C", "A"], []), ("12", "[1e2]", ["12"], [100.0])]
+    rows = spark.createDataFrame([(i, a, b) for i, (a, b, _, _) in enumerate(cells)], "i int, names string, scores string")
+    found = rows.select("i", rw.reward_names("names").alias("n"), rw.reward_score_list("scores").alias("s")).orderBy("i").collect()
+    assert [(r.n, r.s) for r in found] == [(n, s) for _, _, n, s in cells]
+
+
 def test_stratified_split_exact_and_guarded(spark):
     rows = [(f"id{i}", "a") for i in range(50)] + [(f"j{i}", "b") for i in range(11)] + [("solo", "c")]
     df = spark.createDataFrame(rows, "Customer_ID string, t string")
