@@ -44,8 +44,9 @@ ALL_COLUMNS = (RFM_COLUMNS + REWARD_COLUMNS + ENGAGEMENT_COLUMNS + CHANNEL_COLUM
                + FAVORITE_COLUMNS + DIVERSITY_COLUMNS + INTERVAL_COLUMNS + SEASONALITY_COLUMNS)
 
 
-def _keyed_facts(clean: DataFrame) -> DataFrame:
-    """Stage 1: one partially aggregated row per (customer, fact kind, fact key)."""
+def _keyed_facts(clean: DataFrame, *batch: str) -> DataFrame:
+    """Stage 1: one partially aggregated row per (customer, fact kind, fact key), for each value of the
+    ``batch`` columns."""
     ts = F.col("Transaction_Date")
     keys = F.array(
         F.struct(F.lit("all").alias("k"), F.lit(None).cast("string").alias("v")),
@@ -63,7 +64,7 @@ def _keyed_facts(clean: DataFrame) -> DataFrame:
         return (f["k"] == "all") | (valid_id & f["v"].isNotNull())
 
     rows = clean.select(
-        "Customer_ID", ts.alias("ts"), F.col("Purchase_Amount").alias("amt"),
+        *batch, "Customer_ID", ts.alias("ts"), F.col("Purchase_Amount").alias("amt"),
         "Reward_Points_Earned", "Reward_Points_Redeemed", "Reward_Points_Available", "Coupon_Used",
         "Website_Visits", "Session_Duration_Min", "Wishlist_Added", "Cart_Abandoned",
         "Email_Clicked", "Push_Notification_Clicked", "App_Opened", "Store_Channel",
@@ -73,7 +74,7 @@ def _keyed_facts(clean: DataFrame) -> DataFrame:
     def whole(c):
         return F.when(is_all, c)
 
-    return rows.groupBy("Customer_ID", F.col("f.k").alias("k"), F.col("f.v").alias("v")).agg(
+    return rows.groupBy(*batch, "Customer_ID", F.col("f.k").alias("k"), F.col("f.v").alias("v")).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("ts").alias("ts_min"),
         F.max("ts").alias("ts_max"),
@@ -116,9 +117,9 @@ MERGE_SUMS = ("n", "n_ts", "amt_sum", "amt_sum_all", "amt_cnt", "rw_earned", "rw
               "sess_sum", "sess_cnt", "wish", "cart", "email", "push", "app", "online", "offline", "weekend")
 
 
-def keyed_facts(clean: DataFrame) -> DataFrame:
+def keyed_facts(clean: DataFrame, *batch: str) -> DataFrame:
     """Mergeable per-(customer, kind, key) facts: counts, sums, minima and maxima only."""
-    return _keyed_facts(clean)
+    return _keyed_facts(clean, *batch)
 
 
 def merge_facts(facts: DataFrame) -> DataFrame:

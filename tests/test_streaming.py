@@ -114,3 +114,20 @@ def test_watermark_matches_brute_force_with_bulk_arrivals(spark):
         earlier = [e for _, a, e, _, _ in rows if a < arrival] + [carried]
         assert got[tid] == max(earlier), tid
     assert len(got) == len(rows)
+
+
+def test_days_merged_together_equal_a_full_recompute(spark, tmp_path, data_dir):
+    from patronage.operators import aggregates as agg
+    from patronage.operators import cleaning as cl
+    from patronage.sources.tables import TRANSACTIONS, read_raw
+    from patronage.streaming.incremental import AggregateStore, merge_by_ingest_day
+    from pyspark.sql import functions as F
+    raw = read_raw(spark, f"{data_dir}/sf0.001", TRANSACTIONS)
+    root = str(tmp_path / "store")
+    early = raw.where(F.col("Ingested_At") < F.lit("2026-03-01 00:00:00").cast("timestamp_ntz"))
+    merge_by_ingest_day(spark, early, root, compact_every=10)
+    found = merge_by_ingest_day(spark, raw, root, compact_every=0)
+    assert AggregateStore(spark, root).merge_days(raw) == 0
+    columns = ["Customer_ID", "tx_recency", "tx_frequency", "favorite_brand", "average_days_between_purchases", "tx_weekend_cnt"]
+    expected = agg.transaction_aggregates(cl.clean_transactions(raw, fill=False))
+    assert sorted(map(tuple, found.select(columns).collect())) == sorted(map(tuple, expected.select(columns).collect()))
