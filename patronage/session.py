@@ -87,16 +87,6 @@ def output_folder(spark: SparkSession, output: str | None, save: bool, name: str
     return output or scratch_path(spark, name)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the session can run at once (for
-    example one file with a single row group), so per-row work before the first shuffle runs
-    in parallel. Inputs that are already split finely are returned unchanged."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def hadoop_path(spark: SparkSession, path: str):
     """The path and its file system, which may be any that Spark reads."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
