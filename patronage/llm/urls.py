@@ -1,12 +1,15 @@
 """Judging URLs: a curated list of hosts and paths, and rules mined from what the list decides.
 
 The list judges the URLs it knows. From those, Spark's FP-growth mines which combinations of tokens in
-host and path go with a block; rules of enough support and confidence then judge all other URLs. They
-are matched by an inverted index from tokens to rules, once for each set of tokens.
+host and path go with a block; rules of enough support and confidence then judge all other URLs, unless
+they only restate which URLs the list covers. They are matched by an inverted index from tokens to rules,
+once for each set of tokens.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,14 +52,39 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(F.when(host == "", F.array().cast("array<string>")).otherwise(domains), words))
 
 
-def mine_rules(judged: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Rules (tokens, confidence, support) that lead to a block, from URLs (tokens, verdict).
+def tells_more(listed, tokens: Column) -> Column:
+    """Whether the tokens of a rule tell more than which URLs the list covers.
+
+    Under a host that the list never allows, all judged URLs are blocks, whatever they hold; and the words
+    of the list's own paths choose the URLs that it judges. Such tokens count only where they make up a
+    whole block rule of the list."""
+    words = lambda start: [f"path={x}" for x in re.split(r"[\W_]+", start.lower()) if x and not x.isdigit()]
+    allowed = [own for own, _, verdict in listed if verdict == "allow"]
+    above = {f"host={own.split('.', n)[n]}" for own in allowed for n in range(own.count(".") + 1)}
+    own_words = {x for _, start, _ in listed for x in words(start)}
+
+    def covers(token: Column) -> Column:
+        allowable = token.isin(*above)
+        for own in allowed:
+            allowable = allowable | token.endswith(f".{own}")
+        return F.when(token.startswith("host="), ~allowable).otherwise(token.isin(*own_words) | F.lit(not allowed))
+
+    more = ~F.exists(tokens, covers)
+    for own, start, verdict in listed:
+        if verdict == "block":
+            whole = F.array(*map(F.lit, [f"host={own}", *words(start)]))
+            more = more | (F.size(F.array_except(whole, tokens)) == 0)
+    return more
+
+
+def mine_rules(judged: DataFrame, listed, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Rules (tokens, confidence, support) that lead to a block, from URLs (tokens, verdict) judged by ``listed``.
 
-    A rule is left out if one with fewer of its tokens is as sure."""
+    A rule is left out if it only restates what the list covers, or if one with fewer of its tokens is as sure."""
     baskets = judged.select(F.when(F.col("verdict") == "block", F.array_append("tokens", BLOCKED)).otherwise(
         F.col("tokens")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.filter(F.array_contains("consequent", BLOCKED)).select(
+    rules = model.associationRules.filter(F.array_contains("consequent", BLOCKED) & tells_more(listed, F.col("antecedent"))).select(
         F.array_sort("antecedent").alias("tokens"), "confidence", "support")
     wider = rules.select(F.explode("tokens").alias("token"), F.col("tokens").alias("wide"), F.col("confidence").alias("sure"))
     within = rules.withColumn("token", F.explode("tokens")).join(wider, "token").filter(
@@ -80,7 +108,7 @@ def judge_urls(pages: DataFrame, rules=LISTED) -> DataFrame:
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     urls = urls.withColumn("listed", listed_rule(rules, F.col("host"), F.col("path"))).withColumn(
         "tokens", url_tokens(F.col("host"), F.col("path")))
-    mined = mine_rules(urls.filter("listed is not null").select("tokens", "listed.verdict"))
+    mined = mine_rules(urls.filter("listed is not null").select("tokens", "listed.verdict"), rules)
     known = mined.agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("known"))
     # The tokens of all rules are few: each is in a hundredth of the judged URLs at least.
     urls = urls.crossJoin(F.broadcast(known)).withColumn("tokens", F.array_sort(F.array_intersect("tokens", "known")))

@@ -31,6 +31,15 @@ def test_listed_and_mined_rules(spark):
     assert urls.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
 
 
+def test_covered_hosts_and_languages_are_not_blocked_wholesale(spark):
+    listed = ["http://plain.net/fr/1", "http://m.example.com/en/2", "http://shop.com/casino"] * 20 + ["http://x.net/es/casino"] * 400
+    other = {"http://plain.net/en/1": "allow", "http://new.net/de/1": "allow", "http://b.org/en/1": "allow", "http://b.org/fr/1": "allow",
+             "http://b.org/en/casino": "block", "http://new.net/x/es/1": "block"}
+    found = {x.page_id: x.verdict for x in urls.judge_urls(
+        spark.createDataFrame(list(enumerate([*other, *listed])), "page_id long, url string")).collect()}
+    assert [found[i] for i in range(len(other))] == list(other.values())
+
+
 def test_replica_audit_finds_exactly_the_damage(spark):
     pages = spark.createDataFrame([(i, f"http://a/{i}\r\n", f"text {i} " * (i * 37 % 900)) for i in range(400)] + [(None, None, None)],
                                   "page_id long, url string, html string")
