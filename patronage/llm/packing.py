@@ -55,11 +55,14 @@ class WordEncoder:
         self.first, self.size, self.ids, self.used = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, "<u4"), 0
 
     def learn(self, keys: list[int], words: list[str]) -> None:
-        """Remember the ids of ``words``. Those of letters alone are tokenised as one text."""
+        """Remember the ids of ``words``. Those of letters alone are tokenised as one text, if each stays one word."""
         plain = np.array([word.isalpha() for word in words])
         whole = [word for word, one in zip(words, plain, strict=True) if one]
         ids = np.array(self.tokenizer.encode(" ".join(whole), add_special_tokens=False).ids, "<u4")
         ends = np.flatnonzero(self.closes_word[ids]) + 1
+        if len(ends) != len(whole):
+            # Some letters turn into a letter and a mark, which part the word; so each word is tokenised on its own.
+            plain[:], ids, ends = False, ids[:0], ends[:0]
         sizes = np.zeros(len(words), np.int64)
         sizes[plain] = np.diff(ends, prepend=0)
         others = self.tokenizer.encode_batch_fast(

@@ -148,6 +148,11 @@ def test_packing(docs):
     assert found == rows
 
 
+def test_packing_of_letters_that_part_a_word(spark):
+    texts = ["plain words before", "from \u0130stanbul to \u0130zmir", "\u0958lam and \ufb2a", "plain words after"]
+    test_packing(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+
+
 def test_counts_of_words_and_lines(docs, spark):
     field = linelabels.fit_line_field(docs, spark.createDataFrame([], "doc_id long, quality int"))
     expected = Counter()
