@@ -10,6 +10,10 @@ are bounded by the strings' length and not by the documents', and pass over the
 A stretch also holds the 32 bytes that begin or end with its anchor. Where those are in one document
 alone the stretch is left out beforehand, by a bitmap of fixed size. It lets some through that do not
 repeat, never the other way, so the outcome is exact.
+
+Where a passage of very many documents begins or ends, each document's own bytes make its string
+another one. Anchors of too many different strings for a task are therefore split: there every stretch
+is looked up by its own hash.
 """
 
 from __future__ import annotations
@@ -32,7 +36,7 @@ LEAD = LENGTH - ANCHOR + 1
 COLUMNS = LEAD - 1 + LENGTH
 #: The bitmap of repeated surroundings has so many bits at any size of the input: 32 MB.
 BITS = 1 << 28
-#: A task compares about so many strings at once; those of one anchor stay together.
+#: A task compares about so many strings at once; anchors of more are split by stretch.
 STRINGS = 100_000
 #: Whole copies of earlier texts need no search. A list of up to so many goes to every task; more are
 #: searched like all other texts, with the same outcome.
@@ -219,17 +223,30 @@ def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _combined(held).to_batches()
 
 
+def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Combined rows of a partition in order of anchor, about ``STRINGS`` at a time, each anchor in one table."""
+    held: list[pa.Table] = []
+    size, limit = 0, STRINGS
+    for batch in batches:
+        held.append(pa.Table.from_batches([batch]))
+        size += batch.num_rows
+        if size >= limit:
+            rows = _combined(held).combine_chunks().sort_by("anchor")
+            # More rows of the last anchor may follow.
+            whole = int(np.searchsorted(rows["anchor"].to_numpy(), rows["anchor"][-1].as_py()))
+            if whole:
+                yield rows.slice(0, whole)
+            held = [rows.slice(whole)]
+            size = held[0].num_rows
+            limit = max(STRINGS, 2 * size)
+    if size:
+        yield _combined(held).combine_chunks().sort_by("anchor")
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The least sources of all stretches of a partition's strings, in runs (string, first, last, source),
-    where some document has the string that is not the source."""
-    if not (parts := [pa.Table.from_batches([x]) for x in batches if x.num_rows]):
-        return
-    rows = _combined(parts).combine_chunks().sort_by("anchor")
-    anchors = rows["anchor"].to_numpy()
-    start = 0
-    while start < len(anchors):
-        stop = int(np.searchsorted(anchors, anchors[min(start + STRINGS, len(anchors)) - 1], "right"))
-        own, start = rows.slice(start, stop - start), stop
+    """The least sources of all stretches of a partition's strings, which come in order of anchor, in runs
+    (string, first, last, source), where some document has the string that is not the source."""
+    for own in _whole_anchors(batches):
         lead, last = own["lead"].to_numpy(), own["last"].to_numpy()
         found = earliest_sources(own["anchor"].to_numpy(), lead, own["string"].to_pylist(), own["source"].to_numpy())
         begins = np.column_stack([np.ones(len(found), bool), found[:, 1:] != found[:, :-1]])
@@ -244,8 +261,8 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "last": (end[real] - 1 - shift).astype(np.int32), "source": source[real]})
 
 
-def _keys() -> tuple[Column, Column]:
-    return F.xxhash64("string").alias("key"), F.xxhash64(F.lit(1), "string").alias("key2")
+def _keys(value: str | Column = "string") -> tuple[Column, Column]:
+    return F.xxhash64(value).alias("key"), F.xxhash64(F.lit(1), value).alias("key2")
 
 
 def whole_copies(docs: DataFrame) -> DataFrame:
@@ -269,14 +286,37 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         "doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
+def _crowded_anchors(found: DataFrame) -> DataFrame:
+    """Anchors of more than about ``STRINGS`` different strings, counted on a share of them by hash. The
+    count only chooses how an anchor's strings are compared; the outcome is the same."""
+    share = max(1, STRINGS // 1000)
+    return found.select("anchor", F.xxhash64("string").alias("key")).filter(F.pmod("key", F.lit(share)) == 0).distinct().groupBy(
+        "anchor").count().filter(F.col("count") > STRINGS // share).select("anchor")
+
+
+def _hit_by_hash(found: DataFrame) -> DataFrame:
+    """Like ``_hit_stretches``, by a hash of every single stretch, however many strings an anchor has."""
+    shift = F.explode(F.sequence(F.lit(0), F.octet_length("string") - LENGTH)).alias("shift")
+    stretches = found.select("doc_id", "version", "at", "string", shift).select(
+        *_keys(F.expr(f"substring(string, shift + 1, {LENGTH})")), "doc_id", "version", (F.col("at") + F.col("shift")).alias("start"))
+    sources = stretches.groupBy("key", "key2").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).filter(
+        "source < last")
+    return stretches.join(sources, ["key", "key2"]).filter("source < doc_id").select(
+        "doc_id", "version", "start", (F.col("start") + LENGTH).alias("end"))
+
+
 def _hit_stretches(found: DataFrame) -> DataFrame:
     """Where documents have stretches of smaller ones (doc_id, version, start, end), given all strings."""
     strings = "anchor long, lead int, string binary, source long, last long"
-    sources = found.select("anchor", "lead", "string", F.col("doc_id").alias("source"), F.col("doc_id").alias("last")).mapInArrow(
-        _combine, strings).repartition("anchor").mapInArrow(_compared, "string binary, first int, last int, source long")
+    crowded = F.broadcast(stored(_crowded_anchors(found), "crowded-anchors"))
+    sources = found.join(crowded, "anchor", "left_anti").select(
+        "anchor", "lead", "string", F.col("doc_id").alias("source"), F.col("doc_id").alias("last")).mapInArrow(
+        _combine, strings).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        _compared, "string binary, first int, last int, source long")
     return found.select(*_keys(), "doc_id", "version", "at").join(
         sources.select(*_keys(), "first", "last", "source"), ["key", "key2"]).filter("source < doc_id").select(
-        "doc_id", "version", (F.col("at") + F.col("first")).alias("start"), (F.col("at") + F.col("last") + LENGTH).alias("end"))
+        "doc_id", "version", (F.col("at") + F.col("first")).alias("start"),
+        (F.col("at") + F.col("last") + LENGTH).alias("end")).unionByName(_hit_by_hash(found.join(crowded, "anchor", "left_semi")))
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -4,6 +4,7 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 
@@ -234,3 +235,31 @@ def test_repeats_with_periodic_texts_and_edges(spark):
     texts = ["ab" * 100, "x" * 49, "x" * 50, "x" * 200, "ab" * 30 + "c", whole, whole[40:120] + "#" + whole[300:349],
              "é" * 40 + whole[200:250], whole, whole[:49] + "-" + whole[49:99], "a" + "b" * 60]
     test_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+
+
+def test_repeats_of_a_passage_in_very_many_documents(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "STRINGS", 20)
+    compared = repeats._compared
+
+    def bounded(batches):
+        batches = list(batches)
+        sizes = Counter(anchor for batch in batches for anchor in batch["anchor"].to_pylist())
+        assert max(sizes.values(), default=0) <= 20, "too many strings of one anchor in a task"
+        return compared(iter(batches))
+
+    monkeypatch.setattr(repeats, "_compared", bounded)
+    random = np.random.default_rng(5)
+    own = lambda n: "".join(map(chr, random.integers(97, 123, n)))
+    passage = own(300)
+    texts = [own(80) + passage + own(80) for _ in range(60)] + [own(60) + passage[40:] for _ in range(5)]
+    test_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1))
+
+
+def test_strings_of_one_anchor_are_compared_together(monkeypatch):
+    monkeypatch.setattr(repeats, "STRINGS", 10)
+    anchors = np.repeat(np.arange(30), np.arange(30) % 17 + 1)
+    rows = pa.table({"anchor": anchors, "lead": np.zeros(len(anchors), np.int32), "string": [b"%d" % i for i in range(len(anchors))],
+                     "source": anchors, "last": anchors})
+    found = [x["anchor"].to_pylist() for x in repeats._whole_anchors(iter(rows.to_batches(max_chunksize=4)))]
+    assert sum(found, []) == anchors.tolist() and len(found) > 5
+    assert sum(len(set(x)) for x in found) == 30
