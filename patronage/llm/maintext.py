@@ -2,7 +2,9 @@
 
 Words score by the elements around them and tags cost a little; one linear scan finds the contiguous
 stretch of the page with the highest sum. The weights come from pages that mark their main text
-themselves: an element whose words are always outside it counts against the words inside it.
+themselves: an element whose words are always outside it counts against the words inside it. Within the
+element that holds the article such words count nothing, so a box between two paragraphs parts neither
+from the other.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ TRAINING_PAGES = 10_000
 TAG_COST = 0.05
 #: Words that a guess about an element is worth against what the training pages show.
 GUESS_WORDS = 20
+#: The article's element holds this share of the best stretch's words at least.
+ARTICLE_SHARE = 0.9
 
 #: Elements that mark a page's main text.
 MAIN = {"article", "main"}
@@ -47,17 +51,18 @@ _TOKENS = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-def tokens(page: str) -> Iterator[tuple[str, str, frozenset[str]]]:
-    """The page as (kind, value, around): kind is "text", or "tag" with the element's name.
+def tokens(page: str) -> Iterator[tuple[str, str, frozenset[str], int]]:
+    """The page as (kind, value, around, depth): kind is "text", or "tag" with the element's name.
 
     ``around`` names the elements about a text: each as it is, and with each word of its class and id.
+    ``depth`` is how many elements are open, after the tag if it is one.
     """
     open_elements: list[tuple[str, frozenset[str]]] = []
     around: frozenset[str] = frozenset()
     at = 0
     for match in _TOKENS.finditer(page):
         if match.start() > at:
-            yield "text", page[at:match.start()], around
+            yield "text", page[at:match.start()], around, len(open_elements)
         at = match.end()
         closing, name, attributes = match[2], (match[3] or "").lower(), match[4]
         if not name:
@@ -71,9 +76,9 @@ def tokens(page: str) -> Iterator[tuple[str, str, frozenset[str]]]:
                 depth = len(own) - 1 - own[::-1].index(name)
                 around = open_elements[depth][1]
                 del open_elements[depth:]
-        yield "tag", name, around
+        yield "tag", name, around, len(open_elements)
     if at < len(page):
-        yield "text", page[at:], around
+        yield "text", page[at:], around, len(open_elements)
 
 
 def _guess(element: str) -> float:
@@ -81,6 +86,45 @@ def _guess(element: str) -> float:
     return 0.0 if name in ASIDE or word in ASIDE_NAMES else 1.0
 
 
+def _best_stretch(scores: list[float]) -> tuple[int, int]:
+    """Start and end of the contiguous stretch with the highest sum."""
+    best = total = 0.0
+    first = start = end = 0
+    for i, score in enumerate(scores):
+        if total <= 0:
+            total, first = 0.0, i
+        total += score
+        if total > best:
+            best, start, end = total, first, i + 1
+    return start, end
+
+
+def _article(found: list[tuple[str, str, frozenset[str], int]], scores: list[float], start: int, end: int) -> tuple[int, int]:
+    """Start and end of the element that holds the article, given the best stretch: the marked one about
+    it, or else the innermost one with most of its words. Empty if only the page as a whole holds it."""
+    words = [max(0.0, x) for x in scores[start:end]]
+    total, seen, middle = sum(words), 0.0, start
+    # Whatever holds most of the words holds the middle one.
+    while seen + words[middle - start] < total / 2:
+        seen += words[middle - start]
+        middle += 1
+    first, last, inside = middle, middle + 1, words[middle - start]
+    article = (0, 0)
+    for depth in range(found[middle][3], 0, -1):
+        while first and found[first - 1][3] >= depth:
+            first -= 1
+            inside += words[first - start] if start <= first < end else 0
+        while last < len(found) and found[last][3] >= depth:
+            inside += words[last - start] if start <= last < end else 0
+            last += 1
+        name = found[first][1]
+        if inside >= ARTICLE_SHARE * total and name in MAIN:
+            return first, last
+        if inside >= ARTICLE_SHARE * total and article == (0, 0) and name not in ("html", "body"):
+            article = first, last
+    return article
+
+
 class PageWeights:
     """How much a word counts inside an element: 1 in the main text, -1 outside of it."""
 
@@ -98,18 +142,20 @@ class PageWeights:
 
     def main_text(self, page: str) -> str:
         """The blocks of the best stretch, parted by empty lines."""
-        best = total = 0.0
-        first = start = end = 0
         found = list(tokens(page))
-        weights = [self.of(around) if kind == "text" else 0 for kind, _, around in found]
-        for i, (kind, value, _) in enumerate(found):
-            if total <= 0:
-                total, first = 0.0, i
-            total += weights[i] * len(value.split()) if kind == "text" else -TAG_COST
-            if total > best:
-                best, start, end = total, first, i + 1
+        weights = [self.of(around) if kind == "text" else 0 for kind, _, around, _ in found]
+        scores = [weight * len(value.split()) if kind == "text" else -TAG_COST
+                  for (kind, value, _, _), weight in zip(found, weights, strict=True)]
+        start, end = _best_stretch(scores)
+        if start < end:
+            first, last = _article(found, scores, start, end)
+            boxes = [i for i in range(first, last) if weights[i] < 0 and scores[i]]
+            for i in boxes:
+                scores[i] = 0.0
+            if boxes:
+                start, end = _best_stretch(scores)
         blocks = [[]]
-        for (kind, value, _), weight in zip(found[start:end], weights[start:end], strict=True):
+        for (kind, value, _, _), weight in zip(found[start:end], weights[start:end], strict=True):
             if kind == "text":
                 blocks[-1] += [value] if weight > 0 else []
             elif value == "br":
@@ -127,7 +173,7 @@ def fit_page_weights(pages: DataFrame, training_pages: int = TRAINING_PAGES) ->
         inside, total = Counter(), Counter()
         for batch in batches:
             for page in batch["html"].to_pylist():
-                for kind, value, around in tokens(page):
+                for kind, value, around, _ in tokens(page):
                     if kind == "text" and (n := len(value.split())):
                         total.update(dict.fromkeys(around, n))
                         if around & MAIN:

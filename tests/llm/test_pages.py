@@ -17,6 +17,21 @@ def test_main_text(spark):
     assert found == {1: "Head & tail\n\nOne two three\n\nfour five", 2: "", 3: "", 4: "", 5: "Short."}
 
 
+def test_boxes_inside_an_article_do_not_cut_it():
+    text = lambda word, n: " ".join([word] * n)
+    weights = maintext.PageWeights({}, {})
+    box = f"<div class='newsletter'><p>{text('box', 40)}</p></div>"
+    parts = [text("first", 30), text("middle", 300), text("last", 20)]
+    menu, end = f"<nav>{text('menu', 40)}</nav>", f"<footer>{text('end', 40)}</footer><div>stray words</div>"
+    paragraphs, sections = (box.join(f"{a}{x}{b}" for x in parts) for a, b in (("<p>", "</p>"), ("<section><p>", "</p></section>")))
+    for article in (f"<article>{paragraphs}</article>", f"<article>{sections}</article>", f"<div class=page><main><div>{paragraphs}</div></main></div>",
+                    f"<div id=content>{paragraphs}</div>", f"<div class=page><div>{paragraphs}</div></div>"):
+        page = f"<html><body><div>stray words</div>{menu}{article}{end}</body></html>"
+        assert weights.main_text(page).split("\n\n") == parts
+    # A box beside the article still parts it from other text.
+    assert weights.main_text(f"<body><div><p>{text('other', 30)}</p></div>{box}<article>{parts[1]}</article>") == parts[1]
+
+
 def test_listed_and_mined_rules(spark):
     known = {"https://x.com/a": ("com/", "allow"), "http://WWW.Example.com/en/1?q": ("www.example.com/en/", "allow"),
              "http://m.example.com/en/": ("example.com/en/", "block"), "http://example.com/english": ("com/", "allow"),
