@@ -1,7 +1,7 @@
 """A quality classifier: random-indexing word vectors, pooled, and a small calibrated network.
 
 Every word has a fixed sparse random vector. A word's meaning is the sum of the vectors around it in
-the training texts, and a document is the mean of its words. Each word counts twice: as it is written
+all texts, labelled or not, and a document is the mean of its words. Each word counts twice: as it is written
 and by its shape (kinds of its first two characters, its last one, and whether it repeats the word before),
 so that words never seen before still tell something. A network of two layers scores the mean; a temperature fitted on rows kept back
 from training turns its output into a probability.
@@ -31,6 +31,8 @@ HIDDEN = 32
 _KIND = np.array([0 if b in b" \t\n\v\f\r" else 2 if 48 <= b < 58 else 3 if 97 <= b < 123 else 4 if 65 <= b < 91
                   else 5 if b >= 128 else 1 for b in range(256)], np.int32)
 TERMS = WORDS + 2 * 36 * 256
+#: The table of word vectors is summed up in so many slices.
+SLICES = 64
 
 
 def terms(texts: Buffer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,6 +71,34 @@ def pooled(texts: Buffer, vectors: np.ndarray) -> np.ndarray:
     return out
 
 
+def word_vectors(docs: DataFrame) -> np.ndarray:
+    """The vector of every term, of length 1, from its contexts in all of ``docs`` (text)."""
+    random = np.random.default_rng(11).choice(np.array([-1, 0, 1], np.float32), (TERMS, WIDTH), p=[0.1, 0.8, 0.1])
+
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Sums of whole numbers, so their order does not matter.
+        total = np.zeros((TERMS, WIDTH), np.float64)
+        for batch in batches:
+            for _, texts in buffers(batch):
+                total += context_sums(texts, random)
+        yield pa.record_batch({"slice": np.arange(SLICES, dtype=np.int32), "sums": pa.array(
+            [x.tobytes() for x in np.split(total.astype(np.int64), SLICES)], pa.binary())})
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for own, sums in zip(batch["slice"].to_pylist(), batch["sums"], strict=True):
+                totals[own] = totals.get(own, 0) + np.frombuffer(sums.as_buffer(), np.int64)
+        yield pa.record_batch({"slice": pa.array(list(totals), pa.int32()), "sums": pa.array([x.tobytes() for x in totals.values()], pa.binary())})
+
+    vectors = np.zeros((SLICES, TERMS // SLICES, WIDTH))
+    for row in docs.select("text").mapInArrow(contexts, "slice int, sums binary").repartition("slice").mapInArrow(
+            added, "slice int, sums binary").collect():
+        vectors[row.slice] = np.frombuffer(row.sums, np.int64).reshape(-1, WIDTH)
+    vectors = vectors.reshape(TERMS, WIDTH)
+    return (vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-6)).astype(np.float32)
+
+
 @dataclass
 class QualityModel:
     vectors: np.ndarray
@@ -112,24 +142,12 @@ def _temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> QualityModel:
     """Train on ``docs`` (doc_id, text) with ``labels`` (doc_id, quality: 1 good, 0 bad; others are
-    left out). Of more than ``documents`` labelled rows, those of lowest hash are taken. Without labels
-    of both kinds every text gets the share of good ones, or one half."""
+    left out). Of more than ``documents`` labelled rows, those of lowest hash are taken; the word vectors
+    come from all of ``docs``. Without labels of both kinds every text gets the share of good ones, or one half."""
     chosen = labels.filter(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "quality").orderBy(
         F.xxhash64("doc_id"), "doc_id").limit(documents)
     sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "quality-sample").coalesce(8)
-    random = np.random.default_rng(11).choice(np.array([-1, 0, 1], np.float32), (TERMS, WIDTH), p=[0.1, 0.8, 0.1])
-
-    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((TERMS, WIDTH), np.float32)
-        for batch in batches:
-            for _, texts in buffers(batch):
-                total += context_sums(texts, random)
-        yield pa.record_batch({"sums": pa.array([total.tobytes()], pa.binary())})
-
-    vectors = np.zeros((TERMS, WIDTH), np.float32)
-    for row in sample.select("text").mapInArrow(contexts, "sums binary").toLocalIterator():
-        vectors += np.frombuffer(row.sums, np.float32).reshape(TERMS, WIDTH)
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-6
+    vectors = word_vectors(docs)
 
     def means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,7 +182,7 @@ def quality_score(model: QualityModel, text: str | Column = "text") -> Column:
 
 
 def held_out() -> Column:
-    """The fifth of the documents that never trains a model, by a checksum of the id."""
+    """The fifth of the documents whose labels never train a model, by a checksum of the id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 

@@ -209,6 +209,11 @@ def test_quality_without_labels_or_text(spark):
     assert [x[0] for x in docs.select(quality.quality_score(model)).collect()] == [0.5] * 3
 
 
+def test_word_vectors_come_from_unlabelled_texts_too(spark):
+    docs = spark.createDataFrame([(1, "good words here"), (2, "bad words there"), (3, "rare zebra crossing")], "doc_id long, text string")
+    model = quality.fit_quality_model(docs, spark.createDataFrame([(1, 1)], "doc_id long, quality int"))
+    word, _, _ = quality.terms(quality.Buffer([b"good bad zebra unseen"]))
+    assert np.linalg.norm(model.vectors[word], axis=1).round(3).tolist() == [1, 1, 1, 0]
 
 
 def test_repeats(docs):
