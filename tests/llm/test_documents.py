@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 import regex
 
-from patronage.llm import decontamination, linelabels, lines, neardup, packing, quality, repeats
+from patronage.llm import decontamination, linelabels, lines, neardup, packing, quality, repeats, wordmodel
 
 BLANKS = " \t\n\v\f\r"
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -268,3 +268,59 @@ def test_strings_of_one_anchor_are_compared_together(monkeypatch):
     found = [x["anchor"].to_pylist() for x in repeats._whole_anchors(iter(rows.to_batches(max_chunksize=4)))]
     assert sum(found, []) == anchors.tolist() and len(found) > 5
     assert sum(len(set(x)) for x in found) == 30
+
+
+def test_word_scores(docs):
+    rows = [(i, [*words(text.translate(LOWER)), None]) for i, text in rows_of(docs)]
+    seen = Counter(x for i, own in rows if (i or 0) % 2 == 0 for x in own)
+    training = docs.filter("coalesce(doc_id, 0) % 2 = 0")
+    counts = wordmodel.count_words(training).cache()
+    total, kinds = sum(seen.values()), len(seen)
+    for frequent in (100, 1 << 17):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(wordmodel, "FREQUENT", frequent)
+            model = wordmodel.fit_word_model(training, counts)
+        assert len(model.words) <= frequent and model.totals.sum() == total and model.kinds.sum() == kinds
+        found = wordmodel.score_texts(docs, counts, model).toPandas()
+        chance = lambda own: sum(np.log10((seen[x] + 0.5) / (total + 0.5 * (kinds + 1))) for x in own)
+        expected = sorted((-1 if i is None else i, len(own), sum(seen[x] > 0 for x in own), chance(own)) for i, own in rows)
+        result = sorted(zip(found["doc_id"].fillna(-1), found["n_tokens"], found["n_known"], found["base_score"]))
+        np.testing.assert_allclose(np.array(result).reshape(-1, 4), np.array(expected).reshape(-1, 4), atol=1e-6)
+        assert np.isfinite(found["score"]).all()
+
+
+def test_word_model_is_a_distribution_and_learns_order(spark):
+    random = np.random.default_rng(6)
+    heads = [f"{a}{b}" for a in "klmnp" for b in "aeiou"]
+    # Made-up texts in which each word is mostly followed by the next one of the list.
+    def text():
+        at, own = random.integers(25), []
+        for _ in range(300):
+            at = (at + 1) % 25 if random.random() < 0.9 else random.integers(25)
+            own.append(heads[at])
+        return " ".join(own)
+
+    docs = spark.createDataFrame([(i, text()) for i in range(300)], "doc_id long, text string")
+    counts = wordmodel.count_words(docs)
+    model = wordmodel.fit_word_model(docs, counts)
+    # All words that may follow, and one that never occurred for each class.
+    context = "ka ke"
+    follow = [wordmodel.tokens(wordmodel.Buffer([f"{context} {x}".encode()]))[0][2] for x in heads] + [wordmodel._END]
+    prefix = wordmodel.tokens(wordmodel.Buffer([context.encode()]))[0][:2]
+    chances = []
+    for word in [*follow, *(np.uint64(1 << 20) + np.arange(wordmodel.CLASSES, dtype=np.uint64))]:
+        own = np.append(prefix, word)
+        at, known = model.find(own)
+        events = model.events(own, np.array([0, 3]), at, known)
+        place = events[1][-1][2]
+        rest = 0 if place else np.log10((model.counts[at[2]] if known[2] else 0) + 0.5) - model.unplaced[events[0][-1][2]]
+        chances.append(10 ** (rest + sum(model.log_chances(level, event)[2] for level, event in enumerate(events))))
+    assert sum(chances) == pytest.approx(1, abs=1e-4)
+    new = spark.createDataFrame([(0, text()), (1, " ".join(random.permutation(text().split())))], "doc_id long, text string")
+    ordered, mixed = (x.score - x.base_score for x in wordmodel.score_texts(new, counts, model).orderBy("doc_id").collect())
+    assert ordered > 100 and ordered > mixed + 100
+
+
+def test_word_model_beats_frequencies_on_documents_it_never_saw(spark, data_dir):
+    rows = wordmodel.scored_documents(spark, os.path.join(data_dir, "sf0.1")).filter("held_out").toPandas()
+    assert (rows["score"].sum() - rows["base_score"].sum()) / rows["n_tokens"].sum() > 0.1
