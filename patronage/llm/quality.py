@@ -9,11 +9,12 @@ from training turns its output into a probability.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +32,10 @@ HIDDEN = 32
 _KIND = np.array([0 if b in b" \t\n\v\f\r" else 2 if 48 <= b < 58 else 3 if 97 <= b < 123 else 4 if 65 <= b < 91
                   else 5 if b >= 128 else 1 for b in range(256)], np.int32)
 TERMS = WORDS + 2 * 36 * 256
-#: The table of word vectors is summed up in so many slices.
-SLICES = 64
+#: The table of word vectors is summed up in so many slices, and each first in so many parts.
+SLICES, PARTS = 16, 64
+#: Words are looked up in pieces of so many, as each has an array of numbers.
+PIECE = 1 << 14
 
 
 def terms(texts: Buffer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,19 +49,18 @@ def terms(texts: Buffer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word, WORDS + shape, cuts
 
 
-def context_sums(texts: Buffer, random: np.ndarray) -> np.ndarray:
-    """For every term the sum of the random vectors of the two words on either side of it."""
-    word, shape, cuts = terms(texts)
-    out = np.zeros((TERMS, WIDTH), np.float32)
-    own = np.zeros((len(word) + 4, WIDTH), np.float32)
-    own[2:-2] = random[word] + random[shape]
-    around = own[:-4] + own[1:-3] + own[3:-1] + own[4:]
-    for term in (word, shape):
-        order = np.argsort(term, kind="stable")
-        first = np.flatnonzero(np.diff(term[order], prepend=-1))
-        if len(first):
-            out[term[order][first]] += np.add.reduceat(around[order], first)
-    return out
+def add_contexts(texts: Buffer, random: np.ndarray, out: np.ndarray) -> None:
+    """Add to every term the random vectors of the two words on either side of it."""
+    word, shape, _ = terms(texts)
+    word, shape = (np.pad(x, 2, constant_values=TERMS) for x in (word, shape))
+    for a in range(2, len(word) - 2, PIECE):
+        b = min(a + PIECE, len(word) - 2)
+        own = random[word[a - 2:b + 2]] + random[shape[a - 2:b + 2]]
+        around = own[:-4] + own[1:-3] + own[3:-1] + own[4:]
+        for term in (word[a:b], shape[a:b]):
+            order = np.argsort(term, kind="stable")
+            first = np.flatnonzero(np.diff(term[order], prepend=-1))
+            out[term[order][first]] += np.add.reduceat(around[order], first).astype(np.int64)
 
 
 def pooled(texts: Buffer, vectors: np.ndarray) -> np.ndarray:
@@ -66,36 +68,51 @@ def pooled(texts: Buffer, vectors: np.ndarray) -> np.ndarray:
     word, shape, cuts = terms(texts)
     out = np.zeros((texts.n, WIDTH), np.float32)
     full = np.flatnonzero(np.diff(cuts))
-    if len(full):
-        out[full] = np.add.reduceat(vectors[word] + vectors[shape], cuts[full]) / np.diff(cuts)[full, None]
+    for a in range(0, len(word), PIECE):
+        # The texts with words in this piece, the first of which may have begun earlier.
+        some = full[np.searchsorted(cuts[full + 1], a, "right"):np.searchsorted(cuts[full], a + PIECE)]
+        out[some] += np.add.reduceat(vectors[word[a:a + PIECE]] + vectors[shape[a:a + PIECE]], np.maximum(cuts[some] - a, 0))
+    out[full] /= np.diff(cuts)[full, None]
     return out
 
 
 def word_vectors(docs: DataFrame) -> np.ndarray:
     """The vector of every term, of length 1, from its contexts in all of ``docs`` (text)."""
     random = np.random.default_rng(11).choice(np.array([-1, 0, 1], np.float32), (TERMS, WIDTH), p=[0.1, 0.8, 0.1])
+    random = np.append(random, np.zeros((1, WIDTH), np.float32), axis=0)
+
+    def parts(total: np.ndarray, group: int, slices: Iterable[int]) -> Iterator[pa.RecordBatch]:
+        # Only the terms that occur, in slices that are added up apart from each other.
+        for k in slices:
+            own = total[k::SLICES]
+            rows = np.flatnonzero(own.any(1)).astype(np.int32)
+            if len(rows):
+                yield pa.record_batch({"slice": pa.array([k], pa.int32()), "part": pa.array([group], pa.int32()), "rows": [rows.tobytes()],
+                                       "sums": [own[rows].tobytes()]})
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Sums of whole numbers, so their order does not matter.
-        total = np.zeros((TERMS, WIDTH), np.float64)
+        total = np.zeros((TERMS, WIDTH), np.int64)
         for batch in batches:
             for _, texts in buffers(batch):
-                total += context_sums(texts, random)
-        yield pa.record_batch({"slice": np.arange(SLICES, dtype=np.int32), "sums": pa.array(
-            [x.tobytes() for x in np.split(total.astype(np.int64), SLICES)], pa.binary())})
+                add_contexts(texts, random, total)
+        yield from parts(total, TaskContext.get().partitionId() % PARTS, range(SLICES))
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
+        total, seen = np.zeros((TERMS, WIDTH), np.int64), set()
         for batch in batches:
-            for own, sums in zip(batch["slice"].to_pylist(), batch["sums"], strict=True):
-                totals[own] = totals.get(own, 0) + np.frombuffer(sums.as_buffer(), np.int64)
-        yield pa.record_batch({"slice": pa.array(list(totals), pa.int32()), "sums": pa.array([x.tobytes() for x in totals.values()], pa.binary())})
-
-    vectors = np.zeros((SLICES, TERMS // SLICES, WIDTH))
-    for row in docs.select("text").mapInArrow(contexts, "slice int, sums binary").repartition("slice").mapInArrow(
-            added, "slice int, sums binary").collect():
-        vectors[row.slice] = np.frombuffer(row.sums, np.int64).reshape(-1, WIDTH)
-    vectors = vectors.reshape(TERMS, WIDTH)
+            for k, rows, sums in zip(batch["slice"].to_pylist(), batch["rows"], batch["sums"], strict=True):
+                seen.add(k)
+                total[k::SLICES][np.frombuffer(rows.as_buffer(), np.int32)] += np.frombuffer(sums.as_buffer(), np.int64).reshape(-1, WIDTH)
+        yield from parts(total, 0, sorted(seen))
+
+    columns = "slice int, part int, rows binary, sums binary"
+    sums = docs.select("text").mapInArrow(contexts, columns)
+    for keys in (("slice", "part"), ("slice",)):
+        sums = sums.repartition(*keys).mapInArrow(added, columns)
+    vectors = np.zeros((TERMS, WIDTH))
+    for x in sums.collect():
+        vectors[x.slice::SLICES][np.frombuffer(x.rows, np.int32)] = np.frombuffer(x.sums, np.int64).reshape(-1, WIDTH)
     return (vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-6)).astype(np.float32)
 
 

@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +31,8 @@ CLASSES, PLACES, ROWS = 32, 32, 1 << 15
 FREQUENT = 1 << 17
 ROUNDS = 2
 #: A task trains on about so many words, or on fewer while there are idle cores.
-TASK_WORDS = 40_000_000
-STEP_WORDS, STEP, STEP_START = 4096, 0.15, 0.1
+TASK_WORDS = 10_000_000
+STEP_WORDS, STEP, STEP_START = 4096, 0.3, 1.0
 #: Outcomes drawn for each word in training, from lists of so many.
 DRAWN, NOISE = 3, 1 << 12
 SLICES = 16
@@ -148,25 +149,21 @@ class WordModel:
         return np.stack([np.searchsorted(x / x[-1], (np.arange(NOISE) + 0.5) / NOISE) for x in shares])
 
     def train(self, level: int, event: tuple[np.ndarray, ...], drawn: np.ndarray, squares: np.ndarray) -> None:
-        """One gradient step towards telling the outcomes from ``drawn`` ones, scaled by the ``squares`` of all slopes so far."""
-        weights, squares = self.weights[level].reshape(-1), squares.reshape(-1)
-        outcomes = np.vstack([event[-1], drawn])
-        places = np.stack(event[1:4])[:, None] * self.weights[level].shape[1] + outcomes
+        """One gradient step towards telling the outcomes from ``drawn`` ones, scaled by the ``squares`` of each row's slopes so far."""
+        weights = self.weights[level].reshape(-1)
+        rows = np.stack(event[1:4])
+        places = rows[:, None] * self.weights[level].shape[1] + np.vstack([event[-1], drawn])
         slopes = 1 / (1 + len(drawn) * np.exp(-weights.take(places).sum(0)))
         slopes[0] -= 1
-        slopes = np.broadcast_to(slopes.astype(np.float32), places.shape).ravel()
-        places = places.ravel()
-        np.add.at(squares, places, slopes * slopes)
-        np.subtract.at(weights, places, STEP * slopes / np.sqrt(squares.take(places) + STEP_START))
+        squares += np.bincount(rows.ravel(), np.tile((slopes * slopes).sum(0), 3), ROWS)
+        np.subtract.at(weights, places.ravel(), (slopes * (STEP / np.sqrt(squares.take(rows) + STEP_START))[:, None]).ravel().astype(np.float32))
 
 
 def _train_round(docs: DataFrame, model: WordModel) -> None:
     """Let every task go on from the model over its texts, and take the mean of what they changed, by use."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
         own = WordModel(model.words, model.counts, model.totals, model.kinds, [x.copy() for x in model.weights])
-        squares, seen = [np.zeros_like(x) for x in own.weights], [np.zeros(ROWS, np.int64) for _ in own.weights]
+        squares, seen = [np.zeros(ROWS) for _ in own.weights], [np.zeros(ROWS, np.int64) for _ in own.weights]
         noise, random = [own.noise(level) for level in range(2)], np.random.default_rng(TaskContext.get().partitionId())
         for batch in batches:
             for _, texts in buffers(batch):
