@@ -7,7 +7,7 @@ aggregation passes over the materialized, de-duplicated table).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +41,11 @@ def strip_text_columns(df: DataFrame) -> DataFrame:
                        else F.col(f.name) for f in df.schema.fields])
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a whole row; rows equal in every column, and no others, share it."""
+    return F.sha2(F.to_json(F.struct(*df.columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256)
+
+
 def coerce(df: DataFrame, dates=(), numerics=(), flags=()) -> DataFrame:
     """Parse date, numeric and Yes/No columns in place; other columns pass through."""
     types = {f.name: f.dataType for f in df.schema.fields}

@@ -112,6 +112,38 @@ def pending(customers: DataFrame, parsed: DataFrame) -> DataFrame:
                     .otherwise("unusable_reply").alias("reason")))
 
 
-def payload_key(df: DataFrame, columns) -> Column:
+#: What a message is written from. Texts are used again only for customers whose payload is the same in all of it.
+PAYLOAD = ("Customer_ID", "top_rewards", "scores", "favorite_category", "Membership_Tier")
+
+
+def payload_key(df: DataFrame, columns=PAYLOAD) -> Column:
     """Stable cache key of a message payload: SHA-256 of its JSON with sorted keys."""
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in sorted(columns)])), 256)
+
+
+def rendered(payloads: DataFrame, replies: DataFrame | None = None) -> DataFrame:
+    """``payloads`` with the five texts: each field of the customer's parsed reply, or else its template.
+    source is reply where any field comes from one, response_id names it."""
+    texts = templates(F.col("top_rewards"), F.lit(UNAVAILABLE), F.lit(UNAVAILABLE))
+    if replies is None:
+        return payloads.withColumns({**texts, "response_id": F.lit(None).cast("string"), "source": F.lit("rendered")})
+    own = replies.where("parsed_ok").select("Customer_ID", F.col("Response_ID").alias("response_id"), *[F.col(c).alias(f"reply_{c}") for c in FIELDS])
+    found = F.coalesce(*[F.col(f"reply_{c}") for c in FIELDS]).isNotNull()
+    return payloads.join(own, "Customer_ID", "left").select(
+        *payloads.columns, *[F.coalesce(f"reply_{c}", texts[c]).alias(c) for c in FIELDS], F.when(found, F.col("response_id")).alias("response_id"),
+        F.when(found, "reply").otherwise("rendered").alias("source"))
+
+
+def with_stored_texts(payloads: DataFrame, store: DataFrame | None, replies: DataFrame | None = None) -> DataFrame:
+    """The five texts of every payload: those of ``store`` (payload_key, response_id, texts) where it has the
+    same payload (source cache), otherwise new ones.
+
+    A reply answers the payload it was first used for: once its texts are stored, it is not used for another."""
+    keyed = payloads.withColumn("payload_key", payload_key(payloads))
+    if store is None:
+        return rendered(keyed, replies)
+    texts = store.dropDuplicates(["payload_key"])
+    if replies is not None:
+        replies = replies.join(store.select(F.col("response_id").alias("Response_ID")), "Response_ID", "left_anti")
+    return keyed.join(texts, "payload_key").withColumn("source", F.lit("cache")).unionByName(
+        rendered(keyed.join(texts, "payload_key", "left_anti"), replies))

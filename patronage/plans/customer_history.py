@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import aggregates as agg
+from ..operators import cleaning as cl
 from ..operators import features as fe
 from ..operators import segmentation as sg
+from ..operators.affinity import brand_affinity as brands_bought_together
+from ..operators.backtest import dormancy_backtest
+from ..operators.reconciliation import profile_totals
 from ..session import scratch_path
 from ..sources.sinks import read_version, write_version
+from ..sources.tables import PROFILES, TRANSACTIONS, read_raw
 from . import customer_tables as ct
 from .segments import segmentation_run
 
@@ -42,6 +47,21 @@ def purchase_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
     return cohort_retention(ct.clean_transactions(spark, base))
 
 
+def brand_affinity(spark: SparkSession, base: str) -> DataFrame:
+    """Which brands the same customers buy, for cross-selling offers."""
+    return brands_bought_together(ct.clean_transactions(spark, base))
+
+
+def dormancy_rule_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """How many of the customers that the dormancy rule would have flagged at past month starts bought again."""
+    return dormancy_backtest(ct.clean_transactions(spark, base))
+
+
+def profile_totals_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Each profile's six-month totals beside those of the transaction history."""
+    return profile_totals(cl.parse_transactions(read_raw(spark, base, TRANSACTIONS)), cl.parse_profiles(read_raw(spark, base, PROFILES)))
+
+
 def one_row_per_version(versions: DataFrame) -> DataFrame:
     """Customer_ID, valid_from and the tracked labels; of several rows with one time the one with the
     smallest labels (nulls last) counts."""

@@ -129,6 +129,12 @@ def customer_features(spark: SparkSession, base: str, as_of: dt.datetime = fe.DE
     return shared(spark, base, f"customer_features@{as_of.isoformat()}", [TRANSACTIONS, PROFILES], build)
 
 
+def features_of(transactions: DataFrame, profiles: DataFrame, as_of: dt.datetime = fe.DEFAULT_AS_OF) -> DataFrame:
+    """The feature table of some raw transactions and profiles, such as those known at an earlier time."""
+    return fe.customer_features(cl.merge_current_profiles(None, cl.clean_profiles(profiles)),
+                                agg.transaction_aggregates(cl.clean_transactions(transactions)), as_of)
+
+
 def _feature_group(columns):
     def job(spark: SparkSession, base: str) -> DataFrame:
         return customer_features(spark, base).select("Customer_ID", *columns)

@@ -9,10 +9,14 @@ from ..operators import features as fe
 from ..operators import validation as va
 from ..sources.tables import BANK, INGEST_TABLES, PROFILES, RAW_SCHEMAS, TRANSACTIONS
 from ..operators import reports as rp
+from ..operators.affinity import BRAND_AFFINITY_SQL
+from ..operators.backtest import DORMANCY_BACKTEST_SQL
 from ..operators.cleaning import (CLEAN_PROFILES_SQL, CLEAN_TRANSACTIONS_SQL, CURRENT_PROFILES_SQL,
                                   CLEAN_BANK_SQL, MEDIAN_FILL_VALUES_SQL, PARSED_PROFILES_SQL,
-                                  QUARANTINE_SQL)
+                                  PARSED_TRANSACTIONS_SQL, QUARANTINE_SQL)
+from ..operators.reconciliation import PROFILE_TOTALS_SQL
 from ..operators.rewards import REWARDS_PER_CATEGORY_SQL
+from ..streaming.monthly_store import MONTHLY_HISTORY_SQL
 from .reports import SPEND_BINS, STATUS_COLUMNS
 
 
@@ -120,4 +124,9 @@ def reference_sql() -> dict[str, str]:
         "customer_seasonality": _aggregates(agg.SEASONALITY_COLUMNS),
         "monthly_category_spend": with_views(agg.MONTHLY_CATEGORY_SPEND_SQL,
                                              {"clean_transactions": CLEAN_TRANSACTIONS_SQL}),
+        "brand_affinity": with_views(BRAND_AFFINITY_SQL, {"clean_transactions": CLEAN_TRANSACTIONS_SQL}),
+        "dormancy_rule_backtest": with_views(DORMANCY_BACKTEST_SQL, {"clean_transactions": CLEAN_TRANSACTIONS_SQL}),
+        "monthly_transaction_store": with_views(MONTHLY_HISTORY_SQL, {"parsed_transactions": PARSED_TRANSACTIONS_SQL}),
+        "profile_totals_reconciliation": with_views(PROFILE_TOTALS_SQL, {
+            "parsed_transactions": PARSED_TRANSACTIONS_SQL, "parsed_profiles": PARSED_PROFILES_SQL}),
     }

@@ -31,8 +31,7 @@ def _fs(spark: SparkSession, root: str):
 def running_totals(stream: DataFrame) -> DataFrame:
     """Streaming plan: strip, drop rows seen before, parse, fold into per-customer totals."""
     stripped = cl.strip_text_columns(stream)
-    keyed = stripped.withColumn("__h", F.sha2(F.to_json(
-        F.struct(*[F.col(c) for c in stripped.columns]), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256))
+    keyed = stripped.withColumn("__h", cl.row_digest(stripped))
     fresh = keyed.dropDuplicates(["__h"]).drop("__h")
     rows = cl.coerce(fresh, cl.TX_DATE_COLUMNS, cl.TX_NUMERIC_COLUMNS, cl.TX_FLAG_COLUMNS)
     return rows.groupBy("Customer_ID").agg(
