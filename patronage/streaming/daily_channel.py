@@ -2,17 +2,21 @@
 dropped against a three-day watermark.
 
 The watermark of a row arriving at time a is the latest event time among rows that arrived
-strictly before a, minus three days. Within a micro-batch it is computed exactly and without
-a global sort: rows are first reduced to one row per distinct arrival instant (combined
-map-side, so a bulk load sharing one arrival stamp is a single row); the maximum event time
-of every earlier second comes from a prefix over the per-second maxima (one row per second,
-accumulated per day and across days, so its size is bounded by the time span, not by the
-data), and instants of the same second are handled by a window over that second's instants.
-The per-instant watermark is joined back to the rows on the instant. The running maximum is carried
-from one micro-batch to the next, and so are the transaction ids already counted (only the
-earliest arrival of an id counts). Each micro-batch appends its partial (day, channel) sums,
-its late-row count and its carry state as one committed partition, so a replayed batch is
-idempotent and a restart resumes from the checkpoint.
+strictly before a, minus three days; of rows with one transaction id only the earliest arrival
+counts. Both follow from when a row arrived, not from the file or the run that brought it, so the
+stream only stores the rows, by day of arrival. Once it has read what there is, days of arrival with new
+rows, and those after them, are judged: rows that arrived before can't be changed by later ones. In the usual
+order that is the last day or two. The judged sums of each day of arrival are stored too, and
+add up to the result. Folders are replaced by Spark's dynamic partition overwrite, so a batch
+or a day that is written again changes nothing.
+
+Within the judged days the watermark is computed exactly and without a global sort: rows are first
+reduced to one row per distinct arrival instant (combined map-side, so a bulk load sharing one
+arrival stamp is a single row); the maximum event time of every earlier second comes from a
+prefix over the per-second maxima (one row per second, accumulated per day and across days, so
+its size is bounded by the time span, not by the data), and instants of the same second are
+handled by a window over that second's instants. Purchases are added up by instant, event time and channel
+before the watermark is joined to them, so a bulk load is small there as well.
 """
 
 from __future__ import annotations
@@ -23,31 +27,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.text import strip, to_double, to_timestamp_strict
+from ..functions.text import ntz_micros, strip, to_double, to_timestamp_strict
+from ..session import path_exists
 from .source import table_stream
 
-LATENESS = dt.timedelta(days=3)
-
-
-def ntz_micros(c) -> F.Column:
-    """Microseconds since the epoch of a timestamp_ntz value, free of time zones."""
-    col = F.col(c) if isinstance(c, str) else c
-    day = F.unix_date(F.to_date(col)).cast("long")
-    sod = F.hour(col) * 3600 + F.minute(col) * 60 + F.second(col)
-    return day * 86_400_000_000 + sod.cast("long") * 1_000_000 + F.date_format(col, "SSSSSS").cast("long")
+LATENESS_DAYS = 3
+FILES_PER_BATCH = 1000
 
 
 def event_rows(raw: DataFrame) -> DataFrame:
-    """tid, arrival, event time, channel and parsed amount of rows with a valid event time."""
+    """tid, arrival, event time, channel and parsed amount of rows with an arrival and a valid event time."""
     return raw.select(
         strip("Transaction_ID").alias("tid"), F.col("Ingested_At").alias("arrival"),
         to_timestamp_strict(strip("Transaction_Date")).alias("e"), strip("Store_Channel").alias("channel"),
-        to_double(strip("Purchase_Amount")).alias("amt")).where(F.col("e").isNotNull())
+        to_double(strip("Purchase_Amount")).alias("amt")).where(F.col("e").isNotNull() & F.col("arrival").isNotNull())
 
 
-def with_watermark(rows: DataFrame, carried_max: dt.datetime | None) -> DataFrame:
-    """Add ``prior_max``: the latest event time among rows (of this batch or, through
-    ``carried_max``, of earlier batches) that arrived strictly before the row."""
+def event_time_before(rows: DataFrame, carried_max: dt.datetime | None) -> DataFrame:
+    """For every arrival instant (a_us) ``prior_max``: the latest event time among rows (of ``rows`` or,
+    through ``carried_max``, of earlier days) that arrived strictly before it."""
     spark = rows.sparkSession
     rows = rows.withColumn("second", F.date_trunc("second", "arrival")).withColumn("a_us", ntz_micros("arrival"))
     # One row per distinct arrival instant, combined map-side: rows loaded together with one
@@ -67,87 +65,95 @@ def with_watermark(rows: DataFrame, carried_max: dt.datetime | None) -> DataFram
                .withColumn("before_second", F.greatest(F.col("before_day"), F.max("mx").over(w_seconds)))
                .select("second", "before_second"))
     w_instants = Window.partitionBy("second").orderBy("a_us").rowsBetween(Window.unboundedPreceding, -1)
-    per_arrival = (arrivals.join(seconds, "second")
-                   .withColumn("prior_max", F.greatest(F.col("before_second"), F.max("amx").over(w_instants)))
-                   .select("a_us", "prior_max"))
-    return rows.join(per_arrival, "a_us").drop("second", "a_us")
-
-
-def daily_channel_batch(rows: DataFrame, carried_max, counted_ids: DataFrame | None):
-    """(partial sums per day and channel, late-row count, new running maximum, kept ids) of one
-    batch of event rows."""
-    marked = with_watermark(rows, carried_max)
-    first = (marked.groupBy("tid").agg(F.min_by(F.struct("arrival", "e", "channel", "amt", "prior_max"),
-                                                F.struct("arrival", "e", "channel")).alias("r"))
-             .select("tid", "r.*"))
-    if counted_ids is not None:
-        first = first.join(counted_ids, "tid", "left_anti")
-    late = F.col("prior_max").isNotNull() & (F.col("e") < F.col("prior_max") - F.expr("INTERVAL 3 DAYS"))
-    flagged = first.withColumn("late", late)
-    kept = flagged.where(~F.col("late"))
-    sums = kept.groupBy(F.to_date("e").alias("day"), "channel").agg(
-        F.coalesce(F.sum("amt"), F.lit(0.0)).alias("spend"), F.count(F.lit(1)).alias("purchases"))
-    late_count = flagged.where("late").count()
-    new_max = rows.agg(F.max("e").alias("m")).first()["m"]
-    if carried_max is not None and (new_max is None or carried_max > new_max):
-        new_max = carried_max
-    return sums, late_count, new_max, first.select("tid")
+    return (arrivals.join(seconds, "second")
+            .withColumn("prior_max", F.greatest(F.col("before_second"), F.max("amx").over(w_instants)))
+            .select("a_us", "prior_max"))
+
+
+def judged_sums(rows: DataFrame, carried_max: dt.datetime | None = None, earlier_ids: DataFrame | None = None) -> DataFrame:
+    """Per day of arrival, day and channel of event ``rows``: spend and purchases, how many rows were late or
+    repeated, and the latest event time. ``carried_max`` and ``earlier_ids`` (tid) come from earlier days of arrival."""
+    order = ("arrival", "e", "channel", "amt")
+    firsts = rows.groupBy("tid").agg(F.min(F.struct(*order)).alias("r"), F.count(F.lit(1)).alias("n")).select("tid", "n", "r.*")
+    repeated = F.lit(False)
+    if earlier_ids is not None:
+        known = earlier_ids.select(F.col("tid").alias("known_id")).distinct().withColumn("known", F.lit(True))
+        firsts = firsts.join(known, firsts["tid"].eqNullSafe(known["known_id"]), "left")
+        repeated = F.coalesce("known", F.lit(False))
+    bought = firsts.groupBy("arrival", "e", "channel", repeated.alias("repeated")).agg(F.sum("amt").alias("spend"), F.count(F.lit(1)).alias("n"))
+    late = F.coalesce(F.col("e") < F.col("prior_max") - F.make_dt_interval(F.lit(LATENESS_DAYS)), F.lit(False))
+    kept = ~F.col("repeated") & ~late
+    judged = bought.withColumn("a_us", ntz_micros("arrival")).join(event_time_before(rows, carried_max), "a_us").withColumn("late", late)
+    sums = judged.groupBy(F.to_date("arrival").alias("arrived"), F.to_date("e").alias("day"), "channel").agg(
+        F.sum(F.when(kept, F.col("spend"))).alias("spend"), F.coalesce(F.sum(F.when(kept, F.col("n"))), F.lit(0)).alias("purchases"),
+        F.coalesce(F.sum(F.when(~F.col("repeated") & F.col("late"), F.col("n"))), F.lit(0)).alias("late_rows"))
+    # Every row counts for its day of arrival, also one that only repeats another.
+    every = rows.groupBy(F.to_date("arrival").alias("arrived"), F.to_date("e").alias("day"), "channel").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("e").alias("latest"))
+    same = every["arrived"].eqNullSafe(sums["arrived"]) & every["day"].eqNullSafe(sums["day"]) & every["channel"].eqNullSafe(sums["channel"])
+    return every.join(sums, same, "left").select(
+        every["arrived"], every["day"], every["channel"], "spend", F.coalesce("purchases", F.lit(0)).alias("purchases"),
+        F.coalesce("late_rows", F.lit(0)).alias("late_rows"), "rows", "latest")
 
 
 class DailyChannelTable:
-    """``root/sums/batch_id=<n>``, ``root/ids/batch_id=<n>``, ``root/state/batch_id=<n>`` and
-    commit markers ``root/_commits/<n>``."""
+    """Event rows and judged sums by day of arrival, and the finished days, in folders under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def committed(self) -> list[int]:
-        folder = self._path(f"{self.root}/_commits")
-        if not self._fs.exists(folder):
-            return []
-        return sorted(int(s.getPath().getName()) for s in self._fs.listStatus(folder))
 
     def _read(self, part: str) -> DataFrame | None:
-        done = self.committed()
-        if not done:
-            return None
-        return self.spark.read.parquet(f"{self.root}/{part}").where(F.col("batch_id").isin(*done)).drop("batch_id")
+        path = f"{self.root}/{part}"
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
+
+    def _replace(self, rows: DataFrame, part: str, *folders: str) -> None:
+        """Write ``rows`` in place of what their folders held; others stay as they are."""
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(f"{self.root}/{part}")
 
-    def process(self, raw_batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.committed():
+    def store(self, raw_batch: DataFrame, batch_id: int) -> None:
+        rows = event_rows(raw_batch).withColumns({"arrived": F.to_date("arrival"), "batch": F.lit(batch_id)})
+        self._replace(rows, "events", "arrived", "batch")
+
+    def judge(self) -> None:
+        """Judge the days of arrival with new rows and all after them."""
+        events, sums = self._read("events"), self._read("sums")
+        if events is None:
+            return
+        seen = {} if sums is None else dict(map(tuple, sums.groupBy("arrived").agg(F.sum("rows")).collect()))
+        new = [day for day, n in events.groupBy("arrived").count().collect() if seen.get(day) != n]
+        if not new:
             return
-        state = self._read("state")
-        carried = None
-        if state is not None:
-            carried = state.agg(F.max("max_event").alias("m")).first()["m"]
-        sums, late, new_max, ids = daily_channel_batch(event_rows(raw_batch), carried, self._read("ids"))
-        sums.write.mode("overwrite").parquet(f"{self.root}/sums/batch_id={batch_id}")
-        ids.write.mode("overwrite").parquet(f"{self.root}/ids/batch_id={batch_id}")
-        self.spark.createDataFrame([(new_max, late)], "max_event timestamp_ntz, late_rows bigint").write.mode(
-            "overwrite").parquet(f"{self.root}/state/batch_id={batch_id}")
-        self._fs.create(self._path(f"{self.root}/_commits/{batch_id}"), True).close()
+        since = F.col("arrived") >= F.lit(min(new))
+        carried = None if sums is None else sums.where(~since).agg(F.max("latest")).first()[0]
+        self._replace(judged_sums(events.where(since), carried, events.where(~since)), "sums", "arrived")
+        # A day is finished when its rows would all be late; one that changed afterwards is written again.
+        latest = self._read("sums").agg(F.max("latest")).first()[0]
+        changed = self._read("sums").where(since).select("day").distinct()
+        finished = F.date_add("day", LATENESS_DAYS + 1) <= F.lit(latest.date())
+        self._replace(self.totals().join(changed, "day", "left_semi").where(finished), "finished", "day")
 
     def totals(self) -> DataFrame:
+        """Spend and purchases of every day and channel so far."""
         sums = self._read("sums")
         if sums is None:
             return self.spark.createDataFrame([], "day date, channel string, spend double, purchases bigint")
-        return sums.groupBy("day", "channel").agg(F.sum("spend").alias("spend"),
-                                                  F.sum("purchases").cast("long").alias("purchases"))
+        return sums.where("purchases > 0").groupBy("day", "channel").agg(
+            F.coalesce(F.sum("spend"), F.lit(0.0)).alias("spend"), F.sum("purchases").cast("long").alias("purchases"))
 
     def late_rows(self) -> int:
-        state = self._read("state")
-        return 0 if state is None else (state.agg(F.sum("late_rows")).first()[0] or 0)
+        sums = self._read("sums")
+        return 0 if sums is None else (sums.agg(F.sum("late_rows")).first()[0] or 0)
 
 
 def run_daily_channel_stream(spark: SparkSession, source: str, schema: T.StructType, root: str,
-                             checkpoint: str, max_files_per_trigger: int = 1) -> DailyChannelTable:
+                             checkpoint: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DailyChannelTable:
+    """Store everything available at ``source``, judge it and return the table. Running it again with the same
+    checkpoint continues where the previous run stopped."""
     table = DailyChannelTable(spark, root)
     stream = table_stream(spark, source, schema, max_files_per_trigger)
     query = (stream.writeStream.option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda df, batch_id: table.process(df, batch_id))
+             .foreachBatch(lambda df, batch_id: table.store(df, batch_id))
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    table.judge()
     return table

@@ -1,12 +1,14 @@
 import datetime as dt
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from patronage.operators import aggregates as agg
 from patronage.operators import cleaning as cl
-from patronage.sources.tables import RAW_SCHEMAS, TRANSACTIONS
+from patronage.sources.tables import RAW_SCHEMAS, TRANSACTIONS, read_raw
 from patronage.streaming.customer_stream import run_customer_stream
-from patronage.streaming.daily_channel import daily_channel_batch, with_watermark
+from patronage.functions.text import ntz_micros
+from patronage.streaming.daily_channel import event_time_before, judged_sums, run_daily_channel_stream
 from patronage.streaming.incremental import AggregateStore
 
 
@@ -88,9 +90,10 @@ def test_watermark_drops_only_rows_behind_earlier_arrivals(spark):
             ("c", dt.datetime(2026, 3, 10, 10), dt.datetime(2026, 3, 16, 23), "Online", 4.0),
             ("d", dt.datetime(2026, 3, 10, 9), dt.datetime(2026, 3, 1), "App", 8.0),
             ("b", dt.datetime(2026, 3, 11, 9), dt.datetime(2026, 3, 20), "Online", 16.0)]
-    sums, late, new_max, _ = daily_channel_batch(spark.createDataFrame(rows, schema), None, None)
-    got = {(r["day"].isoformat(), r["channel"]): (r["spend"], r["purchases"]) for r in sums.collect()}
-    assert late == 2 and new_max == dt.datetime(2026, 3, 20)
+    sums = judged_sums(spark.createDataFrame(rows, schema)).collect()
+    got = {(r["day"].isoformat(), r["channel"]): (r["spend"], r["purchases"]) for r in sums if r["purchases"]}
+    assert sum(r["late_rows"] for r in sums) == 2 and max(r["latest"] for r in sums) == dt.datetime(2026, 3, 20)
+    assert sum(r["rows"] for r in sums) == len(rows)
     assert got == {("2026-03-10", "Online"): (1.0, 1), ("2026-03-20", "Online"): (2.0, 1)}
 
 
@@ -109,7 +112,8 @@ def test_watermark_matches_brute_force_with_bulk_arrivals(spark):
         rows.append((f"t{i}", arrival, event, "Online", 1.0))
     schema = "tid string, arrival timestamp_ntz, e timestamp_ntz, channel string, amt double"
     carried = dt.datetime(2026, 3, 5)
-    got = {r["tid"]: r["prior_max"] for r in with_watermark(spark.createDataFrame(rows, schema), carried).collect()}
+    table = spark.createDataFrame(rows, schema)
+    got = {r["tid"]: r["prior_max"] for r in table.withColumn("a_us", ntz_micros("arrival")).join(event_time_before(table, carried), "a_us").collect()}
     for tid, arrival, _, _, _ in rows:
         earlier = [e for _, a, e, _, _ in rows if a < arrival] + [carried]
         assert got[tid] == max(earlier), tid
@@ -131,3 +135,25 @@ def test_days_merged_together_equal_a_full_recompute(spark, tmp_path, data_dir):
     columns = ["Customer_ID", "tx_recency", "tx_frequency", "favorite_brand", "average_days_between_purchases", "tx_weekend_cnt"]
     expected = agg.transaction_aggregates(cl.clean_transactions(raw, fill=False))
     assert sorted(map(tuple, found.select(columns).collect())) == sorted(map(tuple, expected.select(columns).collect()))
+
+
+def test_daily_channels_do_not_depend_on_files_and_runs(spark, tmp_path, data_dir):
+    raw = read_raw(spark, f"{data_dir}/sf0.001", TRANSACTIONS)
+    parts = raw.withColumn("part", F.pmod(F.xxhash64("Transaction_ID", "Brand"), F.lit(3)))
+
+    def run(name, *numbers):
+        for k in numbers:
+            parts.where(f"part = {k}").drop("part").orderBy(F.rand(k)).coalesce(1).write.parquet(f"{tmp_path}/{name}/part{k}")
+        table = run_daily_channel_stream(spark, f"{tmp_path}/{name}/*", RAW_SCHEMAS[TRANSACTIONS], f"{tmp_path}/{name}-table",
+                                         f"{tmp_path}/{name}-progress", max_files_per_trigger=1)
+        return table, {(x.day, x.channel): (round(x.spend, 4), x.purchases) for x in table.totals().collect()}
+
+    raw.coalesce(1).write.parquet(f"{tmp_path}/one/part0")
+    one, whole = run("one")
+    shuffled, found = run("three", 0, 1, 2)
+    assert found == whole and shuffled.late_rows() == one.late_rows() > 0
+    assert run("two", 1)[1] != whole
+    twice, found = run("two", 0, 2)
+    assert found == whole and twice.late_rows() == one.late_rows()
+    days = {x.day for x in spark.read.parquet(f"{tmp_path}/two-table/finished").select("day").distinct().collect()}
+    assert days == {d for d, _ in whole if d + dt.timedelta(days=4) <= max(d for d, _ in whole)}
