@@ -4,13 +4,13 @@ dropped against a three-day watermark.
 The watermark of a row arriving at time a is the latest event time among rows that arrived
 strictly before a, minus three days; of rows with one transaction id only the earliest arrival
 counts. Both follow from when a row arrived, not from the file or the run that brought it, so the
-stream only stores the rows, by day of arrival. Once it has read what there is, days of arrival with new
+stream only stores the rows, by month of arrival. Once it has read what there is, months of arrival with new
 rows, and those after them, are judged: rows that arrived before can't be changed by later ones. In the usual
-order that is the last day or two. The judged sums of each day of arrival are stored too, and
+order that is the last month. The judged sums of each month of arrival are stored too, and
 add up to the result. Folders are replaced by Spark's dynamic partition overwrite, so a batch
-or a day that is written again changes nothing.
+or a month that is written again changes nothing.
 
-Within the judged days the watermark is computed exactly and without a global sort: rows are first
+Within the judged months the watermark is computed exactly and without a global sort: rows are first
 reduced to one row per distinct arrival instant (combined map-side, so a bulk load sharing one
 arrival stamp is a single row); the maximum event time of every earlier second comes from a
 prefix over the per-second maxima (one row per second, accumulated per day and across days, so
@@ -71,8 +71,8 @@ def event_time_before(rows: DataFrame, carried_max: dt.datetime | None) -> DataF
 
 
 def judged_sums(rows: DataFrame, carried_max: dt.datetime | None = None, earlier_ids: DataFrame | None = None) -> DataFrame:
-    """Per day of arrival, day and channel of event ``rows``: spend and purchases, how many rows were late or
-    repeated, and the latest event time. ``carried_max`` and ``earlier_ids`` (tid) come from earlier days of arrival."""
+    """Per month of arrival, day and channel of event ``rows``: spend and purchases, how many rows were late or
+    repeated, and the latest event time. ``carried_max`` and ``earlier_ids`` (tid) come from earlier months of arrival."""
     order = ("arrival", "e", "channel", "amt")
     firsts = rows.groupBy("tid").agg(F.min(F.struct(*order)).alias("r"), F.count(F.lit(1)).alias("n")).select("tid", "n", "r.*")
     repeated = F.lit(False)
@@ -84,11 +84,11 @@ def judged_sums(rows: DataFrame, carried_max: dt.datetime | None = None, earlier
     late = F.coalesce(F.col("e") < F.col("prior_max") - F.make_dt_interval(F.lit(LATENESS_DAYS)), F.lit(False))
     kept = ~F.col("repeated") & ~late
     judged = bought.withColumn("a_us", ntz_micros("arrival")).join(event_time_before(rows, carried_max), "a_us").withColumn("late", late)
-    sums = judged.groupBy(F.to_date("arrival").alias("arrived"), F.to_date("e").alias("day"), "channel").agg(
+    sums = judged.groupBy(F.trunc("arrival", "month").alias("arrived"), F.to_date("e").alias("day"), "channel").agg(
         F.sum(F.when(kept, F.col("spend"))).alias("spend"), F.coalesce(F.sum(F.when(kept, F.col("n"))), F.lit(0)).alias("purchases"),
         F.coalesce(F.sum(F.when(~F.col("repeated") & F.col("late"), F.col("n"))), F.lit(0)).alias("late_rows"))
-    # Every row counts for its day of arrival, also one that only repeats another.
-    every = rows.groupBy(F.to_date("arrival").alias("arrived"), F.to_date("e").alias("day"), "channel").agg(
+    # Every row counts for its month of arrival, also one that only repeats another.
+    every = rows.groupBy(F.trunc("arrival", "month").alias("arrived"), F.to_date("e").alias("day"), "channel").agg(
         F.count(F.lit(1)).alias("rows"), F.max("e").alias("latest"))
     same = every["arrived"].eqNullSafe(sums["arrived"]) & every["day"].eqNullSafe(sums["day"]) & every["channel"].eqNullSafe(sums["channel"])
     return every.join(sums, same, "left").select(
@@ -97,7 +97,7 @@ def judged_sums(rows: DataFrame, carried_max: dt.datetime | None = None, earlier
 
 
 class DailyChannelTable:
-    """Event rows and judged sums by day of arrival, and the finished days, in folders under ``root``."""
+    """Event rows and judged sums by month of arrival, and the finished days, in folders under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
@@ -111,26 +111,26 @@ class DailyChannelTable:
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(f"{self.root}/{part}")
 
     def store(self, raw_batch: DataFrame, batch_id: int) -> None:
-        rows = event_rows(raw_batch).withColumns({"arrived": F.to_date("arrival"), "batch": F.lit(batch_id)})
+        rows = event_rows(raw_batch).withColumns({"arrived": F.trunc("arrival", "month"), "batch": F.lit(batch_id)})
         self._replace(rows, "events", "arrived", "batch")
 
     def judge(self) -> None:
-        """Judge the days of arrival with new rows and all after them."""
+        """Judge the months of arrival with new rows and all after them."""
         events, sums = self._read("events"), self._read("sums")
         if events is None:
             return
         seen = {} if sums is None else dict(map(tuple, sums.groupBy("arrived").agg(F.sum("rows")).collect()))
-        new = [day for day, n in events.groupBy("arrived").count().collect() if seen.get(day) != n]
+        new = [month for month, n in events.groupBy("arrived").count().collect() if seen.get(month) != n]
         if not new:
             return
         since = F.col("arrived") >= F.lit(min(new))
         carried = None if sums is None else sums.where(~since).agg(F.max("latest")).first()[0]
         self._replace(judged_sums(events.where(since), carried, events.where(~since)), "sums", "arrived")
-        # A day is finished when its rows would all be late; one that changed afterwards is written again.
+        # A day is finished when its rows would all be late. Months of days that changed are written again.
         latest = self._read("sums").agg(F.max("latest")).first()[0]
-        changed = self._read("sums").where(since).select("day").distinct()
-        finished = F.date_add("day", LATENESS_DAYS + 1) <= F.lit(latest.date())
-        self._replace(self.totals().join(changed, "day", "left_semi").where(finished), "finished", "day")
+        changed = self._read("sums").where(since).select(F.trunc("day", "month").alias("month")).distinct()
+        finished = self.totals().where(F.date_add("day", LATENESS_DAYS + 1) <= F.lit(latest.date()))
+        self._replace(finished.withColumn("month", F.trunc("day", "month")).join(changed, "month", "left_semi"), "finished", "month")
 
     def totals(self) -> DataFrame:
         """Spend and purchases of every day and channel so far."""
