@@ -51,14 +51,32 @@ _TOKENS = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-def tokens(page: str) -> Iterator[tuple[str, str, frozenset[str], int]]:
+class Around:
+    """The elements about a text, by what they add to those outside of them; so deep nesting costs no more than flat pages."""
+
+    __slots__ = ("names", "outer", "weight")
+
+    def __init__(self, names: tuple[str, ...], outer: Around | None):
+        self.names, self.outer = names, outer
+        self.weight: float | None = None
+
+    def __iter__(self) -> Iterator[str]:
+        own: Around | None = self
+        while own is not None:
+            yield from own.names
+            own = own.outer
+
+
+def tokens(page: str) -> Iterator[tuple[str, str, Around, int]]:
     """The page as (kind, value, around, depth): kind is "text", or "tag" with the element's name.
 
     ``around`` names the elements about a text: each as it is, and with each word of its class and id.
     ``depth`` is how many elements are open, after the tag if it is one.
     """
-    open_elements: list[tuple[str, frozenset[str]]] = []
-    around: frozenset[str] = frozenset()
+    around = Around((), None)
+    open_elements: list[tuple[str, Around]] = []
+    places: dict[str, list[int]] = {}
+    named: set[str] = set()
     at = 0
     for match in _TOKENS.finditer(page):
         if match.start() > at:
@@ -70,12 +88,19 @@ def tokens(page: str) -> Iterator[tuple[str, str, frozenset[str], int]]:
         if name not in OPEN and not (attributes or "").rstrip().endswith("/"):
             if not closing:
                 names = {word for found in _NAMES.findall(attributes or "") for word in re.split(r"[\s_-]+", "".join(found).lower())}
+                new = tuple((({name} - PLAIN) | {f"{name}.{word}" for word in names if word}) - named)
+                places.setdefault(name, []).append(len(open_elements))
                 open_elements.append((name, around))
-                around = around | ({name} - PLAIN) | {f"{name}.{word}" for word in names if word}
-            elif name in (own := [x for x, _ in open_elements]):
-                depth = len(own) - 1 - own[::-1].index(name)
-                around = open_elements[depth][1]
-                del open_elements[depth:]
+                if new:
+                    named.update(new)
+                    around = Around(new, around)
+            elif places.get(name):
+                for _ in range(len(open_elements) - places[name][-1]):
+                    inner, outside = open_elements.pop()
+                    places[inner].pop()
+                    if around is not outside:
+                        named.difference_update(around.names)
+                        around = outside
         yield "tag", name, around, len(open_elements)
     if at < len(page):
         yield "text", page[at:], around, len(open_elements)
@@ -99,7 +124,7 @@ def _best_stretch(scores: list[float]) -> tuple[int, int]:
     return start, end
 
 
-def _article(found: list[tuple[str, str, frozenset[str], int]], scores: list[float], start: int, end: int) -> tuple[int, int]:
+def _article(found: list[tuple[str, str, Around, int]], scores: list[float], start: int, end: int) -> tuple[int, int]:
     """Start and end of the element that holds the article, given the best stretch: the marked one about
     it, or else the innermost one with most of its words. Empty if only the page as a whole holds it."""
     words = [max(0.0, x) for x in scores[start:end]]
@@ -137,8 +162,16 @@ class PageWeights:
         # An element that holds main text and other things says nothing against its words.
         return 1.0 if share > 0.1 else -1.0
 
-    def of(self, around: frozenset[str]) -> float:
-        return min((self.known[x] if x in self.known else self._weight(x, 0, 0) for x in around), default=1.0)
+    def of(self, around: Around) -> float:
+        """The least weight of the elements about a text."""
+        inner, own = [], around
+        while own.weight is None and own.outer is not None:
+            inner.append(own)
+            own = own.outer
+        weight = 1.0 if own.weight is None else own.weight
+        for own in reversed(inner):
+            weight = own.weight = min(weight, *(self.known[x] if x in self.known else self._weight(x, 0, 0) for x in own.names))
+        return weight
 
     def main_text(self, page: str) -> str:
         """The blocks of the best stretch, parted by empty lines."""
@@ -176,7 +209,7 @@ def fit_page_weights(pages: DataFrame, training_pages: int = TRAINING_PAGES) ->
                 for kind, value, around, _ in tokens(page):
                     if kind == "text" and (n := len(value.split())):
                         total.update(dict.fromkeys(around, n))
-                        if around & MAIN:
+                        if MAIN.intersection(around):
                             inside.update(dict.fromkeys(around, n))
         yield pa.record_batch({"element": pa.array(list(total), pa.string()), "inside": pa.array([inside[x] for x in total], pa.int64()),
                                "total": pa.array(list(total.values()), pa.int64())})

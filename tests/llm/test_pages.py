@@ -1,5 +1,7 @@
 """Operators on web pages and their archives. All pages and URLs here are made up for the tests."""
 
+import time
+
 from patronage.llm import maintext, urls, warc
 
 PAGES = [
@@ -69,3 +71,12 @@ def test_replica_audit_finds_exactly_the_damage(spark):
     replica = spark.createDataFrame([(name, bytes(content)), *files[1:], ("new.warc", b"junk")], "file string, content binary")
     found = {(x.file, x.offset, x.kind) for x in warc.audit_replicas(original, replica).collect()}
     assert found == {(name, places[3][0], "changed"), (name, places[70][0], "changed"), ("new.warc", 0, "added")}
+
+
+def test_deep_nesting_takes_time_in_proportion():
+    weights = maintext.PageWeights({}, {})
+    start = time.process_time()
+    page = "<div class='a b'>word " * 100_000
+    assert weights.main_text(page).split() == ["word"] * 100_000
+    assert weights.main_text("<nav>menu " + "<i>x</i>".join(f"<div class=c{i}>" for i in range(50_000)) + "</nav><p>text") == "text"
+    assert time.process_time() - start < 30
