@@ -150,3 +150,20 @@ def exact_percentile(df: DataFrame, column: str, p: float) -> float | None:
     stats = order_statistics(df, {column: [lo_k, hi_k]}, prof)[column]
     a, b = stats[lo_k], stats[hi_k]
     return a + (b - a) * (pos - lo_k)
+
+
+def exact_percentiles_by_group(df: DataFrame, group: str, columns: list[str], shares: list[float]) -> dict[tuple, list[float]]:
+    """For each value of ``group`` (few) and each column with values there: the percentiles at ``shares``, by
+    linear interpolation between closest ranks. No group is sorted or gathered in one place."""
+    groups = sorted(x[0] for x in df.select(group).distinct().where(F.col(group).isNotNull()).collect())
+    names = {(g, c): f"g{i}_{k}" for i, g in enumerate(groups) for k, c in enumerate(columns)}
+    wide = df.select(*[F.when(F.col(group) == g, F.col(c)).cast("double").alias(name) for (g, c), name in names.items()])
+    profiles = column_profiles(wide, list(names.values())) if names else {}
+    places = {own: [p * (profiles[name]["count"] - 1) for p in shares] for own, name in names.items() if profiles[name]["count"]}
+    ranks = {names[own]: sorted({r for x in at for r in (math.floor(x), math.ceil(x))}) for own, at in places.items()}
+    found = order_statistics(wide, ranks, profiles) if ranks else {}
+    out = {}
+    for own, at in places.items():
+        value = found[names[own]]
+        out[own] = [value[math.floor(x)] + (value[math.ceil(x)] - value[math.floor(x)]) * (x - math.floor(x)) for x in at]
+    return out

@@ -114,11 +114,14 @@ def clean_profiles(raw: DataFrame, fill: bool = True) -> DataFrame:
 
 def clean_recommendation_bank(raw: DataFrame) -> DataFrame:
     """Strip the text columns, keep the first (smallest Sheet_Row) of rows with equal text,
-    then turn null text into empty strings. Text columns absent from the input stay absent."""
+    then turn null text into empty strings. Text columns absent from the input stay absent, and
+    other columns pass through with the row that is kept."""
     text = [c for c in BANK_TEXT_COLUMNS if c in raw.columns]
-    stripped = raw.select("Sheet_Row", *[strip(c).alias(c) for c in text])
-    kept = stripped.groupBy(*text).agg(F.min("Sheet_Row").alias("Sheet_Row"))
-    return kept.select("Sheet_Row", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in text])
+    others = [c for c in raw.columns if c not in text and c != "Sheet_Row"]
+    stripped = raw.select("Sheet_Row", *[strip(c).alias(c) for c in text], *others)
+    kept = stripped.groupBy(*text).agg(F.min("Sheet_Row").alias("Sheet_Row"), *[
+        F.min_by(F.struct(c), F.struct("Sheet_Row"))[c].alias(c) for c in others])
+    return kept.select("Sheet_Row", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in text], *others)
 
 
 def latest_versions(df: DataFrame, key: str = "Customer_ID", version: str = "Updated_At",

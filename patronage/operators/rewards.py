@@ -261,28 +261,34 @@ def business_insight(persona: Column, cluster: Column, names: Column, churn: Col
     ]
 
 
+def _trimmed(value: str) -> str:
+    """SQL for a text without white space at its ends; SQL's own trim takes spaces only."""
+    return rf"btrim({value}, ' \t\r\n')"
+
+
 def _name_in(value: str) -> str:
     """SQL for the reward name in a JSON object: the first of its name fields that isn't empty."""
-    fields = ", ".join(f"nullif(trim(try_variant_get({value}, '$.{f}', 'string')), '')" for f in ("reward_name", "name", "reward"))
+    fields = ", ".join(f"nullif({_trimmed(f"try_variant_get({value}, '$.{f}', 'string')")}, '')" for f in ("reward_name", "name", "reward"))
     return f"coalesce({fields})"
 
 
 def reward_names(column: str) -> Column:
     """Reward names in a text that holds a JSON list, a JSON object or a plain name."""
-    text, json = f"trim({column})", f"try_parse_json(trim({column}))"
+    text = _trimmed(column)
+    json, item = f"try_parse_json({text})", _trimmed("try_variant_get(x, '$', 'string')")
     return F.expr(f"""
         CASE WHEN coalesce({text}, '') = '' THEN CAST(array() AS array<string>)
              WHEN schema_of_variant({json}) LIKE 'ARRAY%' THEN filter(transform(
                  try_variant_get({json}, '$', 'array<variant>'),
                  x -> CASE WHEN schema_of_variant(x) LIKE 'OBJECT%' THEN {_name_in('x')}
-                           ELSE nullif(trim(try_variant_get(x, '$', 'string')), '') END), x -> x IS NOT NULL)
+                           ELSE nullif({item}, '') END), x -> x IS NOT NULL)
              WHEN schema_of_variant({json}) LIKE 'OBJECT%' THEN array_compact(array({_name_in(json)}))
              ELSE array(coalesce(try_variant_get({json}, '$', 'string'), {text})) END""")
 
 
 def reward_score_list(column: str) -> Column:
     """The numbers in a text that holds a JSON list or one number; others are skipped."""
-    json = f"try_parse_json(trim({column}))"
+    json = f"try_parse_json({_trimmed(column)})"
     number = "CASE WHEN schema_of_variant(x) RLIKE '^(BIGINT|DECIMAL|DOUBLE)' THEN try_variant_get(x, '$', 'double') END"
     return F.expr(f"""coalesce(filter(transform(
         CASE WHEN schema_of_variant({json}) LIKE 'ARRAY%' THEN try_variant_get({json}, '$', 'array<variant>')

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pyspark.ml.functions import vector_to_array
 
-from ..functions.stats import exact_medians
+from ..functions.stats import exact_medians, exact_percentiles_by_group
 from ..operators.kmeans import fit_many
 from ..operators import segmentation as sg
 from ..session import output_folder
@@ -256,24 +256,23 @@ def cluster_distance_stats(spark: SparkSession, base: str, restarts: int = sg.RE
                            F.avg("distance").alias("mean_distance"))
 
 
+def boxplot_stats(labelled: DataFrame, features=BOXPLOT_FEATURES) -> DataFrame:
+    """Per cluster and feature of ``labelled`` (cluster_id, features): exact quartiles, the outermost values within
+    1.5 interquartile ranges of them, and the mean. A cluster without any value of a feature has no row for it."""
+    quartiles = exact_percentiles_by_group(labelled, "cluster_id", list(features), [0.25, 0.5, 0.75])
+    fences = labelled.sparkSession.createDataFrame(
+        [(c, f, *q, q[0] - 1.5 * (q[2] - q[0]), q[2] + 1.5 * (q[2] - q[0])) for (c, f), q in quartiles.items()],
+        "cluster_id int, feature string, q1 double, median double, q3 double, low double, high double")
+    entries = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features])
+    long = labelled.select("cluster_id", F.inline(entries)).where(F.col("x").isNotNull())
+    return long.join(F.broadcast(fences), ["cluster_id", "feature"]).groupBy("cluster_id", "feature", "q1", "median", "q3").agg(
+        F.avg("x").alias("mean"), F.min(F.when(F.col("x") >= F.col("low"), F.col("x"))).alias("lower_whisker"),
+        F.max(F.when(F.col("x") <= F.col("high"), F.col("x"))).alias("upper_whisker")).orderBy("cluster_id", "feature")
+
+
 def cluster_boxplot_stats(spark: SparkSession, base: str, restarts: int = sg.RESTARTS) -> DataFrame:
-    """Per cluster and feature: quartiles (sketch), 1.5 IQR whiskers clipped to data, mean."""
-    c = segmentation_run(spark, base, restarts).chosen()
-    entries = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x"))
-                        for f in BOXPLOT_FEATURES])
-    long = c["labelled"].select("cluster_id", F.explode(entries).alias("e")).select(
-        "cluster_id", "e.feature", "e.x").where(F.col("x").isNotNull())
-    q = long.groupBy("cluster_id", "feature").agg(
-        F.percentile_approx("x", [0.25, 0.5, 0.75], 10000).alias("q"), F.avg("x").alias("mean"))
-    q = q.select("cluster_id", "feature", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                 F.col("q")[2].alias("q3"), "mean")
-    fences = q.select("cluster_id", "feature", (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo_f"),
-                      (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("hi_f"))
-    whiskers = (long.join(F.broadcast(fences), ["cluster_id", "feature"])
-                .groupBy("cluster_id", "feature").agg(
-                    F.min(F.when(F.col("x") >= F.col("lo_f"), F.col("x"))).alias("lower_whisker"),
-                    F.max(F.when(F.col("x") <= F.col("hi_f"), F.col("x"))).alias("upper_whisker")))
-    return q.join(whiskers, ["cluster_id", "feature"]).orderBy("cluster_id", "feature")
+    """Box-plot figures of four features in every cluster."""
+    return boxplot_stats(segmentation_run(spark, base, restarts).chosen()["labelled"])
 
 
 def _z(spark, base):

@@ -90,28 +90,54 @@ def table_exists(spark: SparkSession, base: str, name: str) -> bool:
     return path_exists(spark, table_path(spark, base, name))
 
 
+#: Stored types that are read as a wider declared one.
+WIDER = {L: (T.ByteType(), T.ShortType(), T.IntegerType()), D: (T.FloatType(),)}
+
+
+def declared_schema(name: str, stored: T.StructType) -> T.StructType:
+    """The schema to read a stored table with: declared types where the stored ones fit them, and all else as it is
+    stored. Extra columns stay; columns of another type are left to validation, which reports them."""
+    declared = {f.name: f.dataType for f in RAW_SCHEMAS.get(name, T.StructType()).fields}
+    return T.StructType([T.StructField(f.name, declared[f.name] if f.dataType in WIDER.get(declared.get(f.name), ()) else f.dataType, True)
+                         for f in stored.fields])
+
+
+def missing_columns(name: str, df: DataFrame) -> list[str]:
+    return [c for c in REQUIRED_COLUMNS.get(name, ()) if c not in df.columns]
+
+
+def _read_stored(spark: SparkSession, base: str, name: str) -> DataFrame:
+    path = table_path(spark, base, name)
+    stored = spark.read.parquet(path)
+    schema = declared_schema(name, stored.schema)
+    return stored if schema == stored.schema else spark.read.schema(schema).parquet(path)
+
+
 def read_raw(spark: SparkSession, base: str, name: str, check: bool = True) -> DataFrame:
-    """Load one raw table as stored (no coercion); optionally fail on missing columns."""
+    """Load one raw table by its declared schema (no coercion); optionally fail on missing columns."""
     if not table_exists(spark, base, name):
         raise MissingInputError(f"missing required table(s): {name}")
-    df = spark.read.parquet(table_path(spark, base, name))
+    df = _read_stored(spark, base, name)
     if check:
-        require_columns(name, df)
+        require_columns({name: df})
     return df
 
 
-def require_columns(name: str, df: DataFrame) -> None:
-    missing = [c for c in REQUIRED_COLUMNS.get(name, ()) if c not in df.columns]
-    if missing:
-        raise MissingInputError(f"table {name} lacks required column(s): {', '.join(missing)}")
+def require_columns(tables: dict[str, DataFrame]) -> None:
+    """Fail if any table lacks a required column, naming every one of every table."""
+    lacking = {name: missing for name, df in tables.items() if (missing := missing_columns(name, df))}
+    if lacking:
+        raise MissingInputError("; ".join(f"table {name} lacks required column(s): {', '.join(c)}" for name, c in lacking.items()))
 
 
 def load_tables(spark: SparkSession, base: str, names=INGEST_TABLES) -> dict[str, DataFrame]:
-    """Load a named set of raw tables; fails naming every absent table, then every absent column."""
+    """Load a named set of raw tables; fails naming every absent table, then every absent column of all of them."""
     absent = [n for n in names if not table_exists(spark, base, n)]
     if absent:
         raise MissingInputError(f"missing required table(s): {', '.join(absent)}")
-    return {n: read_raw(spark, base, n) for n in names}
+    tables = {n: read_raw(spark, base, n, check=False) for n in names}
+    require_columns(tables)
+    return tables
 
 
 def discover_tables(spark: SparkSession, base: str) -> list[str]:

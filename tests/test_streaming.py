@@ -52,35 +52,18 @@ def test_stream_resumes_without_loss_or_double_counting(spark, tmp_path):
     _same(table.aggregates(), want)
 
 
-def test_incremental_store_is_idempotent_and_complete(spark, tmp_path):
+def test_merged_days_are_idempotent_and_complete(spark, tmp_path):
     raw = _raw(spark, 80)
     store = AggregateStore(spark, str(tmp_path / "store"))
     days = sorted({r[0] for r in raw.selectExpr("to_date(Ingested_At)").collect()})
-    for d in days:
-        assert store.merge(str(d), raw.where(f"to_date(Ingested_At) = date'{d}'"))
-    assert not store.merge(str(days[0]), raw.where(f"to_date(Ingested_At) = date'{days[0]}'"))
+    of = lambda d: raw.where(f"to_date(Ingested_At) = date'{d}'")
+    assert len(days) >= 3 and store.merge(of(days[1])) == [days[1]]
+    assert store.merge(of(days[1])) == []
+    assert store.merge(raw) == [days[0], *days[2:]]
+    assert store.merge(raw) == []
     _same(store.aggregates(), agg.transaction_aggregates(cl.parse_transactions(raw)))
 
 
-def test_compacted_store_equals_full_recompute(spark, tmp_path):
-    raw = _raw(spark, 80)
-    store = AggregateStore(spark, str(tmp_path / "store"))
-    days = sorted({r[0] for r in raw.selectExpr("to_date(Ingested_At)").collect()})
-    assert len(days) >= 3
-    half = len(days) // 2
-    for d in days[:half]:
-        store.merge(str(d), raw.where(f"to_date(Ingested_At) = date'{d}'"))
-    assert store.compact() == 0
-    assert store.compact() == 0
-    for d in days[half:]:
-        store.merge(str(d), raw.where(f"to_date(Ingested_At) = date'{d}'"))
-    whole = agg.transaction_aggregates(cl.parse_transactions(raw))
-    _same(store.aggregates(), whole)
-    assert store.compact() == 1
-    assert not store.merge(str(days[0]), raw.where(f"to_date(Ingested_At) = date'{days[0]}'"))
-    _same(store.aggregates(), whole)
-
-
 def test_watermark_drops_only_rows_behind_earlier_arrivals(spark):
     # Made-up arrivals: the third row's event is more than three days behind the latest event
     # that arrived before it; the fourth arrives together with the second's event time only.
@@ -129,9 +112,9 @@ def test_days_merged_together_equal_a_full_recompute(spark, tmp_path, data_dir):
     raw = read_raw(spark, f"{data_dir}/sf0.001", TRANSACTIONS)
     root = str(tmp_path / "store")
     early = raw.where(F.col("Ingested_At") < F.lit("2026-03-01 00:00:00").cast("timestamp_ntz"))
-    merge_by_ingest_day(spark, early, root, compact_every=10)
-    found = merge_by_ingest_day(spark, raw, root, compact_every=0)
-    assert AggregateStore(spark, root).merge_days(raw) == 0
+    merge_by_ingest_day(spark, early, root)
+    found = merge_by_ingest_day(spark, raw, root)
+    assert AggregateStore(spark, root).merge(raw) == []
     columns = ["Customer_ID", "tx_recency", "tx_frequency", "favorite_brand", "average_days_between_purchases", "tx_weekend_cnt"]
     expected = agg.transaction_aggregates(cl.clean_transactions(raw, fill=False))
     assert sorted(map(tuple, found.select(columns).collect())) == sorted(map(tuple, expected.select(columns).collect()))
