@@ -15,6 +15,14 @@ from patronage.llm import decontamination, lines, neardup, packing, quality
 from patronage.llm.tables import read_table, stored
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as it takes to clash with no column of ``docs``."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = quality.fit_quality_model(docs, read_table(spark, base, "labels", "doc_id", "quality"))
@@ -24,12 +32,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents without the lines that ten or more of them share; n_chars follows the text."""
     counts = stored(lines.count_lines(docs), "line-counts")
-    found = lines.drop_frequent_lines(docs, counts, "_lines")
-    changed = F.col("_lines.n_dropped") > 0
-    new = {"text": F.when(changed, F.col("_lines.text")).otherwise(F.col("text"))}
+    name = _free_name(docs, "_lines")
+    found = lines.drop_frequent_lines(docs, counts, name)
+    changed = F.col(f"{name}.n_dropped") > 0
+    new = {"text": F.when(changed, F.col(f"{name}.text")).otherwise(F.col("text"))}
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(changed, F.length("_lines.text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return found.withColumns(new).drop("_lines")
+        new["n_chars"] = F.when(changed, F.length(f"{name}.text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+    return found.withColumns(new).drop(name)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -41,7 +50,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> D
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that share no passage with a benchmark item."""
     items = read_table(spark, base, "benchmark", "item_id", "text")
-    return decontamination.mark_contamination(docs, items, "_found").filter("_found.n_hit = 0").drop("_found")
+    name = _free_name(docs, "_found")
+    return decontamination.mark_contamination(docs, items, name).filter(F.col(f"{name}.n_hit") == 0).drop(name)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
