@@ -3,9 +3,9 @@
 principal-component views used by the segment charts.
 
 Heavy work (scaling, every K-Means fit, labelling, profiling, distance statistics) runs on
-Spark over all customers, and so does the silhouette that chooses K. Only K-row tables (centroids,
-profiles, persona scores) reach the driver, and a bounded, hash-chosen sample where the Euclidean
-silhouette is asked for.
+Spark over all customers, and so do the silhouettes. Only K-row tables (centroids, profiles, persona
+scores) reach the driver, and a bounded number of each cluster's members where the Euclidean silhouette
+is asked for.
 """
 
 from __future__ import annotations
@@ -15,13 +15,14 @@ import math
 from dataclasses import asdict, dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.stats import exact_medians
+from ..functions.stats import column_profiles, exact_medians, order_statistics
 
 SEGMENT_FEATURES = ("recency", "frequency", "monetary", "reward_utilization_pct",
                     "customer_engagement_score", "online_purchase_ratio", "spending_diversity_score",
@@ -30,9 +31,10 @@ K_RANGE = (2, 8)
 RESTARTS = 20
 SEED = 42
 SILHOUETTE_WINDOW = 0.05
-SILHOUETTE_SAMPLE = 2000
-# A clustering with a smaller cluster than this share of the customers sets a few outliers apart.
-MIN_CLUSTER_SHARE = 0.01
+# Members of a cluster that stand for it when distances to all its members are averaged.
+SILHOUETTE_MEMBERS = 1000
+# At most this share of the customers at either end of a feature can be too extreme to shape clusters.
+EXTREME_SHARE = 0.01
 
 # Profile means reported per cluster and the seven used for interpretability.
 PROFILE_MEANS = {"avg_spend": "monetary", "avg_frequency": "frequency",
@@ -59,6 +61,26 @@ PERSONA_WEIGHTS = {
 }
 FALLBACK_PERSONA = "Balanced Growth Segment"
 
+# What sets each persona's customers apart, and what to do for them; filled with the cluster's profile.
+PERSONA_SUMMARIES = {
+    "Premium Traveler": "Spends {avg_spend:,.0f} on average, is worth {avg_lifetime_value:,.0f} over a lifetime and rarely leaves; "
+                        "offer premium rewards around {top_category} and {top_brand}.",
+    "Luxury Lifestyle": "Has the highest spend ({avg_spend:,.0f}) and lifetime value ({avg_lifetime_value:,.0f}), mostly in the "
+                        "{top_tier} tier; offer few, exclusive rewards.",
+    "Digital Explorer": "Makes {online_pct:.1f}% of its purchases online, with an engagement of {avg_engagement:.1f} of 100; "
+                        "reach it through the app.",
+    "Value Shopper": "Redeems {avg_reward_utilization:.1f}% of its points and buys {avg_frequency:.1f} times; price and points "
+                     "matter more to it than brands.",
+    "Dormant Customer": "Last bought {avg_recency:.0f} days ago, with an engagement of {avg_engagement:.1f} of 100; win it back before "
+                        "offering anything else.",
+    "Loyal Cashback User": "Comes back {avg_frequency:.1f} times and redeems {avg_reward_utilization:.1f}% of its points; reward "
+                           "repeated purchases with cashback.",
+    FALLBACK_PERSONA: "Lies near the average in spend ({avg_spend:,.0f}), engagement ({avg_engagement:.1f} of 100) and rewards; "
+                      "there is room to grow in all three.",
+}
+RATIO_NAMES = {"S": "spend", "Fq": "frequency", "R": "reward utilization", "E": "engagement", "O": "online share",
+               "D": "diversity", "L": "lifetime value", "Rc": "days since the last purchase"}
+
 
 @dataclass
 class Scaling:
@@ -95,6 +117,21 @@ class SegmentModel:
             "persona", names[F.col("cluster_id")])
 
 
+def typical(features: DataFrame, columns=SEGMENT_FEATURES) -> Column:
+    """Whether a customer takes part in shaping clusters. Left out are the few who lie farther beyond the middle 98
+    in 100 values of a feature than those values spread: one of them could take up a cluster, or stretch the scale for
+    everybody. Tables of under 100 customers leave out nobody."""
+    profiles = column_profiles(features, list(columns))
+    ends = {c: (int(p["count"] * EXTREME_SHARE), p["count"] - 1 - int(p["count"] * EXTREME_SHARE))
+            for c, p in profiles.items() if p["count"]}
+    values = order_statistics(features, {c: list(ranks) for c, ranks in ends.items()}, profiles)
+    inside = F.lit(True)
+    for c, (first, last) in ends.items():
+        low, high = values[c][first], values[c][last]
+        inside &= F.coalesce(F.col(c).cast("double").between(2 * low - high, 2 * high - low), F.lit(True))
+    return inside
+
+
 def fit_scaling(features: DataFrame, columns=SEGMENT_FEATURES) -> Scaling:
     """Exact medians (to fill gaps), then mean and population std of the filled columns."""
     cols = list(columns)
@@ -150,29 +187,51 @@ def assign(vectors: DataFrame, centers: np.ndarray) -> DataFrame:
                           F.sqrt(best["d2"]).alias("distance"))
 
 
-def euclidean_silhouette_sample(labelled: DataFrame, size: int = SILHOUETTE_SAMPLE, seed: int = SEED):
-    """Mean Euclidean silhouette over a bounded sample chosen by hashing the customer id (the
-    all-pairs definition is quadratic, so it is evaluated on at most ``size`` customers)."""
-    rows = (labelled.select("Customer_ID", vector_to_array("features").alias("x"), "cluster_id")
-            .orderBy(F.xxhash64("Customer_ID", F.lit(seed)), "Customer_ID").limit(size).collect())
-    if len(rows) < 2:
-        return None
-    x = np.array([r["x"] for r in rows])
-    lab = np.array([r["cluster_id"] for r in rows])
-    d = np.sqrt(np.maximum(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1), 0.0))
-    labels = np.unique(lab)
-    if len(labels) < 2:
+def euclidean_silhouette(labelled: DataFrame, members: int = SILHOUETTE_MEMBERS, seed: int = SEED) -> tuple[float, float] | None:
+    """Mean Euclidean silhouette over all customers, and how far it may be off; None with a single cluster.
+
+    A customer's mean distance to a cluster is taken over ``members`` of it, chosen by a hash of the customer id, as
+    all pairs would be quadratic. The second value carries three standard errors of those means over to the
+    silhouette. It is 0, and the silhouette exact, if no cluster has more members."""
+    rows = labelled.select("Customer_ID", "cluster_id", vector_to_array("features").alias("x"))
+    sizes = {r["cluster_id"]: r["count"] for r in rows.groupBy("cluster_id").count().collect()}
+    if len(sizes) < 2:
         return None
-    s = np.zeros(len(x))
-    for i in range(len(x)):
-        own = lab == lab[i]
-        n_own = own.sum() - 1
-        if n_own == 0:
-            continue
-        a = d[i, own].sum() / n_own
-        b = min(d[i, lab == other].mean() for other in labels if other != lab[i])
-        s[i] = (b - a) / max(a, b) if max(a, b) > 0 else 0.0
-    return float(s.mean())
+    order = Window.partitionBy("cluster_id").orderBy(F.xxhash64("Customer_ID", F.lit(seed)), "Customer_ID")
+    drawn = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= members).drop("place").collect()
+    clusters = sorted(sizes)
+    points = [np.array([r["x"] for r in drawn if r["cluster_id"] == c]) for c in clusters]
+    ids = [{r["Customer_ID"] for r in drawn if r["cluster_id"] == c} for c in clusters]
+
+    def scores(batches):
+        for batch in batches:
+            x = np.array(batch["x"].to_pylist(), dtype=float).reshape(batch.num_rows, -1)
+            own = np.searchsorted(clusters, batch["cluster_id"].to_numpy())
+            names = batch["Customer_ID"].to_pylist()
+            mean, error = np.zeros((len(x), len(clusters))), np.zeros((len(x), len(clusters)))
+            for j, (c, p) in enumerate(zip(clusters, points, strict=True)):
+                itself = np.array([o == j and n in ids[j] for o, n in zip(own, names, strict=True)], dtype=int)
+                total, squares = np.zeros(len(x)), np.zeros(len(x))
+                for start in range(0, len(x), 1000):
+                    part = slice(start, start + 1000)
+                    d2 = sum((x[part, i, None] - p[None, :, i]) ** 2 for i in range(x.shape[1]))
+                    total[part], squares[part] = np.sqrt(d2).sum(1), d2.sum(1)
+                n = np.maximum(len(p) - itself, 1)
+                mean[:, j] = total / n
+                spread = np.maximum(squares / n - mean[:, j] ** 2, 0.0)
+                error[:, j] = 3 * np.sqrt(spread / n * (1 - len(p) / sizes[c]))
+            at = np.arange(len(x))
+            a, a_error = mean[at, own], error[at, own]
+            mean[at, own], error[at, own] = np.inf, 0.0
+            b, b_error = mean.min(1), error.max(1)
+            larger = np.maximum(a, b)
+            counts = (np.array([sizes[c] for c in clusters])[own] > 1) & (larger > 0)
+            larger = np.where(larger > 0, larger, 1.0)
+            yield pa.record_batch({"score": [float(((b - a) / larger)[counts].sum())],
+                                   "error": [float(((a_error + b_error) / larger)[counts].sum())]})
+
+    found = rows.mapInArrow(scores, "score double, error double").agg(F.sum("score"), F.sum("error")).first()
+    return found[0] / sum(sizes.values()), found[1] / sum(sizes.values())
 
 
 def squared_silhouette(labelled: DataFrame):
@@ -254,6 +313,15 @@ def assign_personas(profiles: list[dict], baseline: dict) -> dict:
     return out
 
 
+def persona_texts(profile: dict, baseline: dict, persona: str) -> tuple[str, str]:
+    """What a cluster's customers are like, and which figures, as multiples of the average customer's, gave the persona."""
+    known = {k: "unknown" if v is None and k.startswith("top_") else v or 0.0 for k, v in profile.items()}
+    summary = PERSONA_SUMMARIES[persona].format(**known, online_pct=100 * known["avg_online_ratio"])
+    ratios = [f"{name} {_ratio(profile.get(BASELINE_MEANS[k]), baseline.get(BASELINE_MEANS[k])):.2f}x" for k, name in RATIO_NAMES.items()]
+    return summary, (f"{persona}: against the average customer, {', '.join(ratios)}; churn risk is mostly "
+                     f"{known['top_churn']}, the tier mostly {known['top_tier']}.")
+
+
 def interpretability(profiles: list[dict], personas: dict) -> float:
     """0.7 x mean |z| of seven profile means across clusters (sample std, 0 -> 1) + 0.3 x
     distinct personas per cluster."""
@@ -271,12 +339,10 @@ def interpretability(profiles: list[dict], personas: dict) -> float:
 
 
 def k_candidates(metrics: list[dict]) -> list[dict]:
-    """The evaluations within 0.05 of the best silhouette. Those whose smallest cluster holds under one
-    customer in a hundred are left out, unless all are so."""
+    """The evaluations within 0.05 of the best silhouette."""
     scored = [m for m in metrics if m.get("silhouette") is not None]
-    whole = [m for m in scored if min(m["sizes"]) >= MIN_CLUSTER_SHARE * sum(m["sizes"])] or scored
-    best = max((m["silhouette"] for m in whole), default=None)
-    return [m for m in whole if best - m["silhouette"] < SILHOUETTE_WINDOW]
+    best = max((m["silhouette"] for m in scored), default=None)
+    return [m for m in scored if best - m["silhouette"] < SILHOUETTE_WINDOW]
 
 
 def select_k(metrics: list[dict]) -> int:

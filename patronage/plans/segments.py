@@ -35,15 +35,18 @@ PROFILE_COLUMNS = tuple(dict.fromkeys([*sg.PROFILE_MEANS.values(), *sg.PROFILE_M
 
 class SegmentationRun:
     """One segmentation of the customer feature table: scaled vectors (cached once), one best
-    K-Means model per evaluated K, and the chosen clustering with its labelled customers."""
+    K-Means model per evaluated K, and the chosen clustering with its labelled customers. Extreme
+    customers are labelled like all others, but scale, centres, personas and the choice of K come from
+    the typical ones."""
 
     def __init__(self, spark: SparkSession, base: str, restarts: int = sg.RESTARTS,
-                 k_range=sg.K_RANGE, k: int | None = None):
-        self.spark, self.base = spark, base
-        self.features = ct.customer_features(spark, base)
-        self.scaling = sg.fit_scaling(self.features)
-        vectors = sg.with_vector(sg.standardize(self.features, self.scaling, keep=("Customer_ID", *PROFILE_COLUMNS))).select(
-            "Customer_ID", *PROFILE_COLUMNS, "features")
+                 k_range=sg.K_RANGE, k: int | None = None, features: DataFrame | None = None):
+        self.spark = spark
+        self.features = ct.customer_features(spark, base) if features is None else features
+        rows = self.features.withColumn("typical", sg.typical(self.features))
+        self.scaling = sg.fit_scaling(rows.where("typical"))
+        kept = ("Customer_ID", "typical", *PROFILE_COLUMNS)
+        vectors = sg.with_vector(sg.standardize(rows, self.scaling, keep=kept)).select(*kept, "features")
         # Every K-Means iteration is one job over these partitions: at least one for each core.
         parts = max(spark.sparkContext.defaultParallelism, self.features.count() // ROWS_PER_PARTITION)
         self.vectors = vectors.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
@@ -54,7 +57,7 @@ class SegmentationRun:
     def _fit(self, ks) -> None:
         todo = [k for k in ks if k not in self._models]
         if todo:
-            points = self.vectors.select("Customer_ID", vector_to_array("features").alias("x"))
+            points = self.vectors.where("typical").select("Customer_ID", vector_to_array("features").alias("x"))
             self._models.update(fit_many(points, "Customer_ID", "x", todo, self.restarts, sg.SEED))
 
     def evaluate(self, k: int) -> dict:
@@ -65,16 +68,17 @@ class SegmentationRun:
         centers, _ = sg.renumbered(model.centers, self.scaling)
         labelled = sg.assign(self.vectors, centers)
         labels = labelled.select("Customer_ID", "cluster_id", "distance")
-        profiles = [r.asDict() for r in sg.cluster_profiles(labelled).collect()]
-        baseline = sg.population_baseline(labelled)
+        core = labelled.where("typical")
+        profiles = [r.asDict() for r in sg.cluster_profiles(core).collect()]
+        baseline = sg.population_baseline(core)
         personas = sg.assign_personas(profiles, baseline)
         result = {
             "k": k, "model": model, "centers": centers, "labels": labels, "labelled": labelled,
             "profiles": profiles, "baseline": baseline,
             "personas": personas, "inertia": float(model.cost),
-            "silhouette": float(sg.squared_silhouette(labelled)) if len(profiles) > 1 else None,
+            "silhouette": float(sg.squared_silhouette(core)) if len(profiles) > 1 else None,
             "interpretability": sg.interpretability(profiles, personas),
-            "sizes": [p["size"] for p in profiles],
+            "sizes": [r["count"] for r in labels.groupBy("cluster_id").count().orderBy("cluster_id").collect()],
         }
         self._evaluated[k] = result
         return result
@@ -94,7 +98,7 @@ class SegmentationRun:
     def model(self) -> sg.SegmentModel:
         """The chosen segments in a form that can be saved and placed customers with."""
         c = self.chosen()
-        span = c["labels"].agg(F.min("distance").alias("lo"), F.max("distance").alias("hi")).first()
+        span = c["labelled"].where("typical").agg(F.min("distance").alias("lo"), F.max("distance").alias("hi")).first()
         return sg.SegmentModel(self.scaling, c["centers"].tolist(), c["personas"], span["lo"], span["hi"])
 
     def segments(self) -> DataFrame:
@@ -151,7 +155,8 @@ def feature_preprocessing_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def kmeans_k_evaluation(spark: SparkSession, base: str, restarts: int = sg.RESTARTS) -> DataFrame:
-    """Inertia, silhouette (squared Euclidean, over all customers), interpretability and cluster sizes per K."""
+    """Inertia, silhouette (squared Euclidean) and interpretability of the typical customers, and cluster sizes of all,
+    per K."""
     run = segmentation_run(spark, base, restarts)
     rows = [(m["k"], m["inertia"], m["silhouette"], m["interpretability"],
              [int(s) for s in m["sizes"]]) for m in run.metrics()]
@@ -216,21 +221,11 @@ def persona_assignment(spark: SparkSession, base: str, restarts: int = sg.RESTAR
 
 
 def persona_descriptions(spark: SparkSession, base: str, restarts: int = sg.RESTARTS) -> DataFrame:
-    """Summary and explanation sentences of each cluster's persona from its statistics."""
-    prof = cluster_profile_table(segmentation_run(spark, base, restarts))
-    summary = F.concat(F.col("persona"), F.lit(": "), F.col("size").cast("string"), F.lit(" customers ("),
-                       F.col("share_pct").cast("string"), F.lit("%) averaging "),
-                       F.format_number("avg_spend", 0), F.lit(" in spend over "),
-                       F.format_number("avg_frequency", 1), F.lit(" purchases."))
-    explanation = F.concat(
-        F.lit("Named "), F.col("persona"), F.lit(" because engagement averages "),
-        F.format_number("avg_engagement", 1), F.lit(", reward utilization "),
-        F.format_number("avg_reward_utilization", 1), F.lit("%, online share "),
-        F.format_number(F.col("avg_online_ratio") * 100, 1), F.lit("% and recency "),
-        F.format_number("avg_recency", 1), F.lit(" days; customers favour "),
-        F.coalesce(F.col("top_category"), F.lit("Unknown")), F.lit(" and "),
-        F.coalesce(F.col("top_brand"), F.lit("Unknown")), F.lit("."))
-    return prof.select("cluster_id", "persona", summary.alias("summary"), explanation.alias("explanation"))
+    """What each cluster's customers are like, and why the cluster has its persona."""
+    c = segmentation_run(spark, base, restarts).chosen()
+    rows = [(p["cluster_id"], c["personas"][p["cluster_id"]], *sg.persona_texts(p, c["baseline"], c["personas"][p["cluster_id"]]))
+            for p in c["profiles"]]
+    return spark.createDataFrame(rows, "cluster_id int, persona string, summary string, explanation string")
 
 
 def cluster_interpretability(spark: SparkSession, base: str, restarts: int = sg.RESTARTS) -> DataFrame:
@@ -243,16 +238,17 @@ def cluster_interpretability(spark: SparkSession, base: str, restarts: int = sg.
 
 
 def silhouette_score(spark: SparkSession, base: str, restarts: int = sg.RESTARTS) -> DataFrame:
-    """Euclidean silhouette (all pairs of a bounded sample) and squared-Euclidean silhouette (all customers)."""
+    """Euclidean silhouette over all customers with its error bound, and the squared-Euclidean one that chooses K."""
     c = segmentation_run(spark, base, restarts).chosen()
-    return spark.createDataFrame([(c["k"], sg.euclidean_silhouette_sample(c["labelled"]), c["silhouette"], sg.SILHOUETTE_SAMPLE)],
-                                 "k int, silhouette double, silhouette_squared double, sample_cap int")
+    score, error = sg.euclidean_silhouette(c["labelled"]) or (None, None)
+    return spark.createDataFrame([(c["k"], score, error, c["silhouette"])],
+                                 "k int, silhouette double, error_bound double, silhouette_squared double")
 
 
 def cluster_distance_stats(spark: SparkSession, base: str, restarts: int = sg.RESTARTS) -> DataFrame:
-    """Minimum, maximum and mean distance of customers to their nearest centroid."""
+    """Minimum, maximum and mean distance to the nearest centroid of the customers who shaped the clusters."""
     c = segmentation_run(spark, base, restarts).chosen()
-    return c["labels"].agg(F.min("distance").alias("min_distance"), F.max("distance").alias("max_distance"),
+    return c["labelled"].where("typical").agg(F.min("distance").alias("min_distance"), F.max("distance").alias("max_distance"),
                            F.avg("distance").alias("mean_distance"))
 
 

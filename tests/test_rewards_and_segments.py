@@ -81,12 +81,6 @@ def test_k_selection_rule():
     assert sg.select_k(metrics[:1] + metrics[2:]) == 2
 
 
-def test_single_outliers_do_not_choose_k():
-    metrics = [{"k": 2, "silhouette": 0.9, "interpretability": 0.9, "inertia": 10, "sizes": [999, 1]},
-               {"k": 3, "silhouette": 0.2, "interpretability": 0.5, "inertia": 9, "sizes": [400, 300, 300]}]
-    assert sg.select_k(metrics) == 3 and sg.select_k(metrics[:1]) == 2
-
-
 def test_saved_segments_place_customers_alone_as_together(spark, tmp_path):
     columns = sg.SEGMENT_FEATURES
     model = sg.SegmentModel(sg.Scaling(dict.fromkeys(columns, 1.0), dict.fromkeys(columns, 2.0), dict.fromkeys(columns, 2.0)),
