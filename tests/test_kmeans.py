@@ -1,6 +1,9 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 
-from patronage.operators.kmeans import fit_many
+from patronage.operators.kmeans import _partial_sums, fit_many
 
 
 def test_batched_kmeans_recovers_blobs_and_reports_exact_cost(spark):
@@ -16,3 +19,36 @@ def test_batched_kmeans_recovers_blobs_and_reports_exact_cost(spark):
     d2 = ((pts[:, None, :] - found[None, :, :]) ** 2).sum(-1).min(1)
     assert abs(best[3].cost - d2.sum()) < 1e-6 * max(1.0, d2.sum())
     assert best[2].cost >= best[3].cost >= best[4].cost
+
+
+def test_partial_sums_equal_a_search_of_every_centre():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(1500, 3))
+    # The first two centres of the second model are the same, so all their points are ties.
+    models = {4: x[:2], 7: np.concatenate([x[:1], x[:1], x[5:6]]), 9: x[10:12]}
+    batches = [pa.record_batch({"x": pa.array(part.tolist())}) for part in (x[:700], x[700:])]
+    got = {(r["model"], r["cluster"]): r for r in pa.Table.from_batches(_partial_sums(models, 3)(iter(batches))).to_pylist()}
+    assert len(got) == 7
+    for m, centers in models.items():
+        d2 = ((x[:, None] - centers[None]) ** 2).sum(2)
+        assert abs(sum(got[m, i]["cost"] for i in range(len(centers))) - d2.min(1).sum()) < 1e-6
+        assert sum(got[m, i]["n"] for i in range(len(centers))) == len(x)
+        for i in range(len(centers)):
+            assert np.allclose([got[m, i][f"s{j}"] for j in range(3)], x[nearest(d2) == i].sum(0))
+    assert got[7, 1]["n"] == 0
+
+
+def nearest(d2):
+    """The first of the nearest centres, with distances equal up to rounding."""
+    return (d2 <= d2.min(1, keepdims=True) + 1e-9).argmax(1)
+
+
+def test_distances_of_a_whole_batch_are_never_held_at_once():
+    x = np.random.default_rng(6).normal(size=(20_000, 10))
+    models = {m: x[m:m + 2 + m % 7] for m in range(140)}
+    batch = pa.record_batch({"x": pa.array(x.tolist())})
+    tracemalloc.start()
+    list(_partial_sums(models, 10)(iter([batch])))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 3_000_000
