@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from patronage.functions.sqltext import with_views
+from patronage.operators import aggregates as agg
 from patronage.operators.aggregates import TRANSACTION_AGGREGATES_SQL, transaction_aggregates
 from patronage.operators.cleaning import CLEAN_TRANSACTIONS_SQL, clean_transactions
 from patronage.sources.tables import RAW_SCHEMAS, TRANSACTIONS, read_raw
@@ -68,3 +69,17 @@ def test_edge_customers(spark):
     assert b["tx_online_cnt"] == 2 and b["tx_offline_cnt"] == 1
     assert c["tx_recency"] == 90 and c["average_days_between_purchases"] == 30.0
     assert c["favorite_category"] == "Unknown" and c["tx_aov"] is not None
+
+
+def test_busy_customers_get_the_same_aggregates(spark, data_dir, monkeypatch):
+    clean = clean_transactions(read_raw(spark, f"{data_dir}/odd", TRANSACTIONS))
+    want = transaction_aggregates(clean).toPandas()
+    monkeypatch.setattr(agg, "MANY_PURCHASES", 12)
+    monkeypatch.setattr(agg, "MOST_BUSY_CUSTOMERS", 10**9)
+    _compare(transaction_aggregates(clean).toPandas(), want)
+
+
+def test_purchases_are_shuffled_once_and_not_multiplied(spark, data_dir):
+    clean = clean_transactions(read_raw(spark, f"{data_dir}/odd", TRANSACTIONS))
+    plan = transaction_aggregates(clean.where("Customer_ID < 'CU0000000100'"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and plan.count("Aggregate") == 1
