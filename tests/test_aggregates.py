@@ -71,15 +71,22 @@ def test_edge_customers(spark):
     assert c["favorite_category"] == "Unknown" and c["tx_aov"] is not None
 
 
-def test_busy_customers_get_the_same_aggregates(spark, data_dir, monkeypatch):
-    clean = clean_transactions(read_raw(spark, f"{data_dir}/odd", TRANSACTIONS))
+def _purchases(spark):
+    # Made-up purchases: customer D has many more than the others, some without a date, amount or brand.
+    return clean_transactions(_tx(spark, [
+        {"Customer_ID": "D" if i % 3 else f"E{i % 7}", "Transaction_Date": None if i % 11 == 5 else f"2026-0{1 + i % 5}-{10 + i % 17} 0{i % 9}:30:00",
+         "Purchase_Amount": "x" if i % 13 == 4 else str(i * 1.5), "Product_Category": "abc"[i % 3], "Brand": None if i % 5 == 1 else f"b{i % 4}",
+         "Store_Channel": ("Online", "In-Store")[i % 2], "Coupon_Used": ("Yes", "No", None)[i % 3]} for i in range(120)]))
+
+
+def test_busy_customers_get_the_same_aggregates(spark, monkeypatch):
+    clean = _purchases(spark)
     want = transaction_aggregates(clean).toPandas()
     monkeypatch.setattr(agg, "MANY_PURCHASES", 12)
     monkeypatch.setattr(agg, "MOST_BUSY_CUSTOMERS", 10**9)
     _compare(transaction_aggregates(clean).toPandas(), want)
 
 
-def test_purchases_are_shuffled_once_and_not_multiplied(spark, data_dir):
-    clean = clean_transactions(read_raw(spark, f"{data_dir}/odd", TRANSACTIONS))
-    plan = transaction_aggregates(clean.where("Customer_ID < 'CU0000000100'"))._jdf.queryExecution().optimizedPlan().toString()
+def test_purchases_are_shuffled_once_and_not_multiplied(spark):
+    plan = transaction_aggregates(_purchases(spark))._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate" not in plan and plan.count("Aggregate") == 1
