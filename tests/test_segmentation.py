@@ -26,6 +26,23 @@ def test_one_enormous_customer_changes_neither_k_nor_clusters(spark):
     assert sum(runs[1].chosen()["sizes"]) == 302
 
 
+def test_customers_are_placed_once_for_every_k(spark):
+    run = SegmentationRun(spark, "", restarts=2, k_range=(2, 4), features=made_features(spark))
+    run.metrics()
+    for k in (2, 3, 4):
+        rows = run.evaluate(k)["labelled"]
+        assert "InMemoryTableScan" in rows._jdf.queryExecution().executedPlan().toString() and "ArrowEvalPython" not in (
+            rows._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")[0])
+        found = rows.select("features", "cluster_id", "distance").collect()
+        d = np.sqrt(((np.array([r.features.toArray() for r in found])[:, None] - run.evaluate(k)["centers"]) ** 2).sum(2))
+        assert [r.cluster_id for r in found] == list(d.argmin(1)) and np.allclose([r.distance for r in found], d.min(1))
+
+
+def test_the_first_of_equally_near_centres_counts(spark):
+    rows = spark.createDataFrame([([0.0, 0.0],), ([3.0, 4.0],)], "x array<double>").select(array_to_vector("x").alias("features"))
+    assert [(r.cluster_id, r.distance) for r in sg.assign(rows, [[1.0, 0.0], [0.0, 1.0], [0.0, 4.0]]).collect()] == [(0, 1.0), (2, 3.0)]
+
+
 def silhouette(x, labels):
     scores = []
     for i, own in enumerate(labels):
