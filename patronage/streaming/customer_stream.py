@@ -21,6 +21,9 @@ from ..operators import aggregates as agg
 from ..operators import cleaning as cl
 from .source import table_stream
 
+# Files that one batch reads. Each batch has a fixed cost and goes through the state of all customers.
+FILES_PER_BATCH = 100
+
 
 def _fs(spark: SparkSession, root: str):
     jvm = spark.sparkContext._jvm
@@ -92,7 +95,7 @@ class CustomerTotalsTable:
 
 
 def run_customer_stream(spark: SparkSession, source: str, schema: T.StructType, table_root: str,
-                        checkpoint: str, max_files_per_trigger: int = 1) -> CustomerTotalsTable:
+                        checkpoint: str, max_files_per_trigger: int = FILES_PER_BATCH) -> CustomerTotalsTable:
     """Process everything available at ``source`` (then stop) and return the table. Running it
     again with the same checkpoint continues where the previous run stopped."""
     table = CustomerTotalsTable(spark, table_root)

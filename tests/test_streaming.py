@@ -52,6 +52,14 @@ def test_stream_resumes_without_loss_or_double_counting(spark, tmp_path):
     _same(table.aggregates(), want)
 
 
+def test_customer_stream_reads_files_together(spark, tmp_path):
+    raw, source = _raw(spark, 60), str(tmp_path / "source")
+    raw.repartition(5).write.parquet(source)
+    table = run_customer_stream(spark, source, RAW_SCHEMAS[TRANSACTIONS], str(tmp_path / "table"), str(tmp_path / "ckpt"))
+    assert len(table.committed()) == 1
+    _same(table.aggregates(), agg.transaction_aggregates(cl.parse_transactions(raw)))
+
+
 def test_merged_days_are_idempotent_and_complete(spark, tmp_path):
     raw = _raw(spark, 80)
     store = AggregateStore(spark, str(tmp_path / "store"))
