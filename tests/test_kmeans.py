@@ -3,7 +3,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from patronage.operators.kmeans import _partial_sums, fit_many
+from patronage.operators.kmeans import SEEDING_PASSES, _partial_sums, fit_many, packed
 
 
 def test_batched_kmeans_recovers_blobs_and_reports_exact_cost(spark):
@@ -52,3 +52,12 @@ def test_distances_of_a_whole_batch_are_never_held_at_once():
     most = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert most < 3_000_000
+
+
+def test_passes_read_whole_blocks_of_points(spark):
+    points = {f"p{i}": [float(i), -float(i)] for i in range(3000)}
+    blocks = packed(spark.createDataFrame(list(points.items()), "id string, x array<double>").repartition(2), "id", 7).collect()
+    assert len(blocks) == 2
+    assert sorted(x for b in blocks for x in zip(b["x"][::2], b["x"][1::2], strict=True)) == sorted(map(tuple, points.values()))
+    draws = [u for b in blocks for u in b["u"]]
+    assert len(set(draws)) == SEEDING_PASSES * len(points) and 0 <= min(draws) and max(draws) < 1
